@@ -31,14 +31,14 @@ def _long_day(text: Column) -> Column:
         F.lpad(month_no.cast("string"), 2, "0"),
         F.regexp_extract(text, LONG_DATE, 3),
     )
-    return F.try_to_date(iso, F.lit("yyyy-MM-dd"))
+    return F.try_to_date(iso, "yyyy-MM-dd")
 
 
 def sale_day(text: Column) -> Column:
     """Calendar date of a sale-date text in either layout, else null."""
     return (
         F.when(text.rlike(LONG_DATE), _long_day(text))
-        .when(text.rlike(ISO_DATE), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+        .when(text.rlike(ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
     )
 
 

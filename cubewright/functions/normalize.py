@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import Column, functions as F
 from pyspark.sql.functions import pandas_udf
 
+from cubewright.session import pickle_by_value
+
 # Canonical spellings of the property types; matched case-insensitively.
 PROPERTY_TYPES = ["Residential", "Condo", "Multi-Family", "Townhouse"]
 
@@ -24,6 +26,9 @@ def _normalize_one(value):
     return text or None
 
 
+pickle_by_value(__name__)
+
+
 @pandas_udf("string")
 def normalize_text(values: pd.Series) -> pd.Series:
     """NFC, trim, collapse inner white space to one space, upper-case; empty becomes null."""

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 _LOCAL_FALLBACK: dict[int, str] = {}
@@ -39,6 +41,15 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+def pickle_by_value(module_name: str) -> None:
+    """Ship a module's functions to Python workers by value.
+
+    Pandas UDFs defined in this package then run on executors whether or not
+    the package is installed there.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A stable output folder for one job under the shared folder."""
     return "/".join([shared_dir(spark), "cubewright", *parts])

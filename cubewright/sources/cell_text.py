@@ -51,6 +51,19 @@ def scan_total_text(spark: SparkSession, path: str) -> DataFrame:
             .option("mode", "FAILFAST").csv(path))
 
 
+def scan_staged_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read staged files written as plain ``key,value`` lines (no quoting).
+
+    The key is everything before the last comma, so a key may itself contain
+    commas.  A line without a 32-bit integer after its last comma fails the
+    read, as a staged job must not total a partial file.
+    """
+    key, raw, value = split_cell_line(F.col("value"))
+    lines = spark.read.text(path)
+    checked = F.when(value.isNull(), F.raise_error(F.concat(F.lit("malformed staged line: "), F.col("value"))))
+    return lines.select(key.alias("dimensions"), F.coalesce(value, checked.cast("int")).alias("fact_value"))
+
+
 def split_cell_line(line: Column) -> tuple[Column, Column, Column]:
     """``(key, raw, value)`` of a staged line: key before the last comma, raw after it.
 
@@ -71,5 +84,5 @@ def parse_cell_lines(lines: DataFrame) -> DataFrame:
 
 __all__ = [
     "INTEGER_TEXT", "write_cell_text", "scan_cell_text", "write_total_text", "scan_total_text",
-    "split_cell_line", "parse_cell_lines",
+    "split_cell_line", "parse_cell_lines", "scan_staged_lines",
 ]

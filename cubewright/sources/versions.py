@@ -26,8 +26,8 @@ def new_version(base: str, token: str | None = None) -> str:
     return f"{base.rstrip('/')}/v={stamp}-{token or uuid.uuid4().hex[:8]}"
 
 
-def committed_versions(spark: SparkSession, base: str) -> list[str]:
-    """Committed version folders of ``base``, oldest first."""
+def committed_versions(spark: SparkSession, base: str, marker: str = "_SUCCESS") -> list[str]:
+    """Committed version folders of ``base`` (those holding ``marker``), oldest first."""
     fs, jpath = _fs(spark, base)
     if not fs.exists(jpath):
         return []
@@ -35,7 +35,7 @@ def committed_versions(spark: SparkSession, base: str) -> list[str]:
     for status in fs.listStatus(jpath):
         p = status.getPath()
         if status.isDirectory() and p.getName().startswith("v="):
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
+            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, marker)):
                 out.append(p.toString())
     return sorted(out, key=lambda s: s.rsplit("/", 1)[-1])
 
