@@ -12,6 +12,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from cubewright.session import pickle_by_value
 
@@ -29,7 +30,7 @@ def _normalize_one(value):
 pickle_by_value(__name__)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def normalize_text(values: pd.Series) -> pd.Series:
     """NFC, trim, collapse inner white space to one space, upper-case; empty becomes null."""
     return values.map(_normalize_one, na_action="ignore").astype(object).where(values.notna(), None)
