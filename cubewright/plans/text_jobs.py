@@ -17,12 +17,11 @@ from cubewright.session import fresh_dir, job_dir
 from cubewright.sources import tables
 from cubewright.sources.cell_text import (parse_cell_lines, scan_cell_text, scan_total_text,
                                           write_cell_text, write_total_text)
-from cubewright.sources.sale_csv import SALE_CSV_COLUMNS, ingest_sale_lines
+from cubewright.sources.sale_csv import SALE_CSV_COLUMNS, parse_sale_lines
 from cubewright.sources.versions import new_version
 
 SALE_ROWS = ("file_name string, line_no int, street string, city string, zip int, state string, beds int, "
              "baths int, sq__ft int, type string, sale_date string, price int, latitude double, longitude double")
-REJECTED_LINES = "file_name string, line_no int, line string, reason string"
 
 
 def staged_total(spark: SparkSession, root: str) -> DataFrame:
@@ -88,15 +87,19 @@ def fact_as_int(spark: SparkSession, root: str) -> DataFrame:
 def ingest_sale_csv_lines(spark: SparkSession, lines: DataFrame, base: str) -> tuple[DataFrame, DataFrame]:
     """Parse export lines; commit typed rows and quarantined lines as one version; read both back.
 
+    Every line is parsed once, in a projection, and written in a single pass
+    partitioned by status, so the parser never runs again inside a filter.
     A stopped run leaves an uncommitted version that readers skip, so a
     restart neither loses nor repeats lines.
     """
-    accepted, rejected = ingest_sale_lines(lines)
+    parsed = parse_sale_lines(lines)
+    status = F.when(F.col("ok"), F.lit("accepted")).otherwise(F.lit("rejected"))
     version = new_version(base)
-    rejected.write.parquet(f"{version}/rejected")
-    accepted.write.parquet(f"{version}/sales")
-    return (spark.read.schema(SALE_ROWS).parquet(f"{version}/sales"),
-            spark.read.schema(REJECTED_LINES).parquet(f"{version}/rejected"))
+    parsed.select("file_name", "line_no", *SALE_CSV_COLUMNS, F.when(~F.col("ok"), F.col("line")).alias("line"),
+                  "reason", status.alias("status")).write.partitionBy("status").parquet(version)
+    stored = spark.read.schema(SALE_ROWS + ", line string, reason string, status string").parquet(version)
+    return (stored.where(F.col("status") == "accepted").select("file_name", "line_no", *SALE_CSV_COLUMNS),
+            stored.where(F.col("status") == "rejected").select("file_name", "line_no", "line", "reason"))
 
 
 def ingest_sale_csv(spark: SparkSession, root: str) -> DataFrame:

@@ -26,7 +26,7 @@ SALE_RECORD_SCHEMA = (
 _INT_TEXT = r"^[+-]?[0-9]+$"
 _DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # Quoted fields (with doubled quotes inside) removed, to count separators.
-_QUOTED = r'"([^"]|"")*"'
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -73,7 +73,11 @@ def parse_sale_lines(lines: DataFrame) -> DataFrame:
 
 
 def ingest_sale_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(accepted, rejected)``: typed records keyed by file and line, and quarantined lines."""
+    """``(accepted, rejected)``: typed records keyed by file and line, and quarantined lines.
+
+    Both are filtered views of one parse; to parse each line only once,
+    persist ``parse_sale_lines`` (as the ingest job does) and split that.
+    """
     parsed = parse_sale_lines(lines)
     accepted = parsed.where(F.col("ok")).select("file_name", "line_no", *SALE_CSV_COLUMNS)
     rejected = parsed.where(~F.col("ok")).select("file_name", "line_no", "line", "reason")
