@@ -19,15 +19,21 @@ from cubewright.spec import CubeSpec, field_type
 
 
 def distinct_by_key(df: DataFrame, key: str | Sequence[str] | None) -> DataFrame:
-    """One row per key value, for tables where repeated keys are exact copies.
+    """One row per key value, for tables where rows with equal keys are exact copies.
 
-    The shuffle is hashed on the key (e.g. a load id), which spreads evenly
-    even when one dimension value holds a large share of the rows.
+    Because copies agree in every column, the distinct rows of the projected
+    columns are exactly one row per key.  ``distinct`` plans as a hash
+    aggregate with no buffers (map-side combining of copies, no sort), and its
+    shuffle hash includes the key, so it spreads evenly even when one
+    dimension value holds a large share of the rows.
     """
     if key is None:
         return df
     keys = [key] if isinstance(key, str) else list(key)
-    return df.dropDuplicates(keys)
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"key columns {missing} are not in the frame")
+    return df.distinct()
 
 
 def project_cube_fields(df: DataFrame, spec: CubeSpec, keep: Sequence[str] = ()) -> DataFrame:

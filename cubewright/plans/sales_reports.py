@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from cubewright.functions.dates import micros_since_day_start, sale_date_format, sale_day, utc_day
 from cubewright.functions.normalize import normalize_city, normalize_text, normalize_type
 from cubewright.functions.text import cell_key_dollar
+from cubewright.operators.cuboid import distinct_by_key
 from cubewright.operators.lattice import (base_cuboid, cube_from_base, cuboid_sizes,
                                           greedy_view_selection as greedy,
                                           grouping_sets_from_base, rollup_from_base)
@@ -36,7 +37,7 @@ def _c(name: str) -> Column:
 def distinct_sales(spark: SparkSession, root: str, cols: Sequence[str]) -> DataFrame:
     """One row per sale with only ``cols`` (plus ``sale_id``)."""
     keep = ["sale_id", *[c for c in cols if c != "sale_id"]]
-    return tables.home_sales(spark, root).select(*keep).dropDuplicates(["sale_id"])
+    return distinct_by_key(tables.home_sales(spark, root).select(*keep), "sale_id")
 
 
 def _price_total(col: str = "price") -> Column:
@@ -332,7 +333,7 @@ def materialize_cuboid_normalized(spark: SparkSession, root: str) -> DataFrame:
 
 def dedupe_home_sales(spark: SparkSession, root: str) -> DataFrame:
     """One row per sale, all columns unchanged, written as a new table version."""
-    deduped = tables.home_sales(spark, root).dropDuplicates(["sale_id"])
+    deduped = distinct_by_key(tables.home_sales(spark, root), "sale_id")
     path = write_parquet_version(deduped, job_dir(spark, "home_sales_deduped"))
     return spark.read.schema(tables.SCHEMAS["home_sales"]).parquet(path)
 

@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from cubewright.operators.cuboid import reconcile_total as reconcile
+from cubewright.operators.cuboid import distinct_by_key, reconcile_total as reconcile
 from cubewright.functions.text import cell_key_dollar
 from cubewright.plans.sales_reports import city_type_cells, distinct_sales
 from cubewright.session import fresh_dir, job_dir
@@ -174,7 +174,7 @@ def refresh_cuboid(spark: SparkSession, root: str, base: str, refresh_to: dateti
             cond = F.col("ingested_at") >= F.lit(point)
     if refresh_to is not None:
         cond = cond & (F.unix_micros("ingested_at") < F.lit(_micros(refresh_to)))
-    new_rows = sales.where(cond).dropDuplicates(["sale_id"])
+    new_rows = distinct_by_key(sales.where(cond), "sale_id")
     if versions:
         counted = spark.read.schema("sale_id bigint").parquet(*[f"{v}/added" for v in versions])
         new_rows = new_rows.join(counted, "sale_id", "left_anti")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cubewright.operators.cuboid import cell_last, grand_total, with_dash_label
+from cubewright.operators.cuboid import cell_last, distinct_by_key, grand_total, with_dash_label
 from cubewright.plans.cuboid_jobs import CITY_TYPE_SPEC, materialize
 from cubewright.session import fresh_dir, job_dir
 from cubewright.sources import tables
@@ -33,7 +33,7 @@ def staged_total(spark: SparkSession, root: str) -> DataFrame:
     """
     base = fresh_dir(spark, "staged_total")
     sales = tables.home_sales(spark, root).select("sale_id", "type", "city", "price")
-    sales.where(F.col("price").isNull()).dropDuplicates(["sale_id"]).write.parquet(f"{base}/null_price")
+    distinct_by_key(sales.where(F.col("price").isNull()), "sale_id").write.parquet(f"{base}/null_price")
     cells = cell_last(sales.where(F.col("price").isNotNull()), ["type", "city"], "price", "sale_id")
     staged = write_cell_text(with_dash_label(cells, ["type", "city"]).select("dimensions", "fact_value"),
                              f"{base}/cells")
