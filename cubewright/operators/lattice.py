@@ -91,7 +91,9 @@ def greedy_view_selection(sizes: DataFrame, n_dims: int, picks: int) -> DataFram
     sizes = sizes.select("cuboid", "mask", "cells")
     w = sizes.select(F.col("mask").alias("w_mask"))
     v = sizes.select(F.col("cuboid").alias("v_name"), F.col("mask").alias("v_mask"), F.col("cells").alias("v_cells"))
-    pairs = v.join(w, (F.col("w_mask").bitwiseAND(F.col("v_mask"))) == F.col("w_mask"))
+    # At most 3^n containment pairs, whatever the data size: one cached partition,
+    # so each step below aggregates and sorts without an exchange.
+    pairs = v.join(w, (F.col("w_mask").bitwiseAND(F.col("v_mask"))) == F.col("w_mask")).coalesce(1).persist()
     base = sizes.where(F.col("mask") == full).select("mask", "cells").first()
     selected = [(int(base["mask"]), int(base["cells"]))]
     steps = []
@@ -107,4 +109,5 @@ def greedy_view_selection(sizes: DataFrame, n_dims: int, picks: int) -> DataFram
             break
         selected.append((int(best["v_mask"]), int(best["v_cells"])))
         steps.append((step, best["v_name"], int(best["benefit"])))
+    pairs.unpersist()
     return spark.createDataFrame(steps, "step int, cuboid string, benefit bigint")

@@ -161,3 +161,31 @@ def test_spec_table_validation(spark, sf001):
         assert rows[spec_id]["dim_columns"] is None and rows[spec_id]["fact"] is None
     for r in rows.values():
         assert (r["error"] is None) == r["valid"]
+
+
+SPEC_CASES = [
+    "<cubeproperties><dimension><name> a </name><columnname> city </columnname></dimension>"
+    "<fact>price</fact><measure>sum</measure></cubeproperties>",
+    "<cubeproperties><dimension><name></name><columnname>zip</columnname></dimension>"
+    "<dimension><name>z2</name><columnname>zip</columnname></dimension>"
+    "<dimension><name>t</name><columnname>type</columnname></dimension>"
+    "<dimension><name>z3</name><columnname>zip</columnname></dimension>"
+    "<fact></fact><fact>price</fact><measure>sum</measure></cubeproperties>",
+    "<cubeproperties><dimension><name>n</name></dimension><measure>sum</measure></cubeproperties>",
+    "<cubeproperties><fact>price</fact>",
+    "<?xml version=\"1.0\"?><cubeproperties><fact>price</fact><measure>max</measure></cubeproperties>",
+]
+
+
+def test_spark_spec_parser_agrees_with_python(spark):
+    from cubewright.sources.specs import parse_spec_column
+    from cubewright.spec import parse_spec_fields
+
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(SPEC_CASES)], "i int, x string")
+    got = {r["i"]: r["p"].asDict() for r in df.select("i", parse_spec_column(F.col("x")).alias("p")).collect()}
+    for i, xml in enumerate(SPEC_CASES):
+        want = parse_spec_fields(xml)
+        assert got[i]["well_formed"] == want["well_formed"], i
+        if want["well_formed"]:
+            for k in ("dim_columns", "dim_names", "fact", "measure"):
+                assert got[i][k] == want[k], (i, k)
