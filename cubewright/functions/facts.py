@@ -30,12 +30,26 @@ def fact_as_double(col: Column, dtype: DataType | None = None) -> tuple[Column,
     raise TypeError(f"a fact of type {dtype.simpleString()} cannot be read as a number")
 
 
+# Fractional facts are summed as decimals with this many digits after the point:
+# addition is then exact, so a sum does not depend on row order or partitioning.
+EXACT_SUM_TYPE = "decimal(28,10)"
+
+
+def exact_sum(term: Column) -> Column:
+    """Order-independent sum of a fractional term, returned as double."""
+    return F.sum(term.cast(EXACT_SUM_TYPE)).cast("double")
+
+
 def fact_sum_term(col: Column, dtype: DataType) -> Column:
-    """Term to sum for a fact: integral facts stay integral (exact sums), others double."""
+    """Term to sum for a fact, null counting 0.
+
+    Integral facts stay 64-bit integers and fractional ones become decimals,
+    so both sum exactly; callers convert the sum to double once.
+    """
     if isinstance(dtype, NumericType) and dtype.typeName() in ("byte", "short", "integer", "long"):
         return F.coalesce(col.cast("long"), F.lit(0))
     value, _ = fact_as_double(col, dtype)
-    return value
+    return value.cast(EXACT_SUM_TYPE)
 
 
 def int_text(text: Column) -> Column:

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
-from cubewright.functions.facts import fact_sum_term
+from cubewright.functions.facts import EXACT_SUM_TYPE, fact_sum_term
 from cubewright.functions.text import cell_key_dollar, dimension_as_text
 from cubewright.operators.cuboid import distinct_by_key, project_cube_fields
 from cubewright.operators.filters import condition_column, path_column
@@ -139,14 +139,14 @@ def _spec_cells(df: DataFrame, specs: list) -> DataFrame:
         spec = to_spec(row)
         cond = condition_column(df.schema, row["condition"])
         values = [dimension_as_text(path_column(df.schema, p), field_type(df.schema, p)) for p in spec.paths]
-        fact = fact_sum_term(path_column(df.schema, spec.fact), field_type(df.schema, spec.fact)).cast("double")
+        fact = fact_sum_term(path_column(df.schema, spec.fact), field_type(df.schema, spec.fact)).cast(EXACT_SUM_TYPE)
         entry = F.struct(F.lit(row["spec_id"]).cast("bigint").alias("spec_id"),
                          (F.array(*values) if values else F.array().cast("array<string>")).alias("dim_values"),
                          fact.alias("fact"))
         entries.append(F.when(F.coalesce(cond, F.lit(False)), entry))
     exploded = df.select(F.explode(F.array(*entries)).alias("e")).where(F.col("e").isNotNull())
     return exploded.groupBy(F.col("e.spec_id").alias("spec_id"), F.col("e.dim_values").alias("dim_values")) \
-        .agg(F.sum("e.fact").alias("fact_value"))
+        .agg(F.sum("e.fact").cast("double").alias("fact_value"))
 
 
 def materialize_all_specs(spark: SparkSession, root: str, run_id: int | None = None) -> DataFrame:

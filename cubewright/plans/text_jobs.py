@@ -28,12 +28,15 @@ def staged_total(spark: SparkSession, root: str) -> DataFrame:
     """Last price per type-city cell (greatest sale_id), staged as text, then totalled.
 
     Repeated deliveries are exact copies, so the last value needs no
-    de-duplication shuffle: ``max_by`` combines map-side.  Rows with a null
-    price are set aside in their own output.
+    de-duplication shuffle: ``max_by`` combines map-side.  Sales with a null
+    price are set aside in their own output, and their number is written to
+    ``summary`` beside it.
     """
     base = fresh_dir(spark, "staged_total")
     sales = tables.home_sales(spark, root).select("sale_id", "type", "city", "price")
     distinct_by_key(sales.where(F.col("price").isNull()), "sale_id").write.parquet(f"{base}/null_price")
+    spark.read.parquet(f"{base}/null_price").agg(F.count(F.lit(1)).alias("set_aside_null_price")) \
+        .write.json(f"{base}/summary")
     cells = cell_last(sales.where(F.col("price").isNotNull()), ["type", "city"], "price", "sale_id")
     staged = write_cell_text(with_dash_label(cells, ["type", "city"]).select("dimensions", "fact_value"),
                              f"{base}/cells")
