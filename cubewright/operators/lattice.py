@@ -33,6 +33,18 @@ def cube_from_base(base: DataFrame, dims: Sequence[str], measures: Sequence[str]
     return _reaggregate(base.cube(*[_c(d) for d in dims]), measures, gid)
 
 
+# How each distributive measure of a base cell combines into a coarser cell.
+COMBINE = {"sum": F.sum, "min": F.min, "max": F.max}
+
+
+def cube_from_base_combined(base: DataFrame, dims: Sequence[str], measures: dict[str, str],
+                            gid: str = "gid") -> DataFrame:
+    """All cuboids from a base cuboid whose measures combine by ``sum``, ``min`` or ``max``."""
+    grouped = base.cube(*[_c(d) for d in dims])
+    return grouped.agg(F.grouping_id().cast("int").alias(gid),
+                       *[COMBINE[how](_c(m)).alias(m) for m, how in measures.items()])
+
+
 def rollup_from_base(base: DataFrame, dims: Sequence[str], measures: Sequence[str],
                      level: str = "level") -> DataFrame:
     """Prefix cuboids of a hierarchy; ``level`` is the number of dimensions kept."""

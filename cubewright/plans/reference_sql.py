@@ -108,6 +108,19 @@ SELECT CAST(GROUPING(state, type, beds) AS INTEGER) AS gid, state, type, beds,
 FROM {SALES} GROUP BY CUBE (state, type, beds)
 """
 
+STATE_TYPE_BEDS_LATTICE_MEASURES = f"""
+SELECT CAST(GROUPING(state, type, beds) AS INTEGER) AS gid, state, type, beds, count(*) AS sales,
+       count(price) AS priced, CAST(SUM(price) AS BIGINT) AS total, min(price) AS min_price,
+       max(price) AS max_price, SUM(price) / count(price) AS avg_price
+FROM {SALES} GROUP BY CUBE (state, type, beds)
+"""
+
+CITY_TYPE_LATTICE = f"""
+SELECT CAST(GROUPING(city, type) AS INTEGER) AS gid, city, type, CAST(SUM({PRICE_OR_ZERO}) AS DOUBLE) AS fact_value,
+       count(*) AS sales
+FROM {SALES} GROUP BY CUBE (city, type)
+"""
+
 ICEBERG_CELLS_OF_100_SALES = f"""
 SELECT CAST(GROUPING(state, city, type, beds) AS INTEGER) AS gid, state, city, type, beds, count(*) AS sales,
        CAST(SUM({PRICE_OR_ZERO}) AS DOUBLE) AS fact_value
@@ -457,6 +470,8 @@ def reference_sql() -> dict[str, str]:
         "nested_cube_lattice": NESTED_AREA_LABEL_COLOR_LATTICE,
         "cube_lattice": STATE_TYPE_BEDS_LATTICE,
         "iceberg_cells": ICEBERG_CELLS_OF_100_SALES,
+        "cube_lattice_measures": STATE_TYPE_BEDS_LATTICE_MEASURES,
+        "coarser_cuboids_from_store": CITY_TYPE_LATTICE,
         "rollup_region_city_zip": STATE_CITY_ZIP_ROLLUP,
         "grouping_sets_chosen": CHOSEN_CUBOIDS_OF_SALES,
         "cuboid_cell_counts": CUBOID_SIZES_OF_SALES_LATTICE,

@@ -19,7 +19,7 @@ from cubewright.functions.dates import micros_since_day_start, sale_date_format,
 from cubewright.functions.normalize import normalize_city, normalize_text, normalize_type
 from cubewright.functions.text import cell_key_dollar
 from cubewright.operators.cuboid import distinct_by_key
-from cubewright.operators.lattice import (base_cuboid, cube_from_base, cuboid_sizes,
+from cubewright.operators.lattice import (base_cuboid, cube_from_base, cube_from_base_combined, cuboid_sizes,
                                           greedy_view_selection as greedy,
                                           grouping_sets_from_base, rollup_from_base)
 from cubewright.operators.quantiles import exact_median
@@ -64,6 +64,23 @@ def cube_lattice(spark: SparkSession, root: str) -> DataFrame:
         .select("gid", *dims, "fact_value", F.col("sales").cast("long"))
 
 
+def cube_lattice_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Count, sum, minimum, maximum and average price in every cuboid over state, type and beds.
+
+    The base cuboid keeps distributive measures (counts, sum, min, max); each
+    coarser cell combines them, and the average is derived as sum / priced.
+    """
+    dims = ["state", "type", "beds"]
+    base = base_cuboid(distinct_sales(spark, root, [*dims, "price"]), dims, {
+        "sales": F.count(F.lit(1)), "priced": F.count("price"), "total": F.sum(F.col("price").cast("long")),
+        "min_price": F.min("price"), "max_price": F.max("price")})
+    cells = cube_from_base_combined(base, dims, {"sales": "sum", "priced": "sum", "total": "sum",
+                                                 "min_price": "min", "max_price": "max"})
+    return cells.select("gid", *dims, F.col("sales").cast("long"), F.col("priced").cast("long"),
+                        F.col("total").cast("long"), "min_price", "max_price",
+                        (F.col("total") / F.col("priced")).alias("avg_price"))
+
+
 def iceberg_cells(spark: SparkSession, root: str, min_sales: int = 100) -> DataFrame:
     """Cells of the cube over state, city, type, beds holding at least ``min_sales`` sales."""
     dims = ["state", "city", "type", "beds"]

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from cubewright.operators.cuboid import distinct_by_key, reconcile_total as reconcile
 from cubewright.functions.text import cell_key_dollar
+from cubewright.operators.lattice import cube_from_base
 from cubewright.plans.sales_reports import city_type_cells, distinct_sales
 from cubewright.session import fresh_dir, job_dir
 from cubewright.sources import tables
@@ -144,6 +145,20 @@ def cuboid_from_stored(spark: SparkSession, root: str) -> DataFrame:
     return stored.groupBy("type").agg(F.sum("fact_value").alias("fact_value"))
 
 
+def coarser_cuboids_from_store(spark: SparkSession, root: str) -> DataFrame:
+    """Store the city-type cuboid, then derive every coarser cuboid from the stored table only.
+
+    ``gid`` 0 is the stored base cuboid itself, 1 the by-city cuboid, 2 the
+    by-type cuboid and 3 the apex.  Sums and sale counts are additive, so each
+    coarser cell is the sum of the stored cells it covers.
+    """
+    cells = city_type_cells(spark, root)
+    path = write_parquet_version(cells, job_dir(spark, "city_type_cuboid"))
+    stored = spark.read.schema("city string, type string, fact_value double, sales bigint").parquet(path)
+    return cube_from_base(stored, ["city", "type"], ["fact_value", "sales"]) \
+        .select("gid", "city", "type", "fact_value", F.col("sales").cast("long"))
+
+
 # --- incremental refresh ----------------------------------------------------------
 
 _ADDED_ROWS = "sale_id bigint, city string, type string, price int, ingested_at timestamp"
