@@ -24,14 +24,9 @@ MICROS_PER_DAY = 86_400_000_000
 
 
 def _long_day(text: Column) -> Column:
-    month_no = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.regexp_extract(text, LONG_DATE, 2))
-    iso = F.concat_ws(
-        "-",
-        F.regexp_extract(text, LONG_DATE, 4),
-        F.lpad(month_no.cast("string"), 2, "0"),
-        F.regexp_extract(text, LONG_DATE, 3),
-    )
-    return F.try_to_date(iso, "yyyy-MM-dd")
+    # Once the layout is checked, the fields are: weekday, month, day, time, zone, year.
+    parts = F.split(text, " ")
+    return F.try_to_date(F.concat_ws("-", parts[5], parts[1], parts[2]), "yyyy-MMM-dd")
 
 
 def sale_day(text: Column) -> Column:
@@ -42,14 +37,17 @@ def sale_day(text: Column) -> Column:
     )
 
 
-def sale_date_format(text: Column) -> Column:
-    """'long', 'iso', 'null' or 'bad' (impossible calendar dates count as bad)."""
-    day = sale_day(text)
+def sale_date_format(text: Column, day: Column | None = None) -> Column:
+    """'long', 'iso', 'null' or 'bad' (impossible calendar dates count as bad).
+
+    ``day`` may pass an already computed :func:`sale_day` of the same text.
+    """
+    day = sale_day(text) if day is None else day
     return (
         F.when(text.isNull(), F.lit("null"))
-        .when(text.rlike(LONG_DATE) & day.isNotNull(), F.lit("long"))
-        .when(text.rlike(ISO_DATE) & day.isNotNull(), F.lit("iso"))
-        .otherwise(F.lit("bad"))
+        .when(day.isNull(), F.lit("bad"))
+        .when(text.rlike(ISO_DATE), F.lit("iso"))
+        .otherwise(F.lit("long"))
     )
 
 

@@ -220,9 +220,8 @@ def price_outliers(spark: SparkSession, root: str, factor: float = 10.0) -> Data
 
 def parse_sale_dates(spark: SparkSession, root: str) -> DataFrame:
     """Calendar date and format ('long', 'iso', 'null', 'bad') of every sale's date text."""
-    sales = distinct_sales(spark, root, ["sale_date"])
-    return sales.select("sale_id", sale_day(F.col("sale_date")).alias("sale_day"),
-                        sale_date_format(F.col("sale_date")).alias("format"))
+    sales = distinct_sales(spark, root, ["sale_date"]).withColumn("sale_day", sale_day(F.col("sale_date")))
+    return sales.select("sale_id", "sale_day", sale_date_format(F.col("sale_date"), F.col("sale_day")).alias("format"))
 
 
 def monthly_cuboid(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ loss) produces the same ids.
 
 from __future__ import annotations
 
+import itertools
 import time
 from collections.abc import Sequence
 
@@ -26,9 +27,12 @@ STORE_SCHEMA = (
 )
 
 
+_RUN_SEQUENCE = itertools.count()
+
+
 def new_run_id() -> int:
-    """A run id that grows with wall-clock time (milliseconds)."""
-    return int(time.time() * 1000)
+    """A run id that grows with wall-clock time: microseconds, plus a counter within this process."""
+    return time.time_ns() // 1000 * 100 + next(_RUN_SEQUENCE) % 100
 
 
 def cell_documents(cells: DataFrame, dims: Sequence[str], spec_id: int, run_id: int) -> DataFrame:
