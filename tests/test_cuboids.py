@@ -1,5 +1,8 @@
 """Cuboid operators on small hand-built inputs: sums, last values, labels, totals and edge cases."""
 
+import json
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +10,7 @@ from cubewright.functions.facts import fact_as_double, fact_as_int
 from cubewright.operators import cuboid as ops
 from cubewright.plans.cuboid_jobs import build_cells, label_cells, materialize
 from cubewright.sources.cell_store import read_cell_documents
+from cubewright.sources.documents import scan_documents
 from cubewright.spec import CubeSpec, SpecError, parse_spec_xml
 
 SHAPES = "seq long, features struct<Area: int>, color string, h int, y double"
@@ -151,3 +155,19 @@ def test_store_appends_runs_and_restart_replaces_run(spark, scratch):
     assert docs.count() == 4
     assert docs.select("cell_id").distinct().count() == 4
     assert docs.where(F.length("cell_id") != 24).count() == 0
+
+
+def test_scan_json_lines_with_condition_and_fields(spark, scratch):
+    path = os.path.join(scratch, "shapes.jsonl")
+    with open(path, "w") as fh:
+        for seq, features, color, h, y in SHAPE_ROWS:
+            doc = {"seq": seq, "color": color, "h": h}
+            if features is not None:
+                doc["features"] = {"Area": features[0]}
+            if y is not None:
+                doc["y"] = y
+            fh.write(json.dumps(doc) + "\n")
+    docs = scan_documents(spark, path, "json", SHAPES, condition={"color": "blue", "features.Area": {"$lt": 100}},
+                          fields=["seq", "features.Area", "y"])
+    assert docs.columns == ["seq", "features.Area", "y"]
+    assert sorted((r[0], r[1], r[2]) for r in docs.collect()) == [(1, 40, 1.5), (2, 40, 2.5), (5, 75, None)]
