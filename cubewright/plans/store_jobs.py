@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from cubewright.operators.cuboid import distinct_by_key, reconcile_total as reconcile
+from cubewright.operators.cuboid import distinct_by_key
 from cubewright.functions.text import cell_key_dollar
 from cubewright.operators.lattice import cube_from_base
 from cubewright.plans.sales_reports import city_type_cells, distinct_sales
@@ -129,12 +129,19 @@ def audit_store_against_source(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reconcile_total(spark: SparkSession, root: str) -> DataFrame:
-    """Audit the city-type cuboid against the raw total of prices."""
+    """Audit the city-type cuboid against the raw total of prices, in one pass.
+
+    Each cell carries both its fact_value (null price as 0) and the sum of its
+    non-null prices; ``expected`` totals the latter, ``actual`` the former.
+    """
     sales = distinct_sales(spark, root, ["city", "type", "price"])
-    expected = sales.agg(F.sum(F.col("price").cast("long")).cast("double").alias("expected"))
-    cells = sales.groupBy("city", "type").agg(F.sum(F.coalesce(F.col("price").cast("long"), F.lit(0))).alias("fv"))
-    actual = cells.agg(F.sum("fv").cast("double").alias("actual"))
-    return reconcile(expected, actual)
+    cells = sales.groupBy("city", "type").agg(
+        F.sum(F.coalesce(F.col("price").cast("long"), F.lit(0))).alias("fact_value"),
+        F.sum(F.col("price").cast("long")).alias("priced_total"))
+    totals = cells.agg(F.sum("priced_total").cast("double").alias("expected"),
+                       F.sum("fact_value").cast("double").alias("actual"))
+    return totals.select("expected", "actual",
+                         F.coalesce(F.col("expected").eqNullSafe(F.col("actual")), F.lit(False)).alias("matches"))
 
 
 def cuboid_from_stored(spark: SparkSession, root: str) -> DataFrame:

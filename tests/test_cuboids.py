@@ -171,3 +171,15 @@ def test_scan_json_lines_with_condition_and_fields(spark, scratch):
                           fields=["seq", "features.Area", "y"])
     assert docs.columns == ["seq", "features.Area", "y"]
     assert sorted((r[0], r[1], r[2]) for r in docs.collect()) == [(1, 40, 1.5), (2, 40, 2.5), (5, 75, None)]
+
+
+def test_nested_fact_is_resolved_like_any_path(spark):
+    df = spark.createDataFrame([("a", (1.5,)), ("a", (2.5,)), ("b", None)], "d string, m struct<v: double>")
+    cells = {r["d"]: r["fact_value"] for r in build_cells(df, CubeSpec.of(["d"], "m.v")).collect()}
+    assert cells == {"a": 4.0, "b": 0.0}
+
+
+def test_fact_listed_as_dimension_is_grouped_and_summed(spark):
+    df = spark.createDataFrame([(3,), (3,), (5,)], "v int")
+    cells = {r["v"]: r["fact_value"] for r in build_cells(df, CubeSpec.of(["v"], "v")).collect()}
+    assert cells == {3: 6.0, 5: 5.0}

@@ -125,6 +125,7 @@ def test_dimension_text_matches_python_json(spark, odd):
 
 
 def test_cell_lines_split_on_last_comma(spark):
+    # Made-up staged lines, some deliberately malformed.
     df = spark.createDataFrame([(1, "A-B,C,12"), (2, "key,12.5"), (3, "nocomma"), (4, "k, 5"), (5, "k,")],
                                "line_id long, line string")
     rows = {r["line_id"]: (r["key"], r["raw"], r["value"], r["ok"]) for r in parse_cell_lines(df).collect()}
@@ -163,6 +164,7 @@ def test_spec_table_validation(spark, sf001):
         assert (r["error"] is None) == r["valid"]
 
 
+# Made-up spec documents for the test; the fourth is deliberately cut short.
 SPEC_CASES = [
     "<cubeproperties><dimension><name> a </name><columnname> city </columnname></dimension>"
     "<fact>price</fact><measure>sum</measure></cubeproperties>",
