@@ -16,7 +16,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from cubewright.functions.dates import micros_since_day_start, sale_date_format, sale_day, utc_day
-from cubewright.functions.normalize import normalize_city, normalize_text, normalize_type
+from cubewright.functions.normalize import normalize_city, normalize_type
 from cubewright.functions.text import cell_key_dollar
 from cubewright.operators.cuboid import distinct_by_key
 from cubewright.operators.lattice import (base_cuboid, cube_from_base, cube_from_base_combined, cuboid_sizes,
@@ -353,5 +353,3 @@ def dedupe_home_sales(spark: SparkSession, root: str) -> DataFrame:
     path = write_parquet_version(deduped, job_dir(spark, "home_sales_deduped"))
     return spark.read.schema(tables.SCHEMAS["home_sales"]).parquet(path)
 
-
-__all__ = ["normalize_text"]

@@ -120,5 +120,3 @@ def csv_to_cuboid(spark: SparkSession, root: str, run_id: int | None = None) ->
     rows, _ = ingest_sale_csv_lines(spark, tables.sale_csv_lines(spark, root), job_dir(spark, "sale_csv_typed"))
     return materialize(spark, rows, CITY_TYPE_SPEC, None, key=None, spec_id=1, run_id=run_id)
 
-
-__all__ = ["SALE_CSV_COLUMNS"]

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from cubewright.functions.facts import INTEGER_TEXT, int_text
+from cubewright.functions.facts import int_text
 from cubewright.sources.versions import new_version
 
 CELL_TEXT_SCHEMA = "dimensions string, fact_value int"
@@ -81,8 +81,3 @@ def parse_cell_lines(lines: DataFrame) -> DataFrame:
     key, raw, value = split_cell_line(F.col("line"))
     return lines.withColumns({"key": key, "raw": raw, "value": value}).withColumn("ok", F.col("value").isNotNull())
 
-
-__all__ = [
-    "INTEGER_TEXT", "write_cell_text", "scan_cell_text", "write_total_text", "scan_total_text",
-    "split_cell_line", "parse_cell_lines", "scan_staged_lines",
-]
