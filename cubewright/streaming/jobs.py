@@ -50,6 +50,19 @@ def latest_batch(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return df.join(newest, "batch_id", "left_semi").drop("batch_id")
 
 
+def drop_redeliveries(stream: DataFrame, key: str, arrival: str, within: str | None) -> DataFrame:
+    """Drop rows whose ``key`` was seen before.
+
+    With ``within=None`` every key seen is kept in state (exact, state grows
+    with the keys).  With a delay such as ``"7 days"`` the state is bounded by
+    a watermark on the ``arrival`` column: exact as long as copies arrive
+    within that delay of the first one.
+    """
+    if within is None:
+        return stream.dropDuplicates([key])
+    return stream.withWatermark(arrival, within).dropDuplicatesWithinWatermark([key])
+
+
 def _run(writer, checkpoint: str, trigger: dict | None) -> None:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
@@ -62,14 +75,17 @@ CITY_TYPE_CELLS = "city string, type string, fact_value double, sales bigint"
 
 
 def stream_city_type_cuboid(spark: SparkSession, source_dir: str, checkpoint: str, output: str,
-                            files_per_batch: int | None = 1, trigger: dict | None = None) -> DataFrame:
+                            files_per_batch: int | None = 1, trigger: dict | None = None,
+                            dedupe_within: str | None = None) -> DataFrame:
     """Maintain the city-type price cuboid; a sale repeated in a later batch counts once.
 
     Repeats are dropped with keyed state on ``sale_id`` (kept in the
-    checkpoint), then cells are summed with streaming aggregation state.
+    checkpoint; see :func:`drop_redeliveries`), then cells are summed with
+    streaming aggregation state.
     """
-    sales = read_arrivals(spark, source_dir, "home_sales", files_per_batch) \
-        .select("sale_id", "city", "type", "price").dropDuplicates(["sale_id"])
+    sales = drop_redeliveries(read_arrivals(spark, source_dir, "home_sales", files_per_batch)
+                              .select("sale_id", "city", "type", "price", "ingested_at"),
+                              "sale_id", "ingested_at", dedupe_within)
     cells = sales.groupBy("city", "type").agg(
         F.sum(F.coalesce(F.col("price").cast("long"), F.lit(0))).cast("double").alias("fact_value"),
         F.count(F.lit(1)).cast("long").alias("sales"))
@@ -94,13 +110,14 @@ LATE_ALERTS = "sale_id bigint, city string, sale_day date, ingested_at timestamp
 
 
 def stream_late_row_alerts(spark: SparkSession, source_dir: str, checkpoint: str, output: str,
-                           files_per_batch: int | None = 1, trigger: dict | None = None) -> DataFrame:
+                           files_per_batch: int | None = 1, trigger: dict | None = None,
+                           dedupe_within: str | None = None) -> DataFrame:
     """One alert per sale reaching the store more than 30 days after its sale day; repeats raise none."""
     sales = read_arrivals(spark, source_dir, "home_sales", files_per_batch) \
         .select("sale_id", "city", sale_day(F.col("sale_date")).alias("sale_day"), "ingested_at") \
         .where(F.col("sale_day").isNotNull())
     lag = micros_since_day_start(F.col("ingested_at"), F.col("sale_day"))
-    alerts = sales.where(lag > LATE_AFTER_MICROS).dropDuplicates(["sale_id"]) \
+    alerts = drop_redeliveries(sales.where(lag > LATE_AFTER_MICROS), "sale_id", "ingested_at", dedupe_within) \
         .withColumn("lag_days", F.floor(lag / F.lit(MICROS_PER_DAY)).cast("int"))
     _run(alerts.writeStream.outputMode("append").format("parquet").option("path", output), checkpoint, trigger)
     return spark.read.schema(LATE_ALERTS).parquet(output)
@@ -135,14 +152,15 @@ REJECTED_DOCS = "doc_id bigint, reason string"
 
 
 def stream_raw_docs_ingest(spark: SparkSession, source_dir: str, checkpoint: str, output: str,
-                           files_per_batch: int | None = 1, trigger: dict | None = None) -> DataFrame:
+                           files_per_batch: int | None = 1, trigger: dict | None = None,
+                           dedupe_within: str | None = None) -> DataFrame:
     """Parse received bodies into typed rows; a redelivered doc_id adds nothing; bad bodies quarantined.
 
     ``output/documents`` and ``output/rejected`` are partitioned by batch;
     a replayed batch replaces its own partitions only.
     """
-    parsed = parse_shape_bodies(read_arrivals(spark, source_dir, "raw_docs", files_per_batch)) \
-        .dropDuplicates(["doc_id"])
+    parsed = drop_redeliveries(parse_shape_bodies(read_arrivals(spark, source_dir, "raw_docs", files_per_batch)),
+                               "doc_id", "received_at", dedupe_within)
     docs_writer, rejected_writer = _batch_writer(f"{output}/documents"), _batch_writer(f"{output}/rejected")
 
     def write(batch: DataFrame, batch_id: int) -> None:

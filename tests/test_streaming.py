@@ -85,3 +85,14 @@ def test_weekly_windows_are_mondays(spark, odd, scratch):
     assert result.count() > 0
     assert result.where(F.dayofweek("week_start") != 2).count() == 0
     assert result.where(F.col("sales") <= 0).count() == 0
+
+
+def test_bounded_dedupe_state_gives_same_cuboid(spark, odd, scratch):
+    src, ck, out = (os.path.join(scratch, p) for p in ("src", "ck", "out"))
+    sales = tables.home_sales(spark, odd)
+    result = feed(spark, sales, "sale_id", src, 2,
+                  lambda: jobs.stream_city_type_cuboid(spark, src, ck, out, files_per_batch=None,
+                                                       dedupe_within="3650 days"))
+    batch = sales_reports.city_type_cells(spark, odd)
+    cols = ["city", "type", "fact_value", "sales"]
+    assert rows(result, cols) == rows(batch, cols)
