@@ -18,7 +18,7 @@ from cubewright.functions.facts import EXACT_SUM_TYPE, fact_sum_term
 from cubewright.functions.text import cell_key_dollar, dimension_as_text
 from cubewright.operators.cuboid import distinct_by_key, project_cube_fields
 from cubewright.operators.filters import condition_column, path_column
-from cubewright.session import job_dir
+from cubewright.session import job_dir, table_path
 from cubewright.sources import tables
 from cubewright.sources.cell_store import (cell_documents, new_run_id, read_run,
                                            write_cell_documents)
@@ -101,6 +101,20 @@ def materialize_cuboid_nested(spark: SparkSession, root: str, run_id: int | None
     return materialize(spark, docs, NESTED_SPEC, NESTED_CONDITION, key="doc_id", spec_id=2, run_id=run_id)
 
 
+# Order value by status and priority, over an order table.
+ORDER_VALUE_SPEC = CubeSpec.of([("o_orderstatus", "status"), ("o_orderpriority", "priority")], "o_totalprice")
+
+
+def order_value_cuboid(spark: SparkSession, root: str) -> DataFrame:
+    """The cuboid job on another fact table: total order value by status and priority.
+
+    ``o_totalprice`` is a double fact, so it is summed exactly as a decimal;
+    the order key is unique, so no de-duplication is needed.
+    """
+    orders = spark.read.parquet(table_path(root, "orders"))
+    return label_cells(build_cells(orders, ORDER_VALUE_SPEC), ["status", "priority"])
+
+
 def source_schemas(spark: SparkSession) -> dict[str, StructType]:
     return {name: tables.schema_of(spark, name) for name in SOURCE_KEYS}
 

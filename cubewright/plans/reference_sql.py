@@ -453,10 +453,19 @@ SHAPE_NESTED_LEAVES = "SELECT doc_id, features.Area AS area, features.Label AS l
 SALES_WITH_DISPLAY_NAMES = "SELECT state AS region, type AS property_type, sale_id, price FROM home_sales"
 
 
+ORDER_VALUE_BY_STATUS_AND_PRIORITY = """
+SELECT o_orderstatus AS status, o_orderpriority AS priority,
+       concat(coalesce(o_orderstatus, ''), '$', coalesce(o_orderpriority, ''), '$') AS dimensions,
+       CAST(SUM(CAST(coalesce(o_totalprice, 0.0) AS DECIMAL(28, 10))) AS DOUBLE) AS fact_value
+FROM orders GROUP BY 1, 2
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per query name."""
     return {
         "materialize_cuboid": CITY_TYPE_CUBOID_OF_REGION_QX,
+        "order_value_cuboid": ORDER_VALUE_BY_STATUS_AND_PRIORITY,
         "materialize_cuboid_nested": NESTED_BLUE_SMALL_AREA_CUBOID,
         "run_cube_spec": STATE_BEDS_BATHS_CUBOID,
         "staged_total": TOTAL_OF_LAST_TYPE_CITY_PRICES,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cubewright.functions.facts import fact_as_double, fact_as_int
 from cubewright.operators import cuboid as ops
-from cubewright.plans.cuboid_jobs import build_cells, label_cells, materialize
+from cubewright.plans.cuboid_jobs import build_cells, label_cells, materialize, order_value_cuboid
 from cubewright.sources.cell_store import read_cell_documents
 from cubewright.sources.documents import scan_documents
 from cubewright.spec import CubeSpec, SpecError, parse_spec_xml
@@ -183,3 +183,9 @@ def test_fact_listed_as_dimension_is_grouped_and_summed(spark):
     df = spark.createDataFrame([(3,), (3,), (5,)], "v int")
     cells = {r["v"]: r["fact_value"] for r in build_cells(df, CubeSpec.of(["v"], "v")).collect()}
     assert cells == {3: 6.0, 5: 5.0}
+
+
+def test_order_value_cell_known_value(spark, sf001):
+    cells = {(r["status"], r["priority"]): r["fact_value"] for r in order_value_cuboid(spark, sf001).collect()}
+    assert len(cells) == 15
+    assert cells[("F", "1-URGENT")] == 252916181.39
