@@ -9,6 +9,7 @@ does not recompute the aggregation.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -146,6 +147,35 @@ def run_cube_spec(spark: SparkSession, root: str, spec_id: int = 4, condition=No
     return materialize(spark, source, spec, cond, key=SOURCE_KEYS[row["source"]], spec_id=spec_id, run_id=run_id)
 
 
+def _query_paths(query) -> list[str]:
+    """Field paths named by a document-store query (through ``$and``/``$or``/``$nor``)."""
+    if isinstance(query, str):
+        query = json.loads(query) if query.strip().startswith("{") else None
+    if not isinstance(query, dict):
+        return []
+    paths = []
+    for key, test in query.items():
+        if key in ("$and", "$or", "$nor"):
+            for sub in test:
+                paths += _query_paths(sub)
+        else:
+            paths.append(key)
+    return paths
+
+
+def _top_columns(schema: StructType, specs: list, key: str) -> list[str] | None:
+    """Top-level columns the specs and their conditions read; None when a condition is SQL text."""
+    names = set(schema.fieldNames())
+    needed = {key}
+    for row in specs:
+        cond = row["condition"]
+        if isinstance(cond, str) and cond.strip() and not cond.strip().startswith("{"):
+            return None
+        for path in [*row["dim_columns"], row["fact"], *_query_paths(cond)]:
+            needed.add(path if path in names else path.split(".")[0])
+    return [c for c in schema.fieldNames() if c in needed]
+
+
 def _spec_cells(df: DataFrame, specs: list) -> DataFrame:
     """One scan for many specs: each row emits one ``(spec_id, dim_values, fact)`` per passing spec."""
     entries = []
@@ -167,7 +197,8 @@ def materialize_all_specs(spark: SparkSession, root: str, run_id: int | None = N
     """Base cuboid of every valid spec over its source, with its condition, in one run.
 
     Valid specs are a small configuration table, read to build the plan.  Each
-    source is scanned once for all of its specs.
+    source is scanned once for all of its specs, reading only the columns the
+    specs and their conditions name, and de-duplicated once.
     """
     run_id = new_run_id() if run_id is None else run_id
     specs = validated_specs(spark, root).where("valid") \
@@ -177,8 +208,11 @@ def materialize_all_specs(spark: SparkSession, root: str, run_id: int | None = N
         mine = [r for r in specs if r["source"] == source]
         if not mine:
             continue
-        df = distinct_by_key(tables.read_table(spark, root, source), key)
-        parts.append(_spec_cells(df, mine))
+        source_df = tables.read_table(spark, root, source)
+        needed = _top_columns(source_df.schema, mine, key)
+        if needed is not None:
+            source_df = source_df.select(*[F.col(f"`{c}`") for c in needed])
+        parts.append(_spec_cells(distinct_by_key(source_df, key), mine))
     if not parts:
         return spark.createDataFrame([], "spec_id bigint, dim_values array<string>, dimensions string, fact_value double")
     cells = parts[0]
