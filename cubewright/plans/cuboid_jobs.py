@@ -65,7 +65,12 @@ def label_cells(cells: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def store_cells(spark: SparkSession, cells: DataFrame, names: Sequence[str], spec_id: int,
                 run_id: int | None = None, path: str | None = None) -> DataFrame:
-    """Append labelled cells as one run of the store; return the typed cells read back."""
+    """Append labelled cells as one run of the store; return the typed cells read back.
+
+    ``run_id`` defaults to a new id.  To restart a stopped run, pass its
+    ``run_id`` again: the run's partition is replaced, so every cell is stored
+    exactly once for that run, and other runs are untouched.
+    """
     run_id = new_run_id() if run_id is None else run_id
     path = path or store_path(spark)
     types = {n: cells.schema[n].dataType for n in names}
@@ -77,7 +82,7 @@ def store_cells(spark: SparkSession, cells: DataFrame, names: Sequence[str], spe
 
 def materialize(spark: SparkSession, df: DataFrame, spec: CubeSpec, condition=None, key: str | None = None,
                 spec_id: int = 0, run_id: int | None = None, path: str | None = None) -> DataFrame:
-    """Build the cuboid of ``spec`` under ``condition`` and append it to the store."""
+    """Build the cuboid of ``spec`` under ``condition`` and append it to the store as run ``run_id``."""
     names = list(dict.fromkeys(spec.names))
     cells = label_cells(build_cells(df, spec, condition, key), names)
     return store_cells(spark, cells, names, spec_id, run_id, path)
