@@ -21,7 +21,7 @@ from cubewright.operators.cuboid import distinct_by_key, project_cube_fields
 from cubewright.operators.filters import condition_column, path_column
 from cubewright.session import job_dir, table_path
 from cubewright.sources import tables
-from cubewright.sources.cell_store import (cell_documents, new_run_id, read_run,
+from cubewright.sources.cell_store import (cell_documents, documents_of_values, new_run_id, read_run,
                                            write_cell_documents)
 from cubewright.sources.specs import parse_cube_specs, to_spec
 from cubewright.spec import CubeSpec, SpecError, field_type
@@ -225,10 +225,6 @@ def materialize_all_specs(spark: SparkSession, root: str, run_id: int | None = N
         cells = cells.unionByName(p)
     label = F.aggregate(F.col("dim_values"), F.lit(""), lambda acc, v: F.concat(acc, F.coalesce(v, F.lit("")), F.lit("$")))
     docs = cells.select("spec_id", "dim_values", label.alias("dimensions"), "fact_value")
-    ident = F.to_json(F.struct(F.col("spec_id"), F.lit(run_id).alias("run"), F.col("dim_values")))
     path = store_path(spark)
-    write_cell_documents(docs.select(F.substring(F.sha2(ident, 256), 1, 24).alias("cell_id"), "spec_id",
-                                     "dimensions", "dim_values", "fact_value",
-                                     F.current_timestamp().alias("written_at"),
-                                     F.lit(run_id).cast("bigint").alias("run_id")), path)
+    write_cell_documents(documents_of_values(docs, run_id), path)
     return read_run(spark, path, run_id).select("spec_id", "dim_values", "dimensions", "fact_value")

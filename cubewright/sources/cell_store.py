@@ -35,25 +35,27 @@ def new_run_id() -> int:
     return time.time_ns() // 1000 * 100 + next(_RUN_SEQUENCE) % 100
 
 
-def cell_documents(cells: DataFrame, dims: Sequence[str], spec_id: int, run_id: int) -> DataFrame:
-    """Shape cells (typed dimension columns plus ``fact_value``) as store documents."""
-    values = F.array(*[dimension_as_text(F.col(f"`{d}`"), cells.schema[d].dataType) for d in dims]) \
-        if dims else F.array().cast("array<string>")
-    docs = cells.select(
-        F.lit(spec_id).cast("bigint").alias("spec_id"),
-        values.alias("dim_values"),
-        F.col("dimensions"),
-        F.col("fact_value").cast("double").alias("fact_value"),
-    )
+def documents_of_values(cells: DataFrame, run_id: int) -> DataFrame:
+    """Store documents from ``spec_id``, ``dim_values``, ``dimensions`` and ``fact_value`` columns."""
     ident = F.to_json(F.struct(F.col("spec_id"), F.lit(run_id).alias("run"), F.col("dim_values")))
-    return docs.select(
+    return cells.select(
         F.substring(F.sha2(ident, 256), 1, 24).alias("cell_id"),
-        "spec_id", "dimensions", "dim_values", "fact_value",
+        F.col("spec_id").cast("bigint").alias("spec_id"), "dimensions", "dim_values",
+        F.col("fact_value").cast("double").alias("fact_value"),
         F.current_timestamp().alias("written_at"),
         F.lit(run_id).cast("bigint").alias("run_id"),
     )
 
 
+def cell_documents(cells: DataFrame, dims: Sequence[str], spec_id: int, run_id: int) -> DataFrame:
+    """Shape cells (typed dimension columns plus ``fact_value``) as store documents."""
+    values = F.array(*[dimension_as_text(F.col(f"`{d}`"), cells.schema[d].dataType) for d in dims]) \
+        if dims else F.array().cast("array<string>")
+    docs = cells.select(F.lit(spec_id).cast("bigint").alias("spec_id"), values.alias("dim_values"),
+                        "dimensions", "fact_value")
+    return documents_of_values(docs, run_id)
+
+
 def write_cell_documents(docs: DataFrame, store_path: str) -> None:
     """Append one run's documents; rewriting the same run replaces only that run."""
     (docs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
