@@ -45,18 +45,26 @@ def staged_total(spark: SparkSession, root: str) -> DataFrame:
 
 
 def staged_file_summary(lines: DataFrame) -> DataFrame:
-    """Per staged file: lines, malformed lines, first bad line, distinct keys, repeats, total."""
+    """Per staged file: lines, malformed lines, first bad line, distinct keys, repeats, total.
+
+    Lines are first combined per (file, key) -- a shuffle spread over keys --
+    and then per file, where every measure combines map-side; so even a file
+    holding a large share of all lines is never gathered into one task.
+    """
     parsed = parse_cell_lines(lines)
     ok = F.col("ok")
-    return parsed.groupBy("file_name").agg(
-        F.count(F.lit(1)).cast("long").alias("lines"),
-        F.count_if(~ok).cast("long").alias("bad"),
+    per_key = parsed.groupBy("file_name", "key").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(ok).alias("n_ok"),
         F.min(F.when(~ok, F.col("line_no"))).alias("first_bad"),
-        F.count_distinct(F.when(ok, F.col("key"))).cast("long").alias("keys"),
-        F.count_if(ok).cast("long").alias("__ok_lines"),
-        F.coalesce(F.sum(F.when(ok, F.col("value").cast("long"))), F.lit(0)).cast("long").alias("total"),
-    ).withColumn("repeated", F.col("__ok_lines") - F.col("keys")).drop("__ok_lines") \
-        .select("file_name", "lines", "bad", "first_bad", "keys", "repeated", "total")
+        F.sum(F.when(ok, F.col("value").cast("long"))).alias("total"))
+    return per_key.groupBy("file_name").agg(
+        F.sum("n").cast("long").alias("lines"),
+        F.sum(F.col("n") - F.col("n_ok")).cast("long").alias("bad"),
+        F.min("first_bad").alias("first_bad"),
+        F.count_if(F.col("n_ok") > 0).cast("long").alias("keys"),
+        F.sum(F.greatest(F.col("n_ok") - 1, F.lit(0))).cast("long").alias("repeated"),
+        F.coalesce(F.sum("total"), F.lit(0)).cast("long").alias("total"))
 
 
 def staged_file_audit(spark: SparkSession, root: str) -> DataFrame:
