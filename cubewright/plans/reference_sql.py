@@ -29,6 +29,11 @@ SALE_DATE_FORMAT = (
     f"WHEN regexp_full_match(sale_date, '{_ISO}') AND {SALE_DAY} IS NOT NULL THEN 'iso' ELSE 'bad' END)"
 )
 UTC_DAY = "(DATE '1970-01-01' + CAST(floor(epoch_us(ingested_at) / 86400000000) AS INTEGER))"
+
+
+def _utc(col: str) -> str:
+    """A zone-aware timestamp as the plain timestamp of its UTC wall time."""
+    return f"timezone('UTC', {col})"
 PRICE_OR_ZERO = "coalesce(price, 0)"
 
 
@@ -271,7 +276,8 @@ SALES_COLUMN_PROFILE = "\nUNION ALL\n".join(
     for c, text in _SALE_COLUMNS
 )
 
-DISTINCT_SALES = f"SELECT * FROM {SALES}"
+DISTINCT_SALES = (f"SELECT sale_id, street, city, zip, state, beds, baths, sq__ft, type, sale_date, price, latitude, "
+                  f"longitude, {_utc('ingested_at')} AS ingested_at FROM {SALES}")
 
 _NORM = "nullif(upper(regexp_replace(regexp_replace(nfc_normalize({x}), '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')), '')"
 _TYPE_NORM = ("CASE " + " ".join(f"WHEN {_NORM.format(x='{x}')} = '{t.upper()}' THEN '{t}'"
@@ -293,8 +299,8 @@ FROM (SELECT {_NORM.format(x='city')} AS city, {_TYPE_NORM.format(x='type')} AS
 GROUP BY city, type
 """
 
-LATEST_STORE_CELLS = """
-SELECT spec_id, dimensions, cell_id, run_id, fact_value, written_at, runs FROM (
+LATEST_STORE_CELLS = f"""
+SELECT spec_id, dimensions, cell_id, run_id, fact_value, {_utc('written_at')} AS written_at, runs FROM (
   SELECT *, row_number() OVER (PARTITION BY spec_id, dimensions ORDER BY written_at DESC, cell_id DESC) AS rn,
          count(DISTINCT run_id) OVER (PARTITION BY spec_id, dimensions) AS runs
   FROM cell_store) WHERE rn = 1
@@ -363,7 +369,7 @@ FROM home_sales WHERE price IS NOT NULL GROUP BY type, city
 """
 
 LATE_SALE_ALERTS = f"""
-SELECT sale_id, city, {SALE_DAY} AS sale_day, ingested_at,
+SELECT sale_id, city, {SALE_DAY} AS sale_day, {_utc('ingested_at')} AS ingested_at,
        CAST(floor((epoch_us(ingested_at) - ({SALE_DAY} - DATE '1970-01-01') * 86400000000) / 86400000000) AS INTEGER)
          AS lag_days
 FROM {SALES} WHERE {SALE_DAY} IS NOT NULL AND {_LATE}
@@ -392,7 +398,7 @@ t AS (SELECT doc_id, received_at,
       FROM f)
 """
 
-TYPED_SHAPE_DOCUMENTS = _BODIES + "SELECT doc_id, received_at, area, color, h, y FROM t WHERE ok"
+TYPED_SHAPE_DOCUMENTS = _BODIES + f"SELECT doc_id, {_utc('received_at')} AS received_at, area, color, h, y FROM t WHERE ok"
 
 SHAPE_FACT_AS_DOUBLE = _BODIES + "SELECT doc_id, CASE WHEN ok THEN coalesce(y, 0.0) END AS fact_value, ok FROM t"
 
