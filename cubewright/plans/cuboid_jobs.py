@@ -118,7 +118,8 @@ def order_value_cuboid(spark: SparkSession, root: str) -> DataFrame:
     the order key is unique, so no de-duplication is needed.
     """
     orders = spark.read.parquet(table_path(root, "orders"))
-    return label_cells(build_cells(orders, ORDER_VALUE_SPEC), ["status", "priority"])
+    cells = label_cells(build_cells(orders, ORDER_VALUE_SPEC), ["status", "priority"])
+    return cells.select("status", "priority", "dimensions", "fact_value")
 
 
 def source_schemas(spark: SparkSession) -> dict[str, StructType]:

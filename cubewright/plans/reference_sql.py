@@ -452,7 +452,7 @@ SALE_TYPE_CITY_DASH_LABELS = f"""
 SELECT sale_id, concat(coalesce(type, ''), '-', coalesce(city, '')) AS dimensions FROM {SALES}
 """
 
-SALE_CUBE_FIELDS = "SELECT city, type, sale_id, price FROM home_sales"
+SALE_CUBE_FIELDS = "SELECT city, type, price, sale_id FROM home_sales"
 
 SHAPE_NESTED_LEAVES = "SELECT doc_id, features.Area AS area, features.Label AS label FROM shape_docs"
 
