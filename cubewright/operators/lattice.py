@@ -14,6 +14,8 @@ from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from cubewright.session import shared_dir
+
 
 def _c(name: str) -> Column:
     return F.col(f"`{name}`")
@@ -95,31 +97,32 @@ def greedy_view_selection(sizes: DataFrame, n_dims: int, picks: int) -> DataFram
     ``sizes`` has ``cuboid``, ``mask`` (bit set per kept column) and ``cells``.
     The cost of a cuboid is the size of the smallest selected cuboid containing
     it; a candidate's benefit sums, over the cuboids it contains, how much it
-    would lower their cost.  Ties go to fewer columns, then to the name.  Each
-    step is one aggregation over the lattice (``3^n`` containment pairs at most).
+    would lower their cost.  Ties go to fewer columns, then to the name.
+
+    The selection stays a DataFrame: each step joins the containment pairs of
+    the lattice (at most ``3^n``) with the current selection, picks the best
+    candidate and appends it; the selection is checkpointed after each step so
+    the plan does not grow with the number of steps.
     """
-    spark = sizes.sparkSession
+    shared_dir(sizes.sparkSession)
     full = (1 << n_dims) - 1
     sizes = sizes.select("cuboid", "mask", "cells")
-    w = sizes.select(F.col("mask").alias("w_mask"))
-    v = sizes.select(F.col("cuboid").alias("v_name"), F.col("mask").alias("v_mask"), F.col("cells").alias("v_cells"))
-    # At most 3^n containment pairs, whatever the data size: one cached partition,
-    # so each step below aggregates and sorts without an exchange.
-    pairs = v.join(w, (F.col("w_mask").bitwiseAND(F.col("v_mask"))) == F.col("w_mask")).coalesce(1).persist()
-    base = sizes.where(F.col("mask") == full).select("mask", "cells").first()
-    selected = [(int(base["mask"]), int(base["cells"]))]
-    steps = []
+    contains = (F.col("w_mask").bitwiseAND(F.col("v_mask"))) == F.col("w_mask")
+    pairs = sizes.select(F.col("cuboid").alias("v_name"), F.col("mask").alias("v_mask"),
+                         F.col("cells").alias("v_cells")) \
+        .join(sizes.select(F.col("mask").alias("w_mask")), contains)
+    selected = sizes.where(F.col("mask") == full).select(
+        F.lit(0).alias("step"), F.col("cuboid"), F.col("mask").alias("s_mask"), F.col("cells").alias("s_cells"),
+        F.lit(0).cast("long").alias("benefit"))
     for step in range(1, picks + 1):
-        cost = F.least(*[F.when(F.col("w_mask").bitwiseAND(F.lit(m)) == F.col("w_mask"), F.lit(c))
-                         for m, c in selected]) if len(selected) > 1 else F.lit(selected[0][1])
-        chosen_masks = [m for m, _ in selected]
-        benefit = (pairs.where(~F.col("v_mask").isin(chosen_masks))
-                   .groupBy("v_name", "v_mask", "v_cells")
-                   .agg(F.sum(F.greatest(F.lit(0), cost - F.col("v_cells"))).alias("benefit")))
-        best = benefit.orderBy(F.col("benefit").desc(), F.bit_count("v_mask").asc(), F.col("v_name").asc()).first()
-        if best is None:
-            break
-        selected.append((int(best["v_mask"]), int(best["v_cells"])))
-        steps.append((step, best["v_name"], int(best["benefit"])))
-    pairs.unpersist()
-    return spark.createDataFrame(steps, "step int, cuboid string, benefit bigint")
+        cost = sizes.select(F.col("mask").alias("w_mask")) \
+            .join(selected, (F.col("w_mask").bitwiseAND(F.col("s_mask"))) == F.col("w_mask")) \
+            .groupBy("w_mask").agg(F.min("s_cells").alias("cost"))
+        open_pairs = pairs.join(selected.select(F.col("s_mask").alias("v_mask")), "v_mask", "left_anti")
+        benefit = open_pairs.join(cost, "w_mask").groupBy("v_name", "v_mask", "v_cells") \
+            .agg(F.sum(F.greatest(F.lit(0), F.col("cost") - F.col("v_cells"))).cast("long").alias("benefit"))
+        best = benefit.orderBy(F.col("benefit").desc(), F.bit_count("v_mask").asc(), F.col("v_name").asc()).limit(1)
+        selected = selected.unionByName(best.select(
+            F.lit(step).alias("step"), F.col("v_name").alias("cuboid"), F.col("v_mask").alias("s_mask"),
+            F.col("v_cells").alias("s_cells"), "benefit")).checkpoint(eager=True)
+    return selected.where(F.col("step") > 0).select(F.col("step").cast("int"), "cuboid", "benefit")

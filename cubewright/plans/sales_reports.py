@@ -26,7 +26,7 @@ from cubewright.operators.lattice import (base_cuboid, cube_from_base, cube_from
                                           greedy_view_selection as greedy,
                                           grouping_sets_from_base, rollup_from_base)
 from cubewright.operators.quantiles import exact_median
-from cubewright.session import job_dir
+from cubewright.session import job_dir, shared_dir
 from cubewright.sources import tables
 from cubewright.sources.versions import write_parquet_version
 
@@ -166,11 +166,9 @@ def cuboid_cell_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def greedy_view_selection_of(sales: DataFrame, picks: int = 5) -> DataFrame:
     """Five cuboids to materialize beside the base cuboid, by greedy benefit."""
-    sizes = cuboid_sizes(sales, LATTICE_DIMS).cache()
-    try:
-        return greedy(sizes, len(LATTICE_DIMS), picks)
-    finally:
-        sizes.unpersist()
+    shared_dir(sales.sparkSession)
+    sizes = cuboid_sizes(sales, LATTICE_DIMS).checkpoint(eager=True)
+    return greedy(sizes, len(LATTICE_DIMS), picks)
 
 
 def greedy_view_selection(spark: SparkSession, root: str, picks: int = 5) -> DataFrame:
