@@ -206,14 +206,17 @@ def refresh_cuboid(spark: SparkSession, root: str, base: str, refresh_to: dateti
     delta = added.groupBy("city", "type").agg(
         F.sum(F.coalesce(F.col("price").cast("long"), F.lit(0))).cast("double").alias("fact_value"),
         F.count(F.lit(1)).cast("long").alias("sales"))
-    points = [added.agg(F.max("ingested_at")).first()[0]]
+    points = added.select(F.col("ingested_at").alias("t"))
     if stored is not None:
-        points.append(stored.agg(F.max("refreshed_to")).first()[0])
+        points = points.unionByName(stored.select(F.col("refreshed_to").alias("t")))
         delta = stored.select("city", "type", "fact_value", "sales").unionByName(delta) \
             .groupBy("city", "type").agg(F.sum("fact_value").alias("fact_value"), F.sum("sales").alias("sales"))
-    known = [p for p in points if p is not None]
-    point = refresh_to.replace(tzinfo=timezone.utc) if refresh_to is not None else (max(known) if known else None)
-    delta.withColumn("refreshed_to", F.lit(point).cast("timestamp")).write.parquet(f"{version}/cells")
+    if refresh_to is not None:
+        point = F.lit(refresh_to.replace(tzinfo=timezone.utc)).cast("timestamp").alias("refreshed_to")
+        cells = delta.select("*", point)
+    else:
+        cells = delta.crossJoin(points.agg(F.max("t").alias("refreshed_to")))
+    cells.write.parquet(f"{version}/cells")
     return spark.read.schema(_STORED_CUBOID).parquet(f"{version}/cells")
 
 
