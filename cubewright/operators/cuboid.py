@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from cubewright.functions.facts import fact_sum_term
 from cubewright.functions.text import cell_key_dash, cell_key_dollar
-from cubewright.operators.filters import path_column
+from cubewright.operators.filters import condition_column, path_column
 from cubewright.spec import CubeSpec, field_type
 
 
@@ -71,23 +71,27 @@ def _dim_cols(names: Sequence[str]) -> list[Column]:
     return [F.col(f"`{n}`") for n in names]
 
 
-def cell_sum(df: DataFrame, spec: CubeSpec, extra_aggs: Sequence[Column] = ()) -> DataFrame:
+def cell_sum(df: DataFrame, spec: CubeSpec, condition=None, key: str | None = None,
+             extra_aggs: Sequence[Column] = ()) -> DataFrame:
     """Base cuboid: one row per dimension combination, ``fact_value`` the sum of the fact.
 
+    The spec and condition are checked against the schema first; rows are
+    filtered (the condition reaches the scan), projected to the leaves used,
+    and -- when ``key`` is given -- repeated deliveries of a key are dropped.
     A null or missing fact counts 0.0.  Integral facts are summed as 64-bit
-    integers and converted once, so the result does not depend on row order.
-    With no dimensions the result is one cell, and no cell for empty input.
+    integers and fractional ones as decimals, so the result does not depend
+    on row order or partitioning.  With no dimensions the result is one cell,
+    and no cell for empty input.
     """
-    spec.check_measure()
-    projected = project_cube_fields(df, spec)
+    spec.check_schema(df.schema)
+    cond = condition_column(df.schema, condition)
     fact_type = field_type(df.schema, spec.fact)
-    term = fact_sum_term(F.col("__fact"), fact_type)
+    rows = distinct_by_key(project_cube_fields(df.where(cond), spec, keep=[key] if key else ()), key)
     names = list(dict.fromkeys(spec.names))
-    aggs = [F.sum(term).cast("double").alias("fact_value"), *extra_aggs]
+    aggs = [F.sum(fact_sum_term(F.col("__fact"), fact_type)).cast("double").alias("fact_value"), *extra_aggs]
     if names:
-        return projected.groupBy(*_dim_cols(names)).agg(*aggs)
-    return (projected.agg(*aggs, F.count(F.lit(1)).alias("__rows"))
-            .where(F.col("__rows") > 0).drop("__rows"))
+        return rows.groupBy(*_dim_cols(names)).agg(*aggs)
+    return rows.agg(*aggs, F.count(F.lit(1)).alias("__rows")).where(F.col("__rows") > 0).drop("__rows")
 
 
 def cell_last(df: DataFrame, dims: Sequence[str], fact: str, order_by: str) -> DataFrame:

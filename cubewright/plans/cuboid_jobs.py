@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from cubewright.functions.facts import EXACT_SUM_TYPE, fact_sum_term
 from cubewright.functions.text import cell_key_dollar, dimension_as_text
-from cubewright.operators.cuboid import distinct_by_key, project_cube_fields
+from cubewright.operators.cuboid import cell_sum, distinct_by_key
 from cubewright.operators.filters import condition_column, path_column
 from cubewright.session import job_dir, table_path
 from cubewright.sources import tables
@@ -43,19 +43,10 @@ def build_cells(df: DataFrame, spec: CubeSpec, condition=None, key: str | None =
                 extra_aggs: Sequence[Column] = ()) -> DataFrame:
     """Cells of ``spec`` over ``df``: typed dimension columns (display names) and ``fact_value``.
 
-    Validates the spec and condition against the schema first; filters, then
-    projects only the needed leaves, then drops repeats of ``key``.
+    See :func:`cubewright.operators.cuboid.cell_sum`: validate, filter,
+    project only the needed leaves, drop repeats of ``key``, sum.
     """
-    spec.check_schema(df.schema)
-    cond = condition_column(df.schema, condition)
-    fact_type = field_type(df.schema, spec.fact)
-    rows = project_cube_fields(df.where(cond), spec, keep=[key] if key else ())
-    rows = distinct_by_key(rows, key)
-    names = list(dict.fromkeys(spec.names))
-    aggs = [F.sum(fact_sum_term(F.col("__fact"), fact_type)).cast("double").alias("fact_value"), *extra_aggs]
-    if names:
-        return rows.groupBy(*[_c(n) for n in names]).agg(*aggs)
-    return rows.agg(*aggs, F.count(F.lit(1)).alias("__rows")).where(F.col("__rows") > 0).drop("__rows")
+    return cell_sum(df, spec, condition, key, extra_aggs)
 
 
 def label_cells(cells: DataFrame, names: Sequence[str]) -> DataFrame:

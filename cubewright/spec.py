@@ -17,7 +17,7 @@ position and the last ``name`` wins; only the first ``fact`` and the first
 from __future__ import annotations
 
 import xml.etree.ElementTree as ET
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql.types import ArrayType, DataType, StructType
 
@@ -35,7 +35,6 @@ class CubeSpec:
     dimensions: tuple[tuple[str, str], ...]
     fact: str
     measure: str = "sum"
-    extra: dict = field(default_factory=dict, compare=False)
 
     @staticmethod
     def of(dimensions, fact: str, measure: str = "sum") -> "CubeSpec":
