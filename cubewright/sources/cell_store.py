@@ -62,6 +62,16 @@ def write_cell_documents(docs: DataFrame, store_path: str) -> None:
      .partitionBy("run_id").parquet(store_path))
 
 
+def append_documents(docs: DataFrame, fmt: str, options: dict | None = None) -> None:
+    """Append documents to any Spark data source, e.g. an installed document-store connector.
+
+    Connectors have no run partitions to replace, so restarting a stopped run
+    relies on the deterministic ``cell_id``: a store keyed on it keeps one
+    document per cell.
+    """
+    docs.write.format(fmt).options(**(options or {})).mode("append").save()
+
+
 def read_cell_documents(spark: SparkSession, store_path: str) -> DataFrame:
     return spark.read.schema(STORE_SCHEMA).parquet(store_path)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cubewright.functions.facts import fact_as_double, fact_as_int
 from cubewright.operators import cuboid as ops
 from cubewright.plans.cuboid_jobs import build_cells, label_cells, materialize, order_value_cuboid
-from cubewright.sources.cell_store import read_cell_documents
+from cubewright.sources.cell_store import append_documents, cell_documents, read_cell_documents
 from cubewright.sources.documents import scan_documents
 from cubewright.spec import CubeSpec, SpecError, parse_spec_xml
 
@@ -189,3 +189,13 @@ def test_order_value_cell_known_value(spark, sf001):
     cells = {(r["status"], r["priority"]): r["fact_value"] for r in order_value_cuboid(spark, sf001).collect()}
     assert len(cells) == 15
     assert cells[("F", "1-URGENT")] == 252916181.39
+
+
+def test_documents_append_through_any_format(spark, scratch):
+    cells = label_cells(build_cells(spark.createDataFrame([("a", 1)], "d string, v int"), CubeSpec.of(["d"], "v")),
+                        ["d"])
+    docs = cell_documents(cells, ["d"], spec_id=1, run_id=5)
+    path = os.path.join(scratch, "json_store")
+    append_documents(docs, "json", {"path": path})
+    append_documents(docs, "json", {"path": path})
+    assert spark.read.json(path).count() == 2
