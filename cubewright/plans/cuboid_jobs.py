@@ -50,6 +50,7 @@ def build_cells(df: DataFrame, spec: CubeSpec, condition=None, key: str | None =
 
 
 def label_cells(cells: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add each cell's ``dimensions`` label: every value followed by ``$``, null as empty."""
     types = [cells.schema[n].dataType for n in names]
     return cells.withColumn("dimensions", cell_key_dollar([_c(n) for n in names], types))
 
@@ -125,6 +126,9 @@ def run_cube_spec(spark: SparkSession, root: str, spec_id: int = 4, condition=No
                   run_id: int | None = None) -> DataFrame:
     """Materialize one stored spec by id; ``condition`` overrides the stored one.
 
+    The default is spec 4 of the spec table (state, beds and baths over the
+    sales, with its stored condition).
+
     The spec is validated against its source schema before any data is read;
     an unknown or invalid spec raises :class:`SpecError` and writes nothing.
     """
