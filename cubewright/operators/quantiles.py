@@ -32,14 +32,15 @@ def _same(left: str, right: str) -> Column:
 def exact_median(df: DataFrame, groups: Sequence[str], value: str, count_name: str = "priced",
                  median_name: str = "median", partitions: int | None = None) -> DataFrame:
     """Median of non-null ``value`` per group (mean of the two middle values for an even count)."""
-    spark = df.sparkSession
-    shared_dir(spark)
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared_dir(df.sparkSession)
     g = list(groups)
     counts = df.where(_c(value).isNotNull()).groupBy(*[_c(x) for x in g], _c(value)) \
         .agg(F.count(F.lit(1)).alias("__c"))
-    ranged = counts.repartitionByRange(parts, *[_c(x) for x in g], _c(value)) \
-        .withColumn("__pid", F.spark_partition_id()).checkpoint(eager=True)
+    keys = [*[_c(x) for x in g], _c(value)]
+    # Without a fixed count, adaptive execution may merge small ranges; merged
+    # partitions are adjacent ranges, so partition order is still value order.
+    ranged = counts.repartitionByRange(partitions, *keys) if partitions else counts.repartitionByRange(*keys)
+    ranged = ranged.withColumn("__pid", F.spark_partition_id()).checkpoint(eager=True)
 
     chunks = ranged.groupBy("__pid", *[_c(x) for x in g]).agg(F.sum("__c").alias("__chunk"))
     by_group = Window.partitionBy(*[_c(x) for x in g])
