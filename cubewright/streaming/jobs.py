@@ -63,12 +63,19 @@ def drop_redeliveries(stream: DataFrame, key: str, arrival: str, within: str | N
     return stream.withWatermark(arrival, within).dropDuplicatesWithinWatermark([key])
 
 
-def _run(writer, checkpoint: str, trigger: dict | None) -> None:
+def _run(writer, checkpoint: str, trigger: dict | None):
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     query = writer.start()
     if trigger is None or trigger.get("availableNow"):
         query.awaitTermination()
+    return query
+
+
+def dropped_by_watermark(query) -> int:
+    """Rows the query's stateful operators dropped as too late, over its recent batches."""
+    return sum(op.get("numRowsDroppedByWatermark", 0)
+               for progress in query.recentProgress for op in progress.get("stateOperators", []))
 
 
 CITY_TYPE_CELLS = "city string, type string, fact_value double, sales bigint"
@@ -132,8 +139,9 @@ def stream_event_time_windows(spark: SparkSession, source_dir: str, checkpoint:
     """Sales and price sums in weekly sale-date windows (weeks start Monday 00:00 UTC).
 
     A window is emitted once the watermark (latest sale day seen minus
-    ``delay``) passes its end; rows arriving later than that are dropped.
-    Repeated deliveries within the delay count once.
+    ``delay``) passes its end; rows arriving later than that are dropped, and
+    each run appends how many it dropped to ``<output>_late_rows``.  Repeated
+    deliveries within the delay count once.
     """
     sales = read_arrivals(spark, source_dir, "home_sales", files_per_batch) \
         .withColumn("day", sale_day(F.col("sale_date"))).where(F.col("day").isNotNull()) \
@@ -143,7 +151,12 @@ def stream_event_time_windows(spark: SparkSession, source_dir: str, checkpoint:
         .agg(F.count(F.lit(1)).cast("long").alias("sales"),
              F.sum(F.coalesce(F.col("price").cast("long"), F.lit(0))).cast("double").alias("fact_value")) \
         .select(F.col("w.start").alias("week_start"), F.col("w.end").alias("week_end"), "sales", "fact_value")
-    _run(windows.writeStream.outputMode("append").format("parquet").option("path", output), checkpoint, trigger)
+    query = _run(windows.writeStream.outputMode("append").format("parquet").option("path", output),
+                 checkpoint, trigger)
+    if trigger is None or trigger.get("availableNow"):
+        report = spark.createDataFrame([(query.id, query.runId, dropped_by_watermark(query))],
+                                       "query_id string, run_id string, rows_dropped_late bigint")
+        report.coalesce(1).write.mode("append").json(f"{output}_late_rows")
     return spark.read.schema(WEEKLY_WINDOWS).parquet(output)
 
 

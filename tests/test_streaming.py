@@ -96,3 +96,13 @@ def test_bounded_dedupe_state_gives_same_cuboid(spark, odd, scratch):
     batch = sales_reports.city_type_cells(spark, odd)
     cols = ["city", "type", "fact_value", "sales"]
     assert rows(result, cols) == rows(batch, cols)
+
+
+def test_late_rows_dropped_are_reported(spark, odd, scratch):
+    src, ck, out = (os.path.join(scratch, p) for p in ("src", "ck", "out"))
+    sales = tables.home_sales(spark, odd)
+    feed(spark, sales, "ingested_at", src, 2,
+         lambda: jobs.stream_event_time_windows(spark, src, ck, out, files_per_batch=None, delay="1 day"))
+    report = spark.read.json(f"{out}_late_rows")
+    assert report.count() == 2
+    assert report.agg(F.sum("rows_dropped_late")).first()[0] > 0
