@@ -19,7 +19,7 @@ def dimension_as_text(col: Column, dtype: DataType | None = None) -> Column:
     names in schema order); scalars are cast to string.  Null stays null.
     """
     if isinstance(dtype, (StructType, ArrayType, MapType)):
-        return F.to_json(col)
+        return F.to_json(col, {"ignoreNullFields": "true"})
     return col.cast("string")
 
 
