@@ -1,10 +1,12 @@
 """Lattice sizes, greedy view selection, sketches, sampling and the price model."""
 
 import math
+import os
 from itertools import combinations
 
 import duckdb
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from cubewright.plans import cuboid_jobs, estimates, sales_reports
@@ -52,7 +54,9 @@ def exact_sales(sf_dir):
     return duckdb.sql(f"SELECT DISTINCT ON (sale_id) * FROM read_parquet('{sf_dir}/home_sales.parquet')").df()
 
 
-def test_distinct_streets_within_five_percent(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_distinct_streets_within_five_percent(spark, data_dir, folder):
+    sf001 = os.path.join(data_dir, folder)
     got = {r["city"]: r["streets_est"] for r in estimates.approx_distinct_streets(spark, sf001).collect()}
     exact = duckdb.sql(f"SELECT city, count(DISTINCT street) n FROM read_parquet('{sf001}/home_sales.parquet') "
                        "WHERE city IS NOT NULL GROUP BY city").fetchall()
@@ -61,7 +65,9 @@ def test_distinct_streets_within_five_percent(spark, sf001):
         assert abs(got[city] - n) <= 0.05 * n
 
 
-def test_quantiles_within_rank_error(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_quantiles_within_rank_error(spark, data_dir, folder):
+    sf001 = os.path.join(data_dir, folder)
     sales = exact_sales(sf001)
     sales = sales[sales.price.notna()]
     for r in estimates.approx_price_quantiles(spark, sf001).collect():
@@ -75,7 +81,9 @@ def test_quantiles_within_rank_error(spark, sf001):
             assert (values <= v).sum() >= (q - 0.01) * n
 
 
-def test_top_cities_thresholds(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_top_cities_thresholds(spark, data_dir, folder):
+    sf001 = os.path.join(data_dir, folder)
     sales = exact_sales(sf001)
     per_city = sales[sales.city.notna()].groupby("city").size()
     n = per_city.sum()
