@@ -1 +1 @@
-"""DataFrame operators: filters, cuboids, lattices, quantiles and cell-store maintenance."""
+"""DataFrame operators: conditions, cuboid aggregation, lattices and exact quantiles."""
