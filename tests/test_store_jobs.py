@@ -2,7 +2,11 @@
 
 from datetime import datetime
 
-from cubewright.plans import sales_reports, store_jobs
+import pytest
+
+from cubewright.plans import cuboid_jobs, sales_reports, store_jobs
+from cubewright.sources.cell_store import read_cell_documents
+from cubewright.spec import SpecError
 from cubewright.sources import tables
 from cubewright.sources.versions import new_version
 from frames import compare, spark_records
@@ -41,3 +45,16 @@ def test_stored_coarser_cuboid_equals_direct(spark, odd):
     direct = sales_reports.city_type_cells(spark, odd).groupBy("type").sum("fact_value") \
         .withColumnRenamed("sum(fact_value)", "fact_value")
     assert compare(spark_records(by_type), spark_records(direct), ["type", "fact_value"]) is None
+
+
+def test_run_cube_spec_condition_override_and_rejection(spark, odd):
+    cells = cuboid_jobs.run_cube_spec(spark, odd, spec_id=3, condition={"state": "JD"})
+    expected = sales_reports.distinct_sales(spark, odd, ["state", "city", "type", "price"]) \
+        .where("state = 'JD'").groupBy("city", "type").count().count()
+    assert cells.count() == expected
+    store = cuboid_jobs.store_path(spark)
+    before = read_cell_documents(spark, store).count()
+    for spec_id in (10, 13, 999):
+        with pytest.raises(SpecError):
+            cuboid_jobs.run_cube_spec(spark, odd, spec_id=spec_id)
+    assert read_cell_documents(spark, store).count() == before
