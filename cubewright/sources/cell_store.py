@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cubewright.functions.text import dimension_as_text
+from cubewright.sources.versions import path_exists
 
 STORE_SCHEMA = (
     "cell_id string, spec_id bigint, dimensions string, dim_values array<string>, "
@@ -77,8 +78,11 @@ def read_cell_documents(spark: SparkSession, store_path: str) -> DataFrame:
 
 
 def read_run(spark: SparkSession, store_path: str, run_id: int, spec_id: int | None = None) -> DataFrame:
-    """Documents of one run (partition pruning reads only that folder)."""
-    df = read_cell_documents(spark, store_path).where(F.col("run_id") == F.lit(run_id))
+    """Documents of one run, read from its own folder (the store's other runs are not listed)."""
+    folder = f"{store_path.rstrip('/')}/run_id={run_id}"
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], STORE_SCHEMA)
+    df = spark.read.schema(STORE_SCHEMA).option("basePath", store_path).parquet(folder)
     if spec_id is not None:
         df = df.where(F.col("spec_id") == F.lit(spec_id))
     return df

@@ -199,3 +199,11 @@ def test_documents_append_through_any_format(spark, scratch):
     append_documents(docs, "json", {"path": path})
     append_documents(docs, "json", {"path": path})
     assert spark.read.json(path).count() == 2
+
+
+def test_run_without_cells_reads_back_empty(spark, scratch):
+    df = spark.createDataFrame([("a", 1)], "d string, v int")
+    cells = materialize(spark, df, CubeSpec.of(["d"], "v"), {"d": "zzz"}, spec_id=1, run_id=12,
+                        path=f"{scratch}/store")
+    assert cells.count() == 0
+    assert cells.columns == ["d", "dimensions", "fact_value"]
