@@ -142,3 +142,13 @@ def test_all_specs_match_single_spec_runs(spark, sf001):
     for k, v in expected.items():
         assert math.isclose(got[k], v, rel_tol=1e-9, abs_tol=1e-6)
     assert {s for s, _ in got} == {r["spec_id"] for r in specs}
+
+
+def test_location_clusters_cover_known_locations(spark, sf001):
+    clusters = estimates.location_clusters(spark, sf001, k=6)
+    known = duckdb.sql(f"SELECT count(*), sum(price) FROM (SELECT DISTINCT ON (sale_id) * FROM "
+                       f"read_parquet('{sf001}/home_sales.parquet')) WHERE NOT (latitude = 0 AND longitude = 0)"
+                       ).fetchall()[0]
+    totals = clusters.agg(F.sum("sales"), F.sum("total"), F.count(F.lit(1))).first()
+    assert totals[0] == known[0] and totals[1] == known[1]
+    assert totals[2] == 6
