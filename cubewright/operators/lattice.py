@@ -3,8 +3,9 @@
 Coarser cuboids are derived from the base cuboid, not from raw rows: the raw
 table is aggregated once (with map-side combining) to the base cells, and the
 lattice's ``Expand`` then multiplies only those cells, never the raw rows.
-This needs additive measures (counts, sums); ``grouping_id`` tells a subtotal
-from a null dimension value.
+This needs distributive measures (counts, sums, minima, maxima; an average is
+derived from a sum and a count); ``grouping_id`` tells a subtotal from a null
+dimension value.
 """
 
 from __future__ import annotations
