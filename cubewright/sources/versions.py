@@ -8,6 +8,7 @@ only an uncommitted folder that readers skip.
 
 from __future__ import annotations
 
+import itertools
 import time
 import uuid
 
@@ -20,9 +21,16 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+_SEQUENCE = itertools.count()
+
+
 def new_version(base: str, token: str | None = None) -> str:
-    """Path for a new version under ``base``; names sort by creation time."""
-    stamp = f"{int(time.time() * 1000):013d}"
+    """Path for a new version under ``base``; names sort by creation time.
+
+    A per-process sequence number keeps versions created within the same
+    millisecond in order.
+    """
+    stamp = f"{int(time.time() * 1000):013d}-{next(_SEQUENCE) % 1_000_000:06d}"
     return f"{base.rstrip('/')}/v={stamp}-{token or uuid.uuid4().hex[:8]}"
 
 
