@@ -103,7 +103,8 @@ def limits(measured: DataFrame, groups: tuple[str, str] = ("lang", "source")) ->
         return at(0.5) + F.greatest(F.lit(FENCED[c]), REACH * (at(0.75) - at(0.5)))
 
     joined = own.join(whole.withColumnRenamed("lang", "_lang"), F.col("lang").eqNullSafe(F.col("_lang")))
-    return joined.select("lang", "source", *(fence(c).alias(f"most_{c}") for c in FENCED))
+    # once written, its size is known, and Spark can join it without dealing out the documents
+    return written(joined.select("lang", "source", *(fence(c).alias(f"most_{c}") for c in FENCED)), "quality-fences")
 
 
 def judge(measured: DataFrame, fences: DataFrame, groups: tuple[str, str] = ("lang", "source")) -> DataFrame:

@@ -159,36 +159,34 @@ def near_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         (F.col("a") < F.col("b")) & (F.bit_count(apart) <= max_bits) & first).select("a", "b")
 
 
-def near_duplicates(rows: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """``doc_id, fp, component_id, leader`` for every row of ``rows`` (``doc_id, fp``).
+def groups(rows: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """``fp, component_id, leader`` for every fingerprint in ``rows`` (``row, doc_id, fp``).
 
-    ``component_id`` is the least id reachable over links; ``leader`` is the
-    fingerprint of the row that bears it.
+    ``component_id`` is the least id reachable over links and ``leader`` the least
+    ``row`` that bears it.
     """
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "fp")).alias("first")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
     prints = written(rows.groupBy("fp").agg(first), "distinct-fingerprints")
     root = components(near_pairs(prints, max_bits))
     linked = prints.join(root, prints["fp"] == root["node"], "left").select(
         "fp", F.coalesce("root", "fp").alias("root"), "first")
     least = linked.groupBy("root").agg(F.min("first").alias("first"))
-    named = linked.select("fp", "root").join(least, "root").select(
-        "fp", F.col("first.doc_id").alias("component_id"), F.col("first.fp").alias("leader"))
-    return rows.join(named, "fp").select("doc_id", "fp", "component_id", "leader")
+    return linked.select("fp", "root").join(least, "root").select(
+        "fp", F.col("first.doc_id").alias("component_id"), F.col("first.row").alias("leader"))
 
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     docs = spark.read.parquet(table_path(root, "documents"))
-    rows = written(docs.select("doc_id", fingerprint(F.col("text")).alias("fp")), "fingerprints")
-    return near_duplicates(rows).select(
+    rows = written(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id",
+                               fingerprint(F.col("text")).alias("fp")), "fingerprints")
+    return rows.join(groups(rows), "fp").select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of every group of near-duplicates: the one with the least id."""
-    own = written(docs.withColumn("_own", fingerprint(F.col("text"))), "fingerprinted-documents")
-    groups = near_duplicates(own.select("doc_id", F.col("_own").alias("fp")))
-    leaders = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("fp") == F.col("leader")))
-    leaders = leaders.select(F.col("doc_id").alias("_id"), F.col("fp").alias("_fp")).distinct()
-    kept = own.join(leaders, own["doc_id"].eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_fp")), "left_semi")
-    return kept.dropDuplicates(["doc_id", "_own"]).select(*docs.columns)
+    own = written(docs.withColumns({"_row": F.monotonically_increasing_id(), "_fp": fingerprint(F.col("text"))}),
+                  "fingerprinted-documents")
+    leaders = groups(own.select(F.col("_row").alias("row"), "doc_id", F.col("_fp").alias("fp"))).select("leader")
+    return own.join(leaders, own["_row"] == F.col("leader"), "left_semi").select(*docs.columns)
