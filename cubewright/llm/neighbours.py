@@ -34,7 +34,7 @@ SAMPLE, BRANCHES, LEAF = 20_000, 8, 40
 #: Queries that are compared with all vectors, and the share of true neighbours to reach among them.
 CALIBRATION, RECALL = 200, 0.95
 #: Vectors, and queries, that one task compares at once.
-BLOCK = 4096
+BLOCK = 1024
 
 
 class Tree:
