@@ -11,14 +11,25 @@ from __future__ import annotations
 
 import json
 import os
+import unicodedata
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: Characters of the fast way: white space and the printable ones of Latin-1.  Listed one by one, a
+#: class of them is a table look-up in Java; as ranges it takes ten times as long.
+_COMMON = [9, 10, 13, *range(0x20, 0x7F), *range(0xA1, 0x100)]
+
+
+def _listed(kinds: str) -> str:
+    """The common characters of some Unicode categories, for a class in a pattern."""
+    return "".join(f"\\x{c:02X}" for c in _COMMON if unicodedata.category(chr(c))[0] in kinds)
+
+
 #: Any character that the fast way does not take.
-UNCOMMON = r"[^\x09\x0A\x0D\x20-\x7E\xA1-\xFF]"
+UNCOMMON = f"[^{_listed('LMNPSZC')}]"
 #: Words that are not plain letters: contractions, single digits, runs of signs.
-SIGNS = r"'(?:s|t|re|ve|m|ll|d)|\p{N}|[^\s\p{L}\p{N}]+"
+SIGNS = f"'(?:s|t|re|ve|m|ll|d)|[{_listed('N')}]|[{_listed('MPS')}\\xAD]+"
 
 
 def tokenizer_file(folder: str | None = None) -> str:
