@@ -6,9 +6,9 @@ from pyspark.sql import Column, functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
 
 # A decimal number as text: optional sign, digits, optional fraction, optional exponent.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # A decimal integer as text: optional minus, then digits only.
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
 def parse_decimal_text(text: Column) -> Column:
@@ -30,26 +30,23 @@ def fact_as_double(col: Column, dtype: DataType | None = None) -> tuple[Column,
     raise TypeError(f"a fact of type {dtype.simpleString()} cannot be read as a number")
 
 
-# Fractional facts are summed as decimals with this many digits after the point:
-# addition is then exact, so a sum does not depend on row order or partitioning.
-EXACT_SUM_TYPE = "decimal(28,10)"
-
-
-def exact_sum(term: Column) -> Column:
-    """Order-independent sum of a fractional term, returned as double."""
-    return F.sum(term.cast(EXACT_SUM_TYPE)).cast("double")
+def is_integral(dtype: DataType) -> bool:
+    return dtype.typeName() in ("byte", "short", "integer", "long")
 
 
 def fact_sum_term(col: Column, dtype: DataType) -> Column:
     """Term to sum for a fact, null counting 0.
 
-    Integral facts stay 64-bit integers and fractional ones become decimals,
-    so both sum exactly; callers convert the sum to double once.
+    Integral facts stay 64-bit integers, others are doubles.  Text that is not a
+    decimal number fails the job: leaving it out would give a wrong sum.
     """
-    if isinstance(dtype, NumericType) and dtype.typeName() in ("byte", "short", "integer", "long"):
+    if is_integral(dtype):
         return F.coalesce(col.cast("long"), F.lit(0))
-    value, _ = fact_as_double(col, dtype)
-    return value.cast(EXACT_SUM_TYPE)
+    value, ok = fact_as_double(col, dtype)
+    if isinstance(dtype, NumericType):
+        return value
+    problem = F.raise_error(F.concat(F.lit("the fact is not a number: "), col)).cast("double")
+    return F.when(ok, value).otherwise(problem)
 
 
 def int_text(text: Column) -> Column:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from cubewright.functions.facts import fact_sum_term
+from cubewright.functions.facts import fact_sum_term, is_integral
 from cubewright.functions.text import cell_key_dash, cell_key_dollar
 from cubewright.operators.filters import condition_column, path_column
 from cubewright.spec import CubeSpec, field_type
@@ -40,17 +40,12 @@ def project_cube_fields(df: DataFrame, spec: CubeSpec, keep: Sequence[str] = ())
     """Keep the spec's dimensions (under their display names) and the fact.
 
     Dotted paths reach nested fields; only the leaves used are read from
-    Parquet.  A repeated dimension path is kept once.  ``keep`` names extra
+    Parquet.  A repeated dimension path is kept once, and of dimensions that
+    share a display name the later ones are numbered.  ``keep`` names extra
     top-level columns to carry along (e.g. an ordering column).
     """
     spec.check_schema(df.schema)
-    cols: list[Column] = []
-    seen: set[str] = set()
-    for path, name in spec.dimensions:
-        if path in seen:
-            continue
-        seen.add(path)
-        cols.append(path_column(df.schema, path).alias(name))
+    cols = [path_column(df.schema, path).alias(name) for path, name in spec.columns.items()]
     cols.append(path_column(df.schema, spec.fact).alias("__fact"))
     cols += [F.col(f"`{k}`") for k in keep]
     return df.select(*cols)
@@ -79,15 +74,18 @@ def cell_sum(df: DataFrame, spec: CubeSpec, condition=None, key: str | None = No
     filtered (the condition reaches the scan), projected to the leaves used,
     and -- when ``key`` is given -- repeated deliveries of a key are dropped.
     A null or missing fact counts 0.0.  Integral facts are summed as 64-bit
-    integers and fractional ones as decimals, so the result does not depend
-    on row order or partitioning.  With no dimensions the result is one cell,
+    integers, others as doubles.  With no dimensions the result is one cell,
     and no cell for empty input.
     """
     spec.check_schema(df.schema)
     cond = condition_column(df.schema, condition)
     fact_type = field_type(df.schema, spec.fact)
-    rows = distinct_by_key(project_cube_fields(df.where(cond), spec, keep=[key] if key else ()), key)
-    names = list(dict.fromkeys(spec.names))
+    names = list(spec.columns.values())
+    rows = df.where(cond)
+    if key:
+        rows = distinct_by_key(project_cube_fields(rows.withColumn("__key", F.col(f"`{key}`")), spec, ["__key"]), "__key")
+    else:
+        rows = project_cube_fields(rows, spec)
     aggs = [F.sum(fact_sum_term(F.col("__fact"), fact_type)).cast("double").alias("fact_value"), *extra_aggs]
     if names:
         return rows.groupBy(*_dim_cols(names)).agg(*aggs)
@@ -106,9 +104,13 @@ def cell_last(df: DataFrame, dims: Sequence[str], fact: str, order_by: str) -> D
 
 
 def grand_total(df: DataFrame, column: str, label: str = "total_sum") -> DataFrame:
-    """Apex cuboid as one labelled row: the 64-bit sum of ``column``; no row for empty input."""
+    """Apex cuboid as one labelled row: the sum of ``column``; no row for empty input.
+
+    Integers are summed with 64 bits, other numbers as doubles.
+    """
+    kind = "long" if is_integral(df.schema[column].dataType) else "double"
     return (
-        df.agg(F.sum(F.col(column).cast("long")).alias("fact_value"), F.count(F.lit(1)).alias("__rows"))
+        df.agg(F.sum(F.col(column).cast(kind)).alias("fact_value"), F.count(F.lit(1)).alias("__rows"))
         .where(F.col("__rows") > 0)
         .select(F.lit(label).alias("label"), F.col("fact_value"))
     )

@@ -10,24 +10,25 @@ does not recompute the aggregation.
 from __future__ import annotations
 
 import json
+from functools import reduce
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
-from cubewright.functions.facts import EXACT_SUM_TYPE, fact_sum_term
+from cubewright.functions.facts import fact_sum_term, is_integral
 from cubewright.functions.text import cell_key_dollar, dimension_as_text
 from cubewright.operators.cuboid import cell_sum, distinct_by_key
 from cubewright.operators.filters import condition_column, path_column
 from cubewright.session import job_dir, table_path
 from cubewright.sources import tables
-from cubewright.sources.cell_store import (cell_documents, documents_of_values, new_run_id, read_run,
+from cubewright.sources.cell_store import (STORE_SCHEMA, cell_documents, documents_of_values, new_run_id, read_run,
                                            write_cell_documents)
 from cubewright.sources.specs import parse_cube_specs, to_spec
 from cubewright.spec import CubeSpec, SpecError, field_type
 
-# Key whose repeated values are copies of one record, per source table.
-SOURCE_KEYS = {"home_sales": "sale_id", "shape_docs": "doc_id"}
+# Key whose repeated values are copies of one record, per source table; None where each record comes once.
+SOURCE_KEYS = {"home_sales": "sale_id", "shape_docs": None}
 
 
 def store_path(spark: SparkSession) -> str:
@@ -55,6 +56,13 @@ def label_cells(cells: DataFrame, names: Sequence[str]) -> DataFrame:
     return cells.withColumn("dimensions", cell_key_dollar([_c(n) for n in names], types))
 
 
+def typed_value(text: Column, dtype: DataType) -> Column:
+    """A stored dimension value in its own type; structs, arrays and maps are stored as JSON."""
+    if isinstance(dtype, (StructType, ArrayType, MapType)):
+        return F.from_json(text, dtype)
+    return text.cast(dtype)
+
+
 def store_cells(spark: SparkSession, cells: DataFrame, names: Sequence[str], spec_id: int,
                 run_id: int | None = None, path: str | None = None) -> DataFrame:
     """Append labelled cells as one run of the store; return the typed cells read back.
@@ -65,17 +73,17 @@ def store_cells(spark: SparkSession, cells: DataFrame, names: Sequence[str], spe
     """
     run_id = new_run_id() if run_id is None else run_id
     path = path or store_path(spark)
-    types = {n: cells.schema[n].dataType for n in names}
-    write_cell_documents(cell_documents(cells, list(names), spec_id, run_id), path)
+    typed = [typed_value(F.col("dim_values")[i], cells.schema[n].dataType).alias(n) for i, n in enumerate(names)]
+    spark.createDataFrame([], STORE_SCHEMA).select(*typed)  # fails before anything is written
+    write_cell_documents(cell_documents(cells, list(names), spec_id, run_id), path, run_id)
     stored = read_run(spark, path, run_id, spec_id)
-    typed = [F.col("dim_values")[i].cast(types[n]).alias(n) for i, n in enumerate(names)]
     return stored.select(*typed, "dimensions", "fact_value")
 
 
 def materialize(spark: SparkSession, df: DataFrame, spec: CubeSpec, condition=None, key: str | None = None,
                 spec_id: int = 0, run_id: int | None = None, path: str | None = None) -> DataFrame:
     """Build the cuboid of ``spec`` under ``condition`` and append it to the store as run ``run_id``."""
-    names = list(dict.fromkeys(spec.names))
+    names = list(spec.columns.values())
     cells = label_cells(build_cells(df, spec, condition, key), names)
     return store_cells(spark, cells, names, spec_id, run_id, path)
 
@@ -96,7 +104,7 @@ def materialize_cuboid(spark: SparkSession, root: str, run_id: int | None = None
 def materialize_cuboid_nested(spark: SparkSession, root: str, run_id: int | None = None) -> DataFrame:
     """The shipped spec on nested shape documents: blue documents with Area below 100."""
     docs = tables.shape_docs(spark, root)
-    return materialize(spark, docs, NESTED_SPEC, NESTED_CONDITION, key="doc_id", spec_id=2, run_id=run_id)
+    return materialize(spark, docs, NESTED_SPEC, NESTED_CONDITION, key=None, spec_id=2, run_id=run_id)
 
 
 # Order value by status and priority, over an order table.
@@ -106,8 +114,7 @@ ORDER_VALUE_SPEC = CubeSpec.of([("o_orderstatus", "status"), ("o_orderpriority",
 def order_value_cuboid(spark: SparkSession, root: str) -> DataFrame:
     """The cuboid job on another fact table: total order value by status and priority.
 
-    ``o_totalprice`` is a double fact, so it is summed exactly as a decimal;
-    the order key is unique, so no de-duplication is needed.
+    The order key is unique, so no de-duplication is needed.
     """
     orders = spark.read.parquet(table_path(root, "orders"))
     cells = label_cells(build_cells(orders, ORDER_VALUE_SPEC), ["status", "priority"])
@@ -164,10 +171,10 @@ def _query_paths(query) -> list[str]:
     return paths
 
 
-def _top_columns(schema: StructType, specs: list, key: str) -> list[str] | None:
+def _top_columns(schema: StructType, specs: list, key: str | None) -> list[str] | None:
     """Top-level columns the specs and their conditions read; None when a condition is SQL text."""
     names = set(schema.fieldNames())
-    needed = {key}
+    needed = {key} - {None}
     for row in specs:
         cond = row["condition"]
         if isinstance(cond, str) and cond.strip() and not cond.strip().startswith("{"):
@@ -184,14 +191,16 @@ def _spec_cells(df: DataFrame, specs: list) -> DataFrame:
         spec = to_spec(row)
         cond = condition_column(df.schema, row["condition"])
         values = [dimension_as_text(path_column(df.schema, p), field_type(df.schema, p)) for p in spec.paths]
-        fact = fact_sum_term(path_column(df.schema, spec.fact), field_type(df.schema, spec.fact)).cast(EXACT_SUM_TYPE)
+        fact_type = field_type(df.schema, spec.fact)
+        fact = fact_sum_term(path_column(df.schema, spec.fact), fact_type)
+        whole, part = (fact, F.lit(0.0)) if is_integral(fact_type) else (F.lit(0).cast("long"), fact)
         entry = F.struct(F.lit(row["spec_id"]).cast("bigint").alias("spec_id"),
                          (F.array(*values) if values else F.array().cast("array<string>")).alias("dim_values"),
-                         fact.alias("fact"))
+                         whole.alias("whole"), part.alias("part"))
         entries.append(F.when(F.coalesce(cond, F.lit(False)), entry))
     exploded = df.select(F.explode(F.array(*entries)).alias("e")).where(F.col("e").isNotNull())
     return exploded.groupBy(F.col("e.spec_id").alias("spec_id"), F.col("e.dim_values").alias("dim_values")) \
-        .agg(F.sum("e.fact").cast("double").alias("fact_value"))
+        .agg((F.sum("e.whole").cast("double") + F.sum("e.part")).alias("fact_value"))
 
 
 def materialize_all_specs(spark: SparkSession, root: str, run_id: int | None = None) -> DataFrame:
@@ -213,6 +222,9 @@ def materialize_all_specs(spark: SparkSession, root: str, run_id: int | None = N
         needed = _top_columns(source_df.schema, mine, key)
         if needed is not None:
             source_df = source_df.select(*[F.col(f"`{c}`") for c in needed])
+        if all(r["condition"] for r in mine):  # rows that no spec takes need not be de-duplicated
+            any_of = [F.coalesce(condition_column(source_df.schema, r["condition"]), F.lit(False)) for r in mine]
+            source_df = source_df.where(reduce(Column.__or__, any_of))
         parts.append(_spec_cells(distinct_by_key(source_df, key), mine))
     if not parts:
         return spark.createDataFrame([], "spec_id bigint, dim_values array<string>, dimensions string, fact_value double")
@@ -222,5 +234,5 @@ def materialize_all_specs(spark: SparkSession, root: str, run_id: int | None = N
     label = F.aggregate(F.col("dim_values"), F.lit(""), lambda acc, v: F.concat(acc, F.coalesce(v, F.lit("")), F.lit("$")))
     docs = cells.select("spec_id", "dim_values", label.alias("dimensions"), "fact_value")
     path = store_path(spark)
-    write_cell_documents(documents_of_values(docs, run_id), path)
+    write_cell_documents(documents_of_values(docs, run_id), path, run_id)
     return read_run(spark, path, run_id).select("spec_id", "dim_values", "dimensions", "fact_value")

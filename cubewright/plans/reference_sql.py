@@ -48,7 +48,7 @@ FROM {SALES} WHERE state = 'QX' GROUP BY city, type
 
 NESTED_BLUE_SMALL_AREA_CUBOID = f"""
 SELECT features.Area AS area, color, h, {_dollar('features.Area', 'color', 'h')} AS dimensions,
-       CAST(SUM(CAST(coalesce(y, 0.0) AS DECIMAL(28, 10))) AS DOUBLE) AS fact_value
+       SUM(coalesce(y, 0.0)) AS fact_value
 FROM shape_docs WHERE color = 'blue' AND features.Area < 100 GROUP BY ALL
 """
 
@@ -96,13 +96,13 @@ WHERE features.Area >= 40 AND features.Area <= 100 AND y > 0 AND h < 9
 """
 
 TAG_COLOR_CUBOID = """
-SELECT tag, color, count(*) AS docs, CAST(SUM(CAST(coalesce(y, 0.0) AS DECIMAL(28, 10))) AS DOUBLE) AS fact_value
+SELECT tag, color, count(*) AS docs, SUM(coalesce(y, 0.0)) AS fact_value
 FROM (SELECT color, y, unnest(list_distinct(tags)) AS tag FROM shape_docs) GROUP BY tag, color
 """
 
 NESTED_AREA_LABEL_COLOR_LATTICE = """
 SELECT CAST(GROUPING(area, label, color) AS INTEGER) AS gid, area, label, color, count(*) AS docs,
-       CAST(SUM(CAST(coalesce(y, 0.0) AS DECIMAL(28, 10))) AS DOUBLE) AS fact_value
+       SUM(coalesce(y, 0.0)) AS fact_value
 FROM (SELECT features.Area AS area, features.Label AS label, color, y FROM shape_docs)
 GROUP BY CUBE (area, label, color)
 """
@@ -403,7 +403,7 @@ TYPED_SHAPE_DOCUMENTS = _BODIES + f"SELECT doc_id, {_utc('received_at')} AS rece
 SHAPE_FACT_AS_DOUBLE = _BODIES + "SELECT doc_id, CASE WHEN ok THEN coalesce(y, 0.0) END AS fact_value, ok FROM t"
 
 PARSED_BLUE_SMALL_AREA_CUBOID = _BODIES + f"""
-SELECT area, color, h, {_dollar('area', 'color', 'h')} AS dimensions, CAST(SUM(CAST(coalesce(y, 0.0) AS DECIMAL(28, 10))) AS DOUBLE) AS fact_value
+SELECT area, color, h, {_dollar('area', 'color', 'h')} AS dimensions, SUM(coalesce(y, 0.0)) AS fact_value
 FROM t WHERE ok AND color = 'blue' AND area < 100 GROUP BY ALL
 """
 
@@ -462,7 +462,7 @@ SALES_WITH_DISPLAY_NAMES = "SELECT state AS region, type AS property_type, sale_
 ORDER_VALUE_BY_STATUS_AND_PRIORITY = """
 SELECT o_orderstatus AS status, o_orderpriority AS priority,
        concat(coalesce(o_orderstatus, ''), '$', coalesce(o_orderpriority, ''), '$') AS dimensions,
-       CAST(SUM(CAST(coalesce(o_totalprice, 0.0) AS DECIMAL(28, 10))) AS DOUBLE) AS fact_value
+       SUM(coalesce(o_totalprice, 0.0)) AS fact_value
 FROM orders GROUP BY 1, 2
 """
 

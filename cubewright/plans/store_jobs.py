@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from cubewright.operators.cuboid import distinct_by_key
+from cubewright.operators.cuboid import distinct_by_key, reconcile_total as compare_totals
 from cubewright.functions.text import cell_key_dollar
 from cubewright.operators.lattice import cube_from_base
 from cubewright.plans.sales_reports import city_type_cells, distinct_sales
@@ -57,22 +57,22 @@ def compare_runs(store: DataFrame) -> DataFrame:
     w = Window.partitionBy("spec_id").orderBy("run_time", "run_id")
     pairs = runs.select("spec_id", "run_id", F.lag("run_id").over(w).alias("prev_run_id")) \
         .where(F.col("prev_run_id").isNotNull())
-    cur = store.select("run_id", "dimensions", F.col("fact_value").alias("cur_value")) \
-        .join(pairs.select("run_id", "prev_run_id"), "run_id")
-    prev = store.select(F.col("run_id").alias("prev_run_id"), "dimensions", F.col("fact_value").alias("prev_value")) \
-        .join(pairs.select("run_id", "prev_run_id"), "prev_run_id")
+    cur = store.select("spec_id", "run_id", "dimensions", F.col("fact_value").alias("cur_value")) \
+        .join(pairs, ["spec_id", "run_id"])
+    prev = store.select("spec_id", F.col("run_id").alias("prev_run_id"), "dimensions", F.col("fact_value").alias("prev_value")) \
+        .join(pairs, ["spec_id", "prev_run_id"])
     cur = cur.withColumn("__c", F.lit(True))
     prev = prev.withColumn("__p", F.lit(True))
-    both = cur.join(prev, ["run_id", "prev_run_id", "dimensions"], "full_outer")
+    both = cur.join(prev, ["spec_id", "run_id", "prev_run_id", "dimensions"], "full_outer")
     in_cur, in_prev = F.col("__c").isNotNull(), F.col("__p").isNotNull()
     equal = F.col("cur_value").eqNullSafe(F.col("prev_value"))
-    counts = both.groupBy("run_id", "prev_run_id").agg(
+    counts = both.groupBy("spec_id", "run_id", "prev_run_id").agg(
         F.count_if(in_cur & ~in_prev).alias("added"),
         F.count_if(in_prev & ~in_cur).alias("removed"),
         F.count_if(in_cur & in_prev & ~equal).alias("changed"),
         F.count_if(in_cur & in_prev & equal).alias("same"),
     )
-    return pairs.join(counts, ["run_id", "prev_run_id"], "left").select(
+    return pairs.join(counts, ["spec_id", "run_id", "prev_run_id"], "left").select(
         "spec_id", "run_id", "prev_run_id",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("added", "removed", "changed", "same")])
 
@@ -128,20 +128,17 @@ def audit_store_against_source(spark: SparkSession, root: str) -> DataFrame:
     return both.select("dimensions", "stored", "computed", status.alias("status"))
 
 
-def reconcile_total(spark: SparkSession, root: str) -> DataFrame:
-    """Audit the city-type cuboid against the raw total of prices, in one pass.
+def reconcile_cells(sales: DataFrame, cells: DataFrame) -> DataFrame:
+    """Audit cells against the records they summarise: total both sides apart and compare.
 
-    Each cell carries both its fact_value (null price as 0) and the sum of its
-    non-null prices; ``expected`` totals the latter, ``actual`` the former.
+    ``sales`` has the ``price`` of each sale once, ``cells`` the ``fact_value`` of each cell.
     """
-    sales = distinct_sales(spark, root, ["city", "type", "price"])
-    cells = sales.groupBy("city", "type").agg(
-        F.sum(F.coalesce(F.col("price").cast("long"), F.lit(0))).alias("fact_value"),
-        F.sum(F.col("price").cast("long")).alias("priced_total"))
-    totals = cells.agg(F.sum("priced_total").cast("double").alias("expected"),
-                       F.sum("fact_value").cast("double").alias("actual"))
-    return totals.select("expected", "actual",
-                         F.coalesce(F.col("expected").eqNullSafe(F.col("actual")), F.lit(False)).alias("matches"))
+    return compare_totals(sales.agg(F.sum(F.col("price").cast("long"))), cells.agg(F.sum("fact_value")))
+
+
+def reconcile_total(spark: SparkSession, root: str) -> DataFrame:
+    """Audit the city-type cuboid against the raw total of prices."""
+    return reconcile_cells(distinct_sales(spark, root, ["price"]), city_type_cells(spark, root))
 
 
 def cuboid_from_stored(spark: SparkSession, root: str) -> DataFrame:

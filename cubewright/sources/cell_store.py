@@ -4,8 +4,7 @@ Document fields: ``cell_id`` (24 hex digits), ``spec_id``, ``run_id``,
 ``dimensions`` (the ``$`` label), ``dim_values`` (each value as text, null kept
 null), ``fact_value`` and ``written_at``.
 
-A run writes only its own ``run_id`` partition with dynamic partition
-overwrite: a new run appends, earlier runs are never touched, and restarting a
+A run writes only its own ``run_id`` partition: a new run appends, earlier runs are never touched, and restarting a
 stopped run leaves exactly one document per cell for that run.  ``cell_id`` is
 derived from spec, run and cell values, so a recomputed task (after an executor
 loss) produces the same ids.
@@ -57,10 +56,14 @@ def cell_documents(cells: DataFrame, dims: Sequence[str], spec_id: int, run_id:
     return documents_of_values(docs, run_id)
 
 
-def write_cell_documents(docs: DataFrame, store_path: str) -> None:
-    """Append one run's documents; rewriting the same run replaces only that run."""
-    (docs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(store_path))
+def write_cell_documents(docs: DataFrame, store_path: str, run_id: int) -> None:
+    """Append one run's documents; rewriting the same run replaces only that run.
+
+    A run without cells leaves an empty partition, so it also replaces what an
+    earlier attempt had stored.
+    """
+    folder = f"{store_path.rstrip('/')}/run_id={run_id}"
+    docs.drop("run_id").write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
 
 
 def append_documents(docs: DataFrame, fmt: str, options: dict | None = None) -> None:

@@ -1,8 +1,8 @@
 """Staged cells as delimited text, and the total as ``total_sum<TAB>n``.
 
 Cell lines are ``key,value`` with no header.  Keys are written with CSV
-quoting, and leading or trailing spaces are kept, so a comma or a space in a
-key survives the round trip.  Each write is a new committed version.
+quoting, and leading or trailing spaces are kept, so a comma, a space or a line
+break in a key survives the round trip.  Each write is a new committed version.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ _TEXT_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "quote": '"',
     "escape": '"',
+    "multiLine": "true",
+    "lineSep": "\n",
 }
 
 
@@ -71,8 +73,8 @@ def split_cell_line(line: Column) -> tuple[Column, Column, Column]:
     in ``raw`` (optional minus, digits, nothing else), else null.
     """
     has_comma = line.contains(",")
-    key = F.when(has_comma, F.regexp_extract(line, r"^(.*),[^,]*$", 1))
-    raw = F.when(has_comma, F.regexp_extract(line, r",([^,]*)$", 1))
+    key = F.when(has_comma, F.regexp_extract(line, r"(?s)^(.*),[^,]*\z", 1))
+    raw = F.when(has_comma, F.regexp_extract(line, r",([^,]*)\z", 1))
     return key, raw, int_text(raw)
 
 

@@ -23,10 +23,11 @@ SALE_RECORD_SCHEMA = (
     "type string, sale_date string, price int, latitude double, longitude double"
 )
 
-_INT_TEXT = r"^[+-]?[0-9]+$"
-_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-# Quoted fields (with doubled quotes inside) removed, to count separators.
-_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_INT_TEXT = r"^[+-]?[0-9]+\z"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+# Quoted fields (with doubled quotes inside) removed, to count separators.  A quote
+# inside an unquoted field is plain text.
+_QUOTED = r'(^|,)"[^"]*+(?:""[^"]*+)*+"'
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -36,14 +37,14 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     fields = F.from_csv(text, schema, {"escape": '"', "quote": '"', "mode": "PERMISSIVE",
                                         "ignoreLeadingWhiteSpace": "false",
                                         "ignoreTrailingWhiteSpace": "false"})
-    unquoted = F.regexp_replace(text, _QUOTED, "")
+    unquoted = F.regexp_replace(text, _QUOTED, "$1")
     separators = F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", ""))
     kind = (F.when(F.col("line_no") == 1, F.lit("header"))
             .when(text == "", F.lit("blank"))
             .otherwise(F.lit("data")))
     return lines.withColumns({"text": text, "kind": kind, "fields": fields,
                               "n_fields": separators + 1,
-                              "quotes_ok": ~unquoted.contains('"')})
+                              "quotes_ok": ~unquoted.rlike('(^|,)"')})
 
 
 def parse_sale_lines(lines: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import xml.etree.ElementTree as ET
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql.types import ArrayType, DataType, StructType
 
@@ -55,6 +56,16 @@ class CubeSpec:
     def names(self) -> list[str]:
         return [n for _, n in self.dimensions]
 
+    @property
+    def columns(self) -> dict[str, str]:
+        """Result column of each distinct path: its display name, numbered where a name recurs."""
+        found: dict[str, str] = {}
+        for path, name in self.dimensions:
+            if path not in found:
+                free = (name if n == 1 else f"{name}_{n}" for n in count(1))
+                found[path] = next(c for c in free if c not in found.values())
+        return found
+
     def check_measure(self) -> None:
         if self.measure not in SUPPORTED_MEASURES:
             raise SpecError(f"measure {self.measure!r} is not supported (only 'sum')")

@@ -25,9 +25,9 @@ SHAPE_ROWS = [
 NESTED = CubeSpec.of(["features.Area", "color", "h"], "y")
 
 # Three sale rows, all in one cell, with made-up addresses.
-SALES = [("3526 HIGH ST", "SACRAMENTO", "Residential", 59222),
-         ("51 OMAHA CT", "SACRAMENTO", "Residential", 68212),
-         ("2796 BRANCH ST", "SACRAMENTO", "Residential", 68880)]
+SALES = [("1 FIRST LN", "PORT EXAMPLE", "Cabin", 1000),
+         ("2 SECOND LN", "PORT EXAMPLE", "Cabin", 2500),
+         ("3 THIRD LN", "PORT EXAMPLE", "Cabin", 40000)]
 
 
 def labels(df):
@@ -53,9 +53,9 @@ def test_sales_sum_and_last(spark):
     sales = spark.createDataFrame([(i, *r) for i, r in enumerate(SALES)],
                                   "sale_id long, street string, city string, type string, price int")
     spec = CubeSpec.of(["city", "type"], "price")
-    assert build_cells(sales, spec).collect()[0]["fact_value"] == 196314.0
+    assert build_cells(sales, spec).collect()[0]["fact_value"] == 43500.0
     last = ops.cell_last(sales, ["city", "type"], "price", "sale_id").collect()[0]
-    assert last["fact_value"] == 68880
+    assert last["fact_value"] == 40000
 
 
 def test_repeated_cell_sum_and_last_value(spark):
@@ -188,7 +188,7 @@ def test_fact_listed_as_dimension_is_grouped_and_summed(spark):
 def test_order_value_cell_known_value(spark, sf001):
     cells = {(r["status"], r["priority"]): r["fact_value"] for r in order_value_cuboid(spark, sf001).collect()}
     assert len(cells) == 15
-    assert cells[("F", "1-URGENT")] == 252916181.39
+    assert cells[("F", "1-URGENT")] == pytest.approx(252916181.39)
 
 
 def test_documents_append_through_any_format(spark, scratch):
