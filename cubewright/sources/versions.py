@@ -53,6 +53,15 @@ def latest_version(spark: SparkSession, base: str) -> str | None:
     return versions[-1] if versions else None
 
 
+def newest_partition(spark: SparkSession, path: str, column: str) -> int | None:
+    """Greatest value among the ``column=<number>`` folders of ``path``, found by listing alone."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return None
+    names = [status.getPath().getName() for status in fs.listStatus(jpath) if status.isDirectory()]
+    return max((int(n.partition("=")[2]) for n in names if n.startswith(f"{column}=")), default=None)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath))

@@ -4,7 +4,7 @@ Sources are folders that receive Parquet files (one table schema each); every
 query keeps its progress and state in a checkpoint folder, so a restart after
 a stop resumes from the last committed batch without losing or repeating rows.
 Results that are replaced as a whole (complete-mode aggregates) are written by
-``foreachBatch`` into a ``batch_id`` partition with dynamic overwrite: a
+``foreachBatch`` into a ``batch_id`` partition of their own: a
 replayed batch rewrites only its own partition, and readers take the newest.
 Append-only results use the file sink, whose metadata log is exactly-once.
 
@@ -14,15 +14,18 @@ Pass ``{"processingTime": "1 minute"}`` to run continuously.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming.listener import StreamingQueryListener
 
 from cubewright.functions.dates import micros_since_day_start, sale_day
 from cubewright.operators.cuboid import grand_total
 from cubewright.sources.cell_text import parse_cell_lines
 from cubewright.sources.documents import parse_shape_bodies
 from cubewright.sources.tables import SCHEMAS
+from cubewright.sources.versions import newest_partition
 
 LATE_AFTER_MICROS = 30 * 86_400_000_000
 MICROS_PER_DAY = 86_400_000_000
@@ -38,16 +41,20 @@ def read_arrivals(spark: SparkSession, source_dir: str, table: str, files_per_ba
 
 def _batch_writer(path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+        folder = f"{path}/batch_id={batch_id}"
+        batch.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
     return write
 
 
 def latest_batch(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Rows of the newest batch written by a complete-mode query."""
-    df = spark.read.schema(schema + ", batch_id long").parquet(path)
-    newest = df.agg(F.max("batch_id").alias("batch_id"))
-    return df.join(newest, "batch_id", "left_semi").drop("batch_id")
+    """Rows of the newest batch written by a complete-mode query; older batches are not opened.
+
+    Every batch leaves a folder, also one without rows.
+    """
+    newest = newest_partition(spark, path, "batch_id")
+    if newest is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/batch_id={newest}")
 
 
 def drop_redeliveries(stream: DataFrame, key: str, arrival: str, within: str | None) -> DataFrame:
@@ -63,6 +70,28 @@ def drop_redeliveries(stream: DataFrame, key: str, arrival: str, within: str | N
     return stream.withWatermark(arrival, within).dropDuplicatesWithinWatermark([key])
 
 
+class LateRows(StreamingQueryListener):
+    """Counts the rows that a query's stateful operators drop as too late, over all its batches.
+
+    A query object remembers its last hundred batches only.
+    """
+
+    def __init__(self):
+        self.dropped: dict[str, int] = {}
+        self.ended = threading.Event()
+
+    def onQueryStarted(self, event):
+        pass
+
+    def onQueryProgress(self, event):
+        rows = sum(op.numRowsDroppedByWatermark for op in event.progress.stateOperators)
+        run = str(event.progress.runId)
+        self.dropped[run] = self.dropped.get(run, 0) + rows
+
+    def onQueryTerminated(self, event):
+        self.ended.set()
+
+
 def _run(writer, checkpoint: str, trigger: dict | None):
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
@@ -72,12 +101,6 @@ def _run(writer, checkpoint: str, trigger: dict | None):
     return query
 
 
-def dropped_by_watermark(query) -> int:
-    """Rows the query's stateful operators dropped as too late, over its recent batches."""
-    return sum(op.get("numRowsDroppedByWatermark", 0)
-               for progress in query.recentProgress for op in progress.get("stateOperators", []))
-
-
 CITY_TYPE_CELLS = "city string, type string, fact_value double, sales bigint"
 
 
@@ -151,10 +174,14 @@ def stream_event_time_windows(spark: SparkSession, source_dir: str, checkpoint:
         .agg(F.count(F.lit(1)).cast("long").alias("sales"),
              F.sum(F.coalesce(F.col("price").cast("long"), F.lit(0))).cast("double").alias("fact_value")) \
         .select(F.col("w.start").alias("week_start"), F.col("w.end").alias("week_end"), "sales", "fact_value")
+    late = LateRows()
+    spark.streams.addListener(late)
     query = _run(windows.writeStream.outputMode("append").format("parquet").option("path", output),
                  checkpoint, trigger)
     if trigger is None or trigger.get("availableNow"):
-        report = spark.createDataFrame([(query.id, query.runId, dropped_by_watermark(query))],
+        late.ended.wait(60)  # events arrive a little after the query has ended
+        spark.streams.removeListener(late)
+        report = spark.createDataFrame([(query.id, query.runId, late.dropped.get(str(query.runId), 0))],
                                        "query_id string, run_id string, rows_dropped_late bigint")
         report.coalesce(1).write.mode("append").json(f"{output}_late_rows")
     return spark.read.schema(WEEKLY_WINDOWS).parquet(output)

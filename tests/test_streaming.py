@@ -106,3 +106,47 @@ def test_late_rows_dropped_are_reported(spark, odd, scratch):
     report = spark.read.json(f"{out}_late_rows")
     assert report.count() == 2
     assert report.agg(F.sum("rows_dropped_late")).first()[0] > 0
+
+
+SALE = {"street": "1 A ST", "city": "X", "zip": 1, "state": "QX", "beds": 1, "baths": 1, "sq__ft": 1, "type": "Cabin",
+        "latitude": 0.0, "longitude": 0.0}
+
+
+def put_sales(spark, folder, sales):
+    """Append made-up sales ``(sale_id, sale_date, price)`` as one file."""
+    columns = {**{k: F.lit(v) for k, v in SALE.items()}, "ingested_at": F.timestamp_seconds(F.col("sale_id"))}
+    rows = spark.createDataFrame(sales, "sale_id bigint, sale_date string, price int").withColumns(columns)
+    rows.coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_weekly_windows_add_up_and_late_rows_of_all_batches_count(spark, scratch):
+    src, ck, out = (os.path.join(scratch, p) for p in ("src", "ck", "out"))
+    put_sales(spark, src, [(1, "2024-01-02", 10), (2, "2024-01-07", 20), (2, "2024-01-07", 20), (3, "2024-01-08", 5)])
+    put_sales(spark, src, [(4, "2024-03-01", 7)])
+    put_sales(spark, src, [(5, "2024-01-03", 100)])
+    put_sales(spark, src, [(6, "2024-01-04", 100)])
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", 1)  # the query itself forgets earlier batches
+    try:
+        result = jobs.stream_event_time_windows(spark, src, ck, out, files_per_batch=1, delay="1 day")
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    weeks = result.select(F.date_format("week_start", "yyyy-MM-dd"), "sales", "fact_value").collect()
+    assert sorted(map(tuple, weeks)) == [("2024-01-01", 2, 30.0), ("2024-01-08", 1, 5.0)]
+    assert [r.rows_dropped_late for r in spark.read.json(f"{out}_late_rows").collect()] == [2]
+
+
+def test_only_the_newest_batch_is_read(spark, scratch):
+    src, ck, out = (os.path.join(scratch, p) for p in ("src", "ck", "out"))
+    for i in range(3):
+        put_sales(spark, src, [(i, "2024-01-02", 10)])
+    result = jobs.stream_city_type_cuboid(spark, src, ck, out, files_per_batch=1)
+    assert [(r.sales, r.fact_value) for r in result.collect()] == [(3, 30.0)]
+    assert len(os.listdir(out)) == 3 and {os.path.dirname(f)[-10:] for f in result.inputFiles()} == {"batch_id=2"}
+
+
+def test_rejected_staged_files_are_listed(spark, scratch):
+    src, ck, out = (os.path.join(scratch, p) for p in ("src", "ck", "out"))
+    lines = [(1, "good", 1, "a,1"), (2, "bad", 1, "a,1"), (3, "bad", 2, "a,x"), (4, "bad", 3, "a")]
+    spark.createDataFrame(lines, tables.SCHEMAS["cell_lines"]).write.parquet(src)
+    assert jobs.stream_staged_files_total(spark, src, ck, out).first()["fact_value"] == 1
+    assert [tuple(r) for r in jobs.rejected_staged_files(spark, out).collect()] == [("bad", 2)]
