@@ -94,7 +94,8 @@ def training_order(docs: DataFrame, definition: str, length: int = SEQUENCE, sha
     cut = written(sequences(docs, definition, length), "sequences")
     counts = cut.groupBy("task").agg(F.count(F.lit(1)).alias("n"))
     before = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)  # a row for each task
-    offsets = counts.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))).drop("n")
+    # once written, its size is known, and Spark can join it without dealing out the sequences
+    offsets = written(counts.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))).drop("n"), "offsets")
     total = cut.count()
 
     @pandas_udf("long")
