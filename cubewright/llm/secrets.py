@@ -41,6 +41,7 @@ _HINTS = ("passw", "secret", "token", "api", "credential", "bearer", "private",
 _HEX_BYTES = bytes(120 if chr(b) in "0123456789abcdef" else 32 for b in range(256))
 _SENSITIVE = re.compile(r"password|passwd|secret|token|api.?key|credential|bearer|private.key|auth", re.IGNORECASE)
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+_REST = re.compile(r"[A-Za-z0-9+/_=-]*")
 
 #: Words and identifiers that the compressor knows from the start.
 DICTIONARY = b"""
@@ -65,13 +66,14 @@ def _novel(text: str, taken: list[tuple[int, int]]) -> Iterator[tuple[str, int,
     done = 0
     for word in _SENSITIVE.finditer(text):
         for found in _CANDIDATE.finditer(text, max(done, word.end()), word.end() + AROUND // 2):
-            start, end = found.span()
-            done = end
-            mixed = any(c.isdigit() for c in found[0]) and any(c.isalpha() for c in found[0])
+            start = found.start()
+            done = end = _REST.match(text, found.end()).end()  # a string may reach beyond the window
+            value = text[start:end]
+            mixed = any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
             if not mixed or any(s < end and start < e for s, e in taken):
                 continue
             around = (text[max(0, start - AROUND):start] + text[end:end + AROUND]).encode()
-            if len(pack(around + found[0].encode())) - len(pack(around)) >= NOVEL * len(found[0]):
+            if len(pack(around + value.encode())) - len(pack(around)) >= NOVEL * len(value):
                 yield "novel", start, end, start
 
 

@@ -1,6 +1,7 @@
 """Operators that look at one text at a time, against plain versions of their rules."""
 
 import re
+from base64 import b64encode
 from collections import Counter
 from hashlib import sha256
 
@@ -66,6 +67,8 @@ def test_novel_strings_are_told_from_names():
     random_key = "bearer q7Zp2xW9vK4mT8sR3nB6yL1d"  # made up for the test
     assert [s[0] for s in secrets.find_secrets(random_key)] == ["novel"]
     assert secrets.find_secrets("bearer authorization_header_value_1 and access_token") == []
+    long_key = "bearer " + "".join(b64encode(sha256(bytes([i])).digest()[:30]).decode() for i in range(6))
+    assert [s[1:3] for s in secrets.find_secrets(long_key)] == [(7, len(long_key))]
 
 
 def test_bpe_tree_equals_encoding_at_once(spark, folder):
