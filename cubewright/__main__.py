@@ -3,6 +3,7 @@
     python -m cubewright run-spec --tables /data --spec-id 4
     python -m cubewright run-spec --tables /data --spec-id 3 --condition '{"state": "QX"}'
     python -m cubewright all-specs --tables /data
+    python -m cubewright spec-file cube.xml --source /data/orders --format json --out /out/cells --out-format parquet
     python -m cubewright job cube_lattice --tables /data --out /out/cube_lattice
     python -m cubewright list
 
@@ -17,9 +18,11 @@ import argparse
 import json
 import sys
 
-from cubewright.plans import cuboid_jobs, document_jobs, estimates, operator_queries, sales_reports, store_jobs, text_jobs
+from cubewright.plans import (cuboid_jobs, document_jobs, estimates, lattice_jobs, operator_queries, sales_reports,
+                              spec_jobs, store_jobs, text_jobs)
 
-MODULES = [cuboid_jobs, document_jobs, estimates, operator_queries, sales_reports, store_jobs, text_jobs]
+MODULES = [cuboid_jobs, document_jobs, estimates, lattice_jobs, operator_queries, sales_reports, spec_jobs, store_jobs,
+           text_jobs]
 
 
 def available_jobs() -> dict:
@@ -47,6 +50,14 @@ def main(argv: list[str] | None = None) -> int:
     every = sub.add_parser("all-specs", help="materialize every valid cube spec")
     every.add_argument("--tables", required=True)
     every.add_argument("--run-id", type=int)
+    file = sub.add_parser("spec-file", help="append the cuboid of an XML spec file over any source")
+    file.add_argument("spec")
+    file.add_argument("--source", required=True)
+    file.add_argument("--format", default="parquet")
+    file.add_argument("--condition", help="JSON condition, read as a document store reads it")
+    file.add_argument("--key", help="column whose repeated values are copies of one record")
+    file.add_argument("--out", required=True)
+    file.add_argument("--out-format", default="parquet")
     job = sub.add_parser("job", help="run a named job and write its result as Parquet")
     job.add_argument("name")
     job.add_argument("--tables", required=True)
@@ -67,6 +78,10 @@ def main(argv: list[str] | None = None) -> int:
             condition = json.loads(condition)
         cells = cuboid_jobs.run_cube_spec(spark, args.tables, args.spec_id, condition, args.run_id)
         print(f"stored {cells.count()} cells of spec {args.spec_id}")
+    elif args.command == "spec-file":
+        cells = spec_jobs.run_spec_file(spark, args.spec, args.source, args.out, args.format, args.condition,
+                                        args.out_format, args.key)
+        print(f"appended {cells.count()} cells to {args.out}")
     elif args.command == "all-specs":
         cells = cuboid_jobs.materialize_all_specs(spark, args.tables, args.run_id)
         print(f"stored {cells.count()} cells")

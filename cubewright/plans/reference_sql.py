@@ -74,6 +74,13 @@ TOTAL_OF_WELL_FORMED_STAGED_FILES = _CELL_LINES + """
 SELECT 'total_sum' AS label, CAST(SUM(total) AS BIGINT) AS fact_value FROM f WHERE good HAVING count(*) > 0
 """
 
+TOTAL_OF_COMPLETE_STAGED_FILES = _CELL_LINES + """
+, f AS (SELECT file_name, count(*) AS lines, bool_and(value IS NOT NULL) AS good, SUM(value) AS total FROM v GROUP BY file_name)
+SELECT 'total_sum' AS label, CAST(SUM(total) AS BIGINT) AS fact_value FROM f
+WHERE good AND EXISTS (SELECT 1 FROM cell_files c WHERE c.file_name = f.file_name AND c.line_count = f.lines)
+HAVING count(*) > 0
+"""
+
 STAGED_FILE_SUMMARY = _CELL_LINES + """
 SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE value IS NULL) AS bad,
        min(line_no) FILTER (WHERE value IS NULL) AS first_bad,
@@ -467,6 +474,49 @@ FROM orders GROUP BY 1, 2
 """
 
 
+CLOSED_CELLS_OF_SALES = f"""
+SELECT GROUPING(state, city, zip, type) AS gid, state, city, zip, type, count(*) AS sales,
+       CAST(SUM({PRICE_OR_ZERO}) AS DOUBLE) AS fact_value
+FROM (SELECT *, state AS s, city AS c, zip AS z, type AS t FROM {SALES})
+GROUP BY CUBE (state, city, zip, type)
+HAVING (GROUPING(state) = 0 OR count(DISTINCT s) + CAST(bool_or(s IS NULL) AS INTEGER) > 1)
+   AND (GROUPING(city) = 0 OR count(DISTINCT c) + CAST(bool_or(c IS NULL) AS INTEGER) > 1)
+   AND (GROUPING(zip) = 0 OR count(DISTINCT z) + CAST(bool_or(z IS NULL) AS INTEGER) > 1)
+   AND (GROUPING(type) = 0 OR count(DISTINCT t) + CAST(bool_or(t IS NULL) AS INTEGER) > 1)
+"""
+
+# Without the views that answer them.
+VALUES_OF_SALES_LATTICE = f"""
+SELECT {_lattice_names()} AS cuboid, count(*) AS cells, CAST(SUM(v) AS BIGINT) AS total, CAST(max(v) AS BIGINT) AS top_value
+FROM (SELECT GROUPING(state, city, type, beds, baths) AS g, SUM({PRICE_OR_ZERO}) AS v
+      FROM {SALES} GROUP BY CUBE (state, city, type, beds, baths))
+GROUP BY g
+"""
+
+_SHAPE_CONDITIONS = (
+    "true", "coalesce(list_contains(tags, 'marked'), false)",
+    "NOT coalesce(list_contains(tags, 'marked'), false) AND h >= 3",
+    "color IN ('red', 'green') OR features.Area >= 150", "color IS NULL OR color NOT IN ('blue', 'red')",
+    "features.Label IS NULL")
+SHAPE_CUBOIDS_BY_CONDITION = " UNION ALL ".join(
+    f"SELECT {i} AS condition, color, h, count(*) AS docs, SUM(coalesce(y, 0.0)) AS fact_value "
+    f"FROM shape_docs WHERE {test} GROUP BY color, h" for i, test in enumerate(_SHAPE_CONDITIONS, 1))
+
+
+def _last_total(spec_id: int, source: str, dims: str, fact: str, order: str) -> str:
+    """Cells and total of the last facts of one stored spec; ``dims`` is empty for a single cell."""
+    return (f"SELECT CAST({spec_id} AS BIGINT) AS spec_id, count(*) AS cells, CAST(SUM(v) AS BIGINT) AS fact_value FROM ("
+            f"SELECT arg_max({fact}, {order}) AS v FROM {source} WHERE {fact} IS NOT NULL "
+            f"GROUP BY {dims or '()'}) HAVING count(v) > 0")
+
+
+# The stored specs whose fact is a 32-bit integer.
+STAGED_TOTALS_OF_INTEGER_SPECS = " UNION ALL ".join(
+    _last_total(i, "home_sales", dims, "price", "sale_id")
+    for i, dims in ((1, "city, type"), (3, "city, type"), (4, "state, beds, baths"), (5, "type, city"), (7, ""),
+                    (8, "zip"), (9, "city")))
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per query name."""
     return {
@@ -476,7 +526,7 @@ def reference_sql() -> dict[str, str]:
         "run_cube_spec": STATE_BEDS_BATHS_CUBOID,
         "staged_total": TOTAL_OF_LAST_TYPE_CITY_PRICES,
         "total_staged_files": TOTAL_OF_WELL_FORMED_STAGED_FILES,
-        "stream_staged_files_total": TOTAL_OF_WELL_FORMED_STAGED_FILES,
+        "stream_staged_files_total": TOTAL_OF_COMPLETE_STAGED_FILES,
         "staged_file_audit": STAGED_FILE_SUMMARY,
         "fact_as_int": STAGED_LINE_VALUES,
         "filter_general": SHAPES_MARKED_OR_WARM_NOT_H5,
@@ -519,6 +569,9 @@ def reference_sql() -> dict[str, str]:
         "stream_cuboid": CITY_TYPE_CUBOID_WITH_SALES,
         "stream_last_value_cells": LAST_PRICED_SALE_PER_TYPE_CITY,
         "stream_late_row_alerts": LATE_SALE_ALERTS,
+        "closed_cube": CLOSED_CELLS_OF_SALES,
+        "cuboids_by_condition_text": SHAPE_CUBOIDS_BY_CONDITION,
+        "staged_totals_by_spec": STAGED_TOTALS_OF_INTEGER_SPECS,
         "scan_raw_docs": TYPED_SHAPE_DOCUMENTS,
         "stream_raw_docs_ingest": TYPED_SHAPE_DOCUMENTS,
         "fact_as_double": SHAPE_FACT_AS_DOUBLE,

@@ -25,6 +25,11 @@ _TEXT_OPTIONS = {
 }
 
 
+def staged_text_options() -> dict[str, str]:
+    """Options of Spark's CSV source under which any label survives the round trip."""
+    return dict(_TEXT_OPTIONS)
+
+
 def write_cell_text(cells: DataFrame, base: str) -> str:
     """Write ``(dimensions, fact_value)`` cells as ``key,value`` lines; return the version path."""
     path = new_version(base)

@@ -25,6 +25,7 @@ SCHEMAS: dict[str, str] = {
     "raw_docs": "doc_id bigint, received_at timestamp, body string",
     "sale_csv_lines": "line_id bigint, file_name string, line_no int, line string",
     "cell_lines": "line_id bigint, file_name string, line_no int, line string",
+    "cell_files": "file_id bigint, file_name string, line_count int",
     "cell_store": (
         "cell_id string, spec_id bigint, run_id bigint, dimensions string, "
         "fact_value double, written_at timestamp"
@@ -66,6 +67,10 @@ def cell_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "cell_lines")
 
 
+def cell_files(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "cell_files")
+
+
 def cell_store(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "cell_store")
 

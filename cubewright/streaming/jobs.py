@@ -219,12 +219,15 @@ FILE_STATE = "file_name string, lines bigint, bad bigint, first_bad int, total b
 
 
 def stream_staged_files_total(spark: SparkSession, source_dir: str, checkpoint: str, output: str,
-                              files_per_batch: int | None = 1, trigger: dict | None = None) -> DataFrame:
-    """Total staged files as their lines arrive; a file with any malformed line is rejected whole.
-
-    Per-file state (lines, malformed lines, first bad line, sum of values) is
-    streaming aggregation state, so a file whose lines span several batches
-    is judged on all of them and counted once.
+                              manifest: DataFrame, files_per_batch: int | None = 1,
+                              trigger: dict | None = None) -> DataFrame:
+    """Total staged files once all their lines have arrived; a file with any malformed line is rejected whole.
+
+    ``manifest`` announces the ``line_count`` of each ``file_name``; a file with
+    fewer or more lines, or without an announcement, is not complete and does
+    not count.  Per-file state (lines, malformed lines, first bad line, sum of
+    values) is streaming aggregation state, so a file whose lines span several
+    batches is judged on all of them and counted once.
     """
     lines = parse_cell_lines(read_arrivals(spark, source_dir, "cell_lines", files_per_batch))
     ok = F.col("ok")
@@ -234,7 +237,9 @@ def stream_staged_files_total(spark: SparkSession, source_dir: str, checkpoint:
         F.min(F.when(~ok, F.col("line_no"))).alias("first_bad"),
         F.coalesce(F.sum(F.when(ok, F.col("value").cast("long"))), F.lit(0)).cast("long").alias("total"))
     _run(files.writeStream.outputMode("complete").foreachBatch(_batch_writer(output)), checkpoint, trigger)
-    return grand_total(latest_batch(spark, output, FILE_STATE).where(F.col("bad") == 0), "total")
+    good = latest_batch(spark, output, FILE_STATE).where(F.col("bad") == 0)
+    announced = manifest.select("file_name", F.col("line_count").cast("long").alias("lines"))
+    return grand_total(good.join(announced, ["file_name", "lines"], "left_semi"), "total")
 
 
 def rejected_staged_files(spark: SparkSession, output: str) -> DataFrame:

@@ -7,7 +7,8 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["home_sales", "shape_docs", "raw_docs", "sale_csv_lines", "cell_lines", "cell_store", "cube_specs", "orders"]
+TABLES = ["home_sales", "shape_docs", "raw_docs", "sale_csv_lines", "cell_lines", "cell_files",
+          "cell_store", "cube_specs", "orders", "lineitem"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

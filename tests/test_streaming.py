@@ -4,9 +4,10 @@ import os
 
 from pyspark.sql import functions as F
 
-from cubewright.plans import document_jobs, sales_reports, text_jobs
+from cubewright.plans import document_jobs, reference_sql as sql, sales_reports
 from cubewright.sources import tables
 from cubewright.streaming import jobs
+from frames import compare, duck, duck_records, spark_records
 
 
 def feed(spark, df, order_col, folder, slices, run):
@@ -58,13 +59,14 @@ def test_stream_raw_docs_equals_batch(spark, odd, scratch):
     assert rows(result, cols) == rows(batch, cols)
 
 
-def test_stream_staged_total_equals_batch(spark, odd, scratch):
+def test_stream_staged_total_counts_complete_files(spark, odd, scratch):
     src, ck, out = (os.path.join(scratch, p) for p in ("src", "ck", "out"))
     lines = tables.cell_lines(spark, odd)
     result = feed(spark, lines, "line_id", src, 4,
-                  lambda: jobs.stream_staged_files_total(spark, src, ck, out, files_per_batch=None))
-    batch = text_jobs.total_staged_files(spark, odd)
-    assert rows(result, ["label", "fact_value"]) == rows(batch, ["label", "fact_value"])
+                  lambda: jobs.stream_staged_files_total(spark, src, ck, out, tables.cell_files(spark, odd),
+                                                         files_per_batch=None))
+    expected = duck_records(duck(odd), sql.TOTAL_OF_COMPLETE_STAGED_FILES)
+    assert expected and compare(spark_records(result), expected, ["label", "fact_value"]) is None
 
 
 def test_stream_late_alerts_one_per_sale(spark, odd, scratch):
@@ -148,5 +150,15 @@ def test_rejected_staged_files_are_listed(spark, scratch):
     src, ck, out = (os.path.join(scratch, p) for p in ("src", "ck", "out"))
     lines = [(1, "good", 1, "a,1"), (2, "bad", 1, "a,1"), (3, "bad", 2, "a,x"), (4, "bad", 3, "a")]
     spark.createDataFrame(lines, tables.SCHEMAS["cell_lines"]).write.parquet(src)
-    assert jobs.stream_staged_files_total(spark, src, ck, out).first()["fact_value"] == 1
+    announced = [(1, "good", 1), (2, "bad", 3), (3, "late", 2)]
+    manifest = spark.createDataFrame(announced, tables.SCHEMAS["cell_files"])
+    run = lambda: jobs.stream_staged_files_total(spark, src, ck, out, manifest).first()["fact_value"]
+    put = lambda *line: spark.createDataFrame([line], tables.SCHEMAS["cell_lines"]).write.mode("append").parquet(src)
+    assert run() == 1
+    put(5, "late", 1, "b,10")
+    assert run() == 1  # one of two announced lines
+    put(6, "late", 2, "b,10")
+    assert run() == 21
+    put(7, "good", 2, "a,1")
+    assert run() == 20  # more lines than announced
     assert [tuple(r) for r in jobs.rejected_staged_files(spark, out).collect()] == [("bad", 2)]
