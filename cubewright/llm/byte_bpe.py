@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from hashlib import sha256
 
@@ -32,6 +33,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 PART = 1 << 14
 #: Characters on each side of a cut that the first window spans.
 WINDOW = 32
+#: White space so long that the pattern could run out of memory on it.
+_LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}")
 
 
 def rank_file(folder: str | None = None, name: str = "byte_bpe_multi_50k.tiktoken") -> bytes:
@@ -48,6 +51,7 @@ class ByteBpe:
 
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self._base = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
+        self._piece = tiktoken.Encoding("piece", pat_str=r"[\s\S]+", mergeable_ranks=table, special_tokens={})
         self._part = part
 
     @staticmethod
@@ -61,9 +65,22 @@ class ByteBpe:
     def encode(self, text: str) -> list[int]:
         return self._encode(text, 0, len(text))
 
+    def _at_once(self, text: str) -> list[int]:
+        """Ids of a text without halving it.
+
+        Long white space is one match, less its last character if more text follows.
+        """
+        ids, at = [], 0
+        for run in _LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            ids += self._base.encode_ordinary(text[at:run.start()])
+            ids += self._piece.encode_ordinary(text[run.start():end])
+            at = end
+        return ids + self._base.encode_ordinary(text[at:])
+
     def _encode(self, text: str, start: int, end: int) -> list[int]:
         if end - start <= self._part:
-            return self._base.encode_ordinary(text[start:end])
+            return self._at_once(text[start:end])
         middle = (start + end) // 2
         return self._join(text, start, middle, end, self._encode(text, start, middle), self._encode(text, middle, end))
 
@@ -79,7 +96,7 @@ class ByteBpe:
             if first < cut < last:
                 break
             reach *= 2
-        encode = self._base.encode_ordinary
+        encode = self._at_once
         before, behind = len(encode(text[first:cut])), len(encode(text[cut:last]))
         return left[:len(left) - before] + encode(text[first:last]) + right[behind:]
 

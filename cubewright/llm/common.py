@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from bisect import bisect_left
+from collections.abc import Callable, Iterable
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cubewright.session import fresh_dir
+from cubewright.session import fresh_dir, pickle_by_value
+
+pickle_by_value(__name__)
 
 #: ASCII white space, as a set for Java and Python patterns.
 SPACE = r"[\x20\x09-\x0D]"
@@ -29,6 +33,19 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def touching(spans: Iterable[tuple[int, int]]) -> Callable[[int, int], bool]:
+    """A test whether a stretch of text overlaps any of ``spans``, fast however many there are."""
+    ordered = sorted(spans)
+    starts = [start for start, _ in ordered]
+    reach = list(accumulate((end for _, end in ordered), max))
+
+    def touches(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return before > 0 and reach[before - 1] > start
+
+    return touches
+
+
 def span_text(spans: Column) -> Column:
     """``kind:start:end`` of every span, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(

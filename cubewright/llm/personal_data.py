@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from cubewright.llm.common import span_text
+from cubewright.llm.common import span_text, touching
 from cubewright.session import pickle_by_value, table_path
 
 pickle_by_value(__name__)
@@ -105,13 +105,13 @@ def find_personal_data(text: str) -> list[tuple[str, int, int, str, float]]:
     spans = [(kind, start, end, text[start:end], score(start, *STRONG[kind], 0.1)) for kind, start, end in _base(text)]
     if not _DIGIT.search(text):  # every weaker kind has digits
         return spans
-    taken = sorted((start, end) for _, start, end, _, _ in spans)
+    taken = touching((start, end) for _, start, end, _, _ in spans)
     for kind, (pattern, bare, words) in WEAK.items():
         for m in pattern.finditer(text):
             if kind == "iban" and not mod_97(m[0]) or kind == "short_card" and not luhn(m[0]):
                 continue
             sure = score(m.start(), bare, words, 0.4)
-            if sure >= LEAST_SCORE and not any(s < m.end() and m.start() < e for s, e in taken):
+            if sure >= LEAST_SCORE and not taken(*m.span()):
                 spans.append((kind, *m.span(), m[0], sure))
     return spans
 

@@ -7,8 +7,8 @@ built from Spark's own functions.
 
 Null and empty texts have no words and fail the basic rule.  Rows are judged
 one by one, so repeated rows get the same verdict each.  Null languages and
-sources form groups of their own.  Columns of the input that are named like an
-output column are replaced.
+sources form groups of their own.  ``measure`` and ``judge`` replace columns that
+are named like one of theirs; ``keep_good`` returns every column as it was.
 """
 
 from __future__ import annotations
@@ -130,5 +130,6 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents that pass the quality rules, with their own columns."""
-    measured = written(measure(docs), "quality-documents")
-    return judge(measured, limits(measured)).filter("kept").select(*docs.columns)
+    measured = written(measure(docs.select(F.struct("*").alias("doc")), "doc.text"), "quality-documents")
+    groups = ("doc.lang", "doc.source")
+    return judge(measured, limits(measured, groups), groups).filter("kept").select("doc.*")

@@ -13,14 +13,14 @@ repeated rows and extra columns do not matter.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from cubewright.llm.common import span_text
+from cubewright.llm.common import span_text, touching
 from cubewright.session import pickle_by_value, table_path
 
 pickle_by_value(__name__)
@@ -57,7 +57,7 @@ https http www index html version description identifier reference parameter req
 """
 
 
-def _novel(text: str, taken: list[tuple[int, int]]) -> Iterator[tuple[str, int, int, int]]:
+def _novel(text: str, taken: Callable[[int, int], bool]) -> Iterator[tuple[str, int, int, int]]:
     """Novel strings shortly behind sensitive words, outside the spans that are taken."""
     import zstandard
 
@@ -70,7 +70,7 @@ def _novel(text: str, taken: list[tuple[int, int]]) -> Iterator[tuple[str, int,
             done = end = _REST.match(text, found.end()).end()  # a string may reach beyond the window
             value = text[start:end]
             mixed = any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
-            if not mixed or any(s < end and start < e for s, e in taken):
+            if not mixed or taken(start, end):
                 continue
             around = (text[max(0, start - AROUND):start] + text[end:end + AROUND]).encode()
             if len(pack(around + value.encode())) - len(pack(around)) >= NOVEL * len(value):
@@ -89,7 +89,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int, int]]:
     if b"x" * 24 in text.encode().translate(_HEX_BYTES):
         spans += [("hex", *m.span(), m.start()) for m in _HEX.finditer(text)]
     if hinted:
-        spans += _novel(text, [(start, end) for _, start, end, _ in spans])
+        spans += _novel(text, touching((start, end) for _, start, end, _ in spans))
     return sorted(spans, key=lambda s: (s[1], (*BASE, "novel").index(s[0])))
 
 
@@ -133,10 +133,10 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, with secrets masked in ``text`` and ``n_chars`` counted anew where one was."""
-    marked = docs.withColumn("_found", secrets(F.col("text")))
-    masked = marked.withColumn("text", mask(F.col("text"), F.col("_found")))
+    marked = docs.select(F.struct("*").alias("doc"), secrets(F.col("text")).alias("found"))
+    masked = marked.withColumn("masked", mask(F.col("doc.text"), F.col("found")))
+    changed = {"text": F.col("masked")}
     if "n_chars" in docs.columns:
-        kind = docs.schema["n_chars"].dataType
-        masked = masked.withColumn("n_chars", F.when(F.size("_found") == 0, F.col("n_chars"))
-                                   .otherwise(F.length("text").cast(kind)))
-    return masked.select(*docs.columns)
+        length = F.length("masked").cast(docs.schema["n_chars"].dataType)
+        changed["n_chars"] = F.when(F.size("found") == 0, F.col("doc.n_chars")).otherwise(length)
+    return masked.select(*(changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))

@@ -186,7 +186,7 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of every group of near-duplicates: the one with the least id."""
-    own = written(docs.withColumns({"_row": F.monotonically_increasing_id(), "_fp": fingerprint(F.col("text"))}),
-                  "fingerprinted-documents")
-    leaders = groups(own.select(F.col("_row").alias("row"), "doc_id", F.col("_fp").alias("fp"))).select("leader")
-    return own.join(leaders, own["_row"] == F.col("leader"), "left_semi").select(*docs.columns)
+    own = written(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"),
+                              fingerprint(F.col("text")).alias("fp")), "fingerprinted-documents")
+    leaders = groups(own.select("row", "doc.doc_id", "fp")).select("leader")
+    return own.join(leaders, F.col("row") == F.col("leader"), "left_semi").select("doc.*")

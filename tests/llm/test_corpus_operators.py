@@ -43,7 +43,7 @@ def test_one_document_of_each_group_stays(spark, docs, folder):
     blank = {r.component_id for r in rows if r.fingerprint == "0" * 16}
     assert blank == {0}
     kept = simhash.keep_one_of_each(spark, docs, folder)
-    assert kept.columns == docs.columns
+    assert kept.columns == docs.columns and kept.subtract(docs).count() == 0
     assert sorted(r.doc_id for r in kept.collect()) == sorted({r.component_id for r in rows})
 
 

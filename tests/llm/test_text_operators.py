@@ -6,6 +6,7 @@ from collections import Counter
 from hashlib import sha256
 
 from cubewright.llm import byte_bpe, licences, personal_data, quality, secrets
+from cubewright.llm.common import touching
 
 from .conftest import TEXTS
 
@@ -83,6 +84,24 @@ def test_bpe_tree_equals_encoding_at_once(spark, folder):
         assert row.decoded_sha256 == sha256((text or "").encode()).hexdigest()
 
 
+def test_long_white_space_is_encoded_like_short():
+    coder = byte_bpe.ByteBpe(byte_bpe.rank_file())
+    for space in (" ", "\n", "\t "):
+        for before, behind in (("", ""), ("x", "y"), ("", " 1"), ("x ", "")):
+            text = before + space * 20_000 + behind
+            assert coder.encode(text) == coder._base.encode_ordinary(text)
+    endless = " " * 700_000 + "x"
+    assert coder.decode(coder.encode(endless)) == endless.encode()
+
+
+def test_texts_full_of_findings_take_linear_time():
+    """Invented assignments; comparing each string with every span would take minutes."""
+    text = "\n".join(f"token=abc{i}XYZ12345678 bearer q7Zp2xW9vK4mT8sR{i:08d}" for i in range(20_000))
+    assert sum(s[0] == "assign" for s in secrets.find_secrets(text)) == 20_000
+    touches = touching([(5, 9), (0, 20), (30, 31)])
+    assert [touches(*s) for s in ((0, 1), (19, 25), (20, 30), (30, 40), (31, 40))] == [True, True, False, True, False]
+
+
 def test_licences_equal_plain_search(spark, folder):
     for text, row in texts_of(licences.document_licences(spark, folder).collect()):
         lower = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
@@ -107,7 +126,9 @@ def test_quality_equals_plain_counts(spark, folder, docs):
         assert row.n_symbols == len(re.findall(r"[#*$%&|<>]", text or "")) and row.n_repeat_words == len(repeated)
         assert row.base_failed == (len(words) < 20 or 100 * len(repeated) > 30 * len(words))
         assert not (row.base_failed and row.kept)
-    assert quality.keep_good(spark, docs, folder).columns == docs.columns
+    good = quality.keep_good(spark, docs, folder)
+    assert good.columns == docs.columns
+    assert good.count() and good.subtract(docs).count() == 0  # columns named like a statistic stay as they were
 
 
 def test_fences_follow_each_source(spark):
