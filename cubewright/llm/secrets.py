@@ -1,10 +1,10 @@
 """Secrets in texts: known forms, and strings that compression finds novel.
 
 Assignments to password-like names, access keys and long hexadecimal strings
-are always reported.  Beyond them, a string that follows a sensitive word is
-reported if it adds many compressed bytes to its surroundings.  The compressor
-is primed with common identifiers and words, so names and prose compress well
-and random keys do not.
+are always reported.  Beyond them, a string near a sensitive word, or near a
+secret found so, is reported if it adds many compressed bytes to its
+surroundings.  The compressor is primed with common identifiers and words, so
+names and prose compress well and random keys do not.
 
 Null and empty texts have no secrets.  Each row is searched by itself, so
 repeated rows and extra columns do not matter.
@@ -29,8 +29,12 @@ pickle_by_value(__name__)
 BASE = ("assign", "access", "hex")
 #: Compressed bytes per character from which a string counts as novel.
 NOVEL = 0.6
-#: Characters around a candidate that the compressor sees before it.
+#: Characters around a string that the compressor sees before it.
 AROUND = 200
+#: Characters between a string and the sensitive word or secret that makes it suspect, at most.
+NEAR = 100
+#: Characters of a string that may be novel, at least.
+LEAST = 16
 
 _ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                      re.IGNORECASE | re.ASCII)
@@ -40,8 +44,11 @@ _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 _HINTS = ("passw", "secret", "token", "api", "credential", "bearer", "private", "auth")
 _HEX_BYTES = bytes(120 if chr(b) in "0123456789abcdef" else 32 for b in range(256))
 _SENSITIVE = re.compile(r"password|passwd|secret|token|api.?key|credential|bearer|private.key|auth", re.IGNORECASE)
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-_REST = re.compile(r"[A-Za-z0-9+/_=-]*")
+_STRING = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
+#: Sensitive words that name the value beside them in the same string, such as ``private_key=...``.
+_NAME = re.compile(rf"(?:(?<![A-Za-z0-9+/_=-])(?i:{_SENSITIVE.pattern})(?![a-z])|(?i:{_SENSITIVE.pattern})(?=[_=-]))")
+#: The short last line of a key block.
+_LAST_LINE = re.compile(r"(?:\s|\\[nr])+([A-Za-z0-9+/]{1,15}={0,2})(?=(?:\s|\\[nr])*-----END)")
 
 #: Words and identifiers that the compressor knows from the start.
 DICTIONARY = b"""
@@ -57,24 +64,68 @@ https http www index html version description identifier reference parameter req
 """
 
 
+def _strings(text: str) -> Iterator[tuple[int, int]]:
+    """Long strings without spaces, cut at the names in them."""
+    for found in _STRING.finditer(text):
+        start = found.start()
+        for name in _NAME.finditer(text, start, found.end()):
+            if name.start() - start >= LEAST:
+                yield start, name.start()
+            start = name.end()
+        if found.end() - start >= LEAST:
+            yield start, found.end()
+
+
 def _novel(text: str, taken: Callable[[int, int], bool]) -> Iterator[tuple[str, int, int, int]]:
-    """Novel strings shortly behind sensitive words, outside the spans that are taken."""
+    """Novel strings near sensitive words or near other secrets found so, outside the spans that are taken.
+
+    Keys are often written in several lines or parts, so each secret leads to the next one.
+    """
     import zstandard
 
     known = zstandard.ZstdCompressionDict(DICTIONARY, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     pack = zstandard.ZstdCompressor(level=9, dict_data=known, write_content_size=False, write_checksum=False).compress
-    done = 0
-    for word in _SENSITIVE.finditer(text):
-        for found in _CANDIDATE.finditer(text, max(done, word.end()), word.end() + AROUND // 2):
-            start = found.start()
-            done = end = _REST.match(text, found.end()).end()  # a string may reach beyond the window
-            value = text[start:end]
-            mixed = any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
-            if not mixed or taken(start, end):
-                continue
-            around = (text[max(0, start - AROUND):start] + text[end:end + AROUND]).encode()
-            if len(pack(around + value.encode())) - len(pack(around)) >= NOVEL * len(value):
-                yield "novel", start, end, start
+
+    def novel(start: int, end: int) -> bool:
+        value = text[start:end]
+        if not (any(c.isdigit() for c in value) and any(c.isalpha() for c in value)):
+            return False
+        around = (text[max(0, start - AROUND):start] + text[end:end + AROUND]).encode()
+        return len(pack(around + value.encode())) - len(pack(around)) >= NOVEL * len(value)
+
+    def secret(start: int, end: int) -> tuple[int, int] | None:
+        """The part of a string that is secret: all of it, or what follows the last sensitive word in it."""
+        if taken(start, end) or novel(start, end):
+            return start, end
+        behind = max((word.end() for word in _SENSITIVE.finditer(text, start, end)), default=end)
+        return (behind, end) if end - behind >= LEAST and novel(behind, end) else None
+
+    words = [word.span() for word in _SENSITIVE.finditer(text)]
+    strings = list(_strings(text)) if words else []
+    found: dict[tuple[int, int], tuple[int, int] | None] = {}
+    nth, reach = 0, -1
+    for start, end in strings:  # behind a word or a secret
+        while nth < len(words) and words[nth][0] < end:
+            reach = max(reach, words[nth][1] + NEAR)
+            nth += 1
+        if start <= reach:
+            found[start, end] = secret(start, end)
+            if found[start, end]:
+                reach = max(reach, end + NEAR)
+    nth, reach = len(words) - 1, len(text) + 1
+    for start, end in reversed(strings):  # before one
+        while nth >= 0 and words[nth][1] > start:
+            reach = min(reach, words[nth][0] - NEAR)
+            nth -= 1
+        if end >= reach and (start, end) not in found:
+            found[start, end] = secret(start, end)
+        if found.get((start, end)):
+            reach = min(reach, start - NEAR)
+    for start, end in filter(None, found.values()):
+        if not taken(start, end):
+            yield "novel", start, end, start
+        if last := _LAST_LINE.match(text, end):
+            yield "novel", *last.span(1), last.start(1)
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int, int]]:

@@ -72,6 +72,23 @@ def test_novel_strings_are_told_from_names():
     assert [s[1:3] for s in secrets.find_secrets(long_key)] == [(7, len(long_key))]
 
 
+def random_text(seed, n):
+    """Made-up key material."""
+    return "".join(b64encode(sha256(f"{seed}-{i}".encode()).digest()[:30]).decode() for i in range(n // 40 + 1))[:n]
+
+
+def test_every_part_of_a_key_is_found():
+    """All keys are made up for the test."""
+    found = lambda text: [text[s[1]:s[2]] for s in secrets.find_secrets(text)]
+    lines = [random_text(i, 64) for i in range(25)] + ["kQ3v9A=="]
+    block = "\n".join(["-----BEGIN RSA PRIVATE KEY-----", *lines, "-----END RSA PRIVATE KEY-----"])
+    assert found(block) == lines
+    parts = [random_text("a", 36), random_text("b", 400), random_text("c", 43)]
+    assert found("Authorization: Bearer " + ".".join(parts)) == parts
+    assert found("\n".join(lines[:5]) + "\nis the private key") == lines[:5]
+    assert found(f"private_key={lines[0]}") == ["=" + lines[0]]
+
+
 def test_bpe_tree_equals_encoding_at_once(spark, folder):
     ranks = byte_bpe.rank_file()
     small, whole = byte_bpe.ByteBpe(ranks, part=16), byte_bpe.ByteBpe(ranks)._base
