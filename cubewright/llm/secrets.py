@@ -3,8 +3,9 @@
 Assignments to password-like names, access keys and long hexadecimal strings
 are always reported.  Beyond them, a string near a sensitive word, or near a
 secret found so, is reported if it adds many compressed bytes to its
-surroundings.  The compressor is primed with common identifiers and words, so
-names and prose compress well and random keys do not.
+surroundings, not counting its own copies there.  The compressor is primed with
+common identifiers and words, so names and prose compress well and random keys
+do not.
 
 Null and empty texts have no secrets.  Each row is searched by itself, so
 repeated rows and extra columns do not matter.
@@ -90,7 +91,10 @@ def _novel(text: str, taken: Callable[[int, int], bool]) -> Iterator[tuple[str,
         value = text[start:end]
         if not (any(c.isdigit() for c in value) and any(c.isalpha() for c in value)):
             return False
-        around = (text[max(0, start - AROUND):start] + text[end:end + AROUND]).encode()
+        bare = value.strip("=_-") or value
+        wide = AROUND + len(value)  # so that no copy is cut where the surroundings end
+        before = text[max(0, start - wide):start].replace(bare, " " * len(bare))[-AROUND:]
+        around = (before + text[end:end + wide].replace(bare, " " * len(bare))[:AROUND]).encode()
         return len(pack(around + value.encode())) - len(pack(around)) >= NOVEL * len(value)
 
     def secret(start: int, end: int) -> tuple[int, int] | None:

@@ -89,6 +89,14 @@ def test_every_part_of_a_key_is_found():
     assert found(f"private_key={lines[0]}") == ["=" + lines[0]]
 
 
+def test_a_key_beside_its_copy_is_found():
+    """The key is made up for the test."""
+    key = random_text("copy", 32)
+    for gap in (5, 150, 190):
+        text = f"credential={key} " + "and so on " * (gap // 10) + f"curl -H 'auth: {key}'"
+        assert [text[s[1]:s[2]].strip("=") for s in secrets.find_secrets(text)] == [key, key]
+
+
 def test_bpe_tree_equals_encoding_at_once(spark, folder):
     ranks = byte_bpe.rank_file()
     small, whole = byte_bpe.ByteBpe(ranks, part=16), byte_bpe.ByteBpe(ranks)._base
