@@ -51,7 +51,7 @@ OUTSIDE_NAMES = frozenset(
 #: Elements that a class name does not rule out, as it speaks of the whole page there.
 WHOLE = frozenset(("html", "body", "main"))
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
-#: Share of a page's running text that its best container holds at least.
+#: Share of a page's running text in the container from which the search goes outwards, at least.
 MOST = 0.8
 
 
@@ -151,15 +151,24 @@ def read_page(html: str) -> tuple[list[Block], list[str]]:
     return blocks, paths
 
 
+def _running(block: Block) -> int:
+    return max(0, len(block.text) - 2 * block.linked)
+
+
 def best_container(blocks: list[Block], paths: list[str]) -> tuple[str, float]:
-    """Path and score of the container that holds the running text of a page most closely."""
+    """Path and score of the container that holds the running text of a page.
+
+    From the innermost one with most of it, outer ones are taken in unless what they add is mostly links.
+    """
     held: dict[int, float] = {}
-    plain: dict[int, float] = {}  # text other than headings
+    length: dict[int, int] = {}
+    linked: dict[int, int] = {}
     for block in blocks:
-        running = max(0, len(block.text) - 2 * block.linked)
+        running = 0 if block.tag in HEADINGS else _running(block)
         for number in block.around:
-            held[number] = held.get(number, 0) + (0 if block.tag in HEADINGS else running)
-            plain[number] = plain.get(number, 0) + (0 if block.tag in HEADINGS else len(block.text))
+            held[number] = held.get(number, 0) + running
+            length[number] = length.get(number, 0) + len(block.text)
+            linked[number] = linked.get(number, 0) + block.linked
     if not held or not max(held.values()):
         return "", 0.0
     most = max(held.values())
@@ -172,10 +181,15 @@ def best_container(blocks: list[Block], paths: list[str]) -> tuple[str, float]:
     article = next((n for n in above if tag(n) == "article"), None) or next((n for n in above if tag(n) == "main"), None)
     if article is not None:
         return paths[article], held[article]
-    for outer in above[1:]:  # take in a title that stands beside the text
-        if plain[outer] > plain[best] or tag(outer) in WHOLE:
-            break
-        best = outer
+    for outer in above[1:]:  # take in all running text around, and a title
+        if tag(outer) in WHOLE:  # remarks stand there too, behind the text and in containers of their own
+            start = next(i for i, b in enumerate(blocks) if best in b.around)
+            added = [(i, b) for i, b in enumerate(blocks) if outer in b.around and best not in b.around]
+            own = sum(_running(b) for i, b in added if i < start or b.around[-1] == outer)
+            if added and 2 * own <= sum(len(b.text) for _, b in added):
+                break
+        if 2 * (linked[outer] - linked[best]) <= length[outer] - length[best]:
+            best = outer
     return paths[best], held[best]
 
 

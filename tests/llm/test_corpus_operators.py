@@ -128,6 +128,18 @@ def test_main_text_follows_the_host(spark):
     assert (texts[10], texts[11], texts[12]) == ("", "", "")
 
 
+def test_main_text_keeps_title_and_intro():
+    """Invented pages whose text stands mostly in an inner container."""
+    body, links = f"<div class=body><p>{'long text ' * 90}</div>", "<ul>" + "<li><a href=/x>Another page</a>" * 9 + "</ul>"
+    intro = "<h1>Title</h1><p>" + "An intro. " * 10 + "</p>"
+    wanted = ["Title", ("An intro. " * 10).strip(), ("long text " * 90).strip()]
+    text = lambda html: web_text.extract(html, None).split("\n")
+    assert text(f"<body><div id=content>{intro}{body}</div>{links}") == wanted
+    assert text(f"<body><div id=page><div id=content>{intro}<div>{body}</div></div>{links}</div>") == wanted
+    assert text(f"<body>{intro}{body}<footer>f</footer>") == wanted
+    assert text(f"<body><div class=top>{intro}</div>{body}") == wanted
+
+
 def test_empty_tables(spark, empty_folder):
     for job in (simhash.document_fingerprints, packing.packed_documents, training_order.ordered_documents,
                 neighbours.embedding_neighbours, web_text.page_texts):
