@@ -2,9 +2,10 @@
 
 Each page's containers are scored by the running text that they hold, and the
 page votes for the path of its best one: tags and classes from the root down,
-with digits generalised.  Votes are added up per host in Spark.  Each page is
-then read again, and the text of the containers at its host's winning path is
-taken; a page without such a container uses its own best one.
+with digits generalised.  Votes are added up per host in Spark, and the paths
+with most votes win, as a host may have several templates.  Each page is then
+read again, and the text of the containers at a winning path is taken; a page
+where these hold much less than its own best container uses that one too.
 
 Menus, adverts, forms, comments and the like are left out by tag and by class or
 id wherever they stand.  Null and empty pages, and pages without running text,
@@ -14,7 +15,7 @@ give empty text.  Pages without a host vote together.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from html import unescape
 from typing import NamedTuple
 
@@ -53,6 +54,12 @@ WHOLE = frozenset(("html", "body", "main"))
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 #: Share of a page's running text in the container from which the search goes outwards, at least.
 MOST = 0.8
+#: Paths that a host keeps at most, one for each of its templates, and the share of its votes that each needs.
+WAYS, LEAST_VOTES = 8, 0.05
+#: Share of the running text in a page's own best container that a path of the host must hold to be taken alone.
+ENOUGH = 0.5
+#: Characters that the own container must hold beyond the host's path, so that remarks on a short article stay out.
+ARTICLE = 200
 
 
 class Block(NamedTuple):
@@ -193,15 +200,24 @@ def best_container(blocks: list[Block], paths: list[str]) -> tuple[str, float]:
     return paths[best], held[best]
 
 
-def extract(html: str, path: str | None) -> str:
-    """The text in the containers at ``path``, or else in the page's own best container."""
+def extract(html: str, ways: Sequence[str] | None) -> str:
+    """The text in the containers at the first of the host's paths that holds enough of the page.
+
+    If none does, the page's own best container is taken too, unless it holds little more.
+    """
     blocks, paths = read_page(html)
+    own, most = best_container(blocks, paths)
 
-    def inside(wanted: str | None) -> list[str]:
-        return [b.text for b in blocks if any(paths[number] == wanted for number in b.around)]
+    def inside(*wanted: str) -> list[Block]:
+        return [b for b in blocks if any(paths[number] in wanted for number in b.around)]
 
-    return "\n".join(inside(path) or inside(best_container(blocks, paths)[0]) or (
-        [b.text for b in blocks if not b.around]))
+    held = {way: sum(_running(b) for b in inside(way) if b.tag not in HEADINGS) for way in (ways if ways is not None else ())}
+    chosen = next((way for way in held if held[way] and held[way] >= ENOUGH * most), None)
+    if chosen is None:
+        chosen = max(held, key=held.__getitem__, default=own)
+        if most - held.get(chosen, 0) >= ARTICLE or not inside(chosen):
+            return "\n".join(b.text for b in inside(chosen, own) or [b for b in blocks if not b.around])
+    return "\n".join(b.text for b in inside(chosen))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -214,16 +230,19 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     @pandas_udf("string")
     def text(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for html, path in batches:
-            yield pd.Series([extract(h or "", p) for h, p in zip(html, path)], dtype=object)
+        for html, ways in batches:
+            yield pd.Series([extract(h or "", w) for h, w in zip(html, ways)], dtype=object)
 
     host = F.coalesce(F.lower(F.try_parse_url("url", F.lit("HOST"))), F.lit(""))
     votes = pages.select(host.alias("_host"), vote("html").alias("v")).select("_host", "v.*").filter("score > 0")
     order = Window.partitionBy("_host").orderBy(F.desc("score"), "_path")
     won = votes.groupBy("_host", F.col("path").alias("_path")).agg(F.sum("score").alias("score"))
-    won = won.withColumn("nth", F.row_number().over(order)).filter("nth = 1").select("_host", "_path")
+    won = won.withColumns({"nth": F.row_number().over(order), "all": F.sum("score").over(Window.partitionBy("_host"))})
+    won = won.filter((F.col("nth") <= WAYS) & (F.col("score") >= LEAST_VOTES * F.col("all")))
+    ways = F.array_sort(F.collect_list(F.struct("nth", "_path")))["_path"]
+    won = won.groupBy("_host").agg(ways.alias("_ways"))
     joined = pages.withColumn("_host", host).join(written(won, "container-paths"), "_host", "left")
-    return joined.withColumn("text", text("html", "_path")).drop("_host", "_path")
+    return joined.withColumn("text", text("html", "_ways")).drop("_host", "_ways")
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

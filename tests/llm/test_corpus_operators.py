@@ -128,6 +128,18 @@ def test_main_text_follows_the_host(spark):
     assert (texts[10], texts[11], texts[12]) == ("", "", "")
 
 
+def test_main_text_knows_several_templates(spark):
+    """Invented pages: two templates on one host, and a page like no other; all have a line where the first has its text."""
+    first = lambda text: f"<body><div class=a><p>{text}</div>"
+    rows = [(i, "https://a.example/", first("long text " * 60)) for i in range(8)]
+    rows += [(10 + i, "https://a.example/", first("By A. Writer") + f"<div class=b><p>{'other text ' * 50}</div>") for i in range(4)]
+    rows += [(20, "https://a.example/", first("By A. Writer") + f"<div class=c><p>{'rare text ' * 50}</div>")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    texts = {r.page_id: r.text for r in web_text.main_text(pages).collect()}
+    assert texts[0] == ("long text " * 60).strip()
+    assert ("other text " * 50).strip() in texts[10] and ("rare text " * 50).strip() in texts[20]
+
+
 def test_main_text_keeps_title_and_intro():
     """Invented pages whose text stands mostly in an inner container."""
     body, links = f"<div class=body><p>{'long text ' * 90}</div>", "<ul>" + "<li><a href=/x>Another page</a>" * 9 + "</ul>"
