@@ -29,7 +29,7 @@ from pyspark.sql.functions import pandas_udf
 from cubewright.llm import word_tokens
 from cubewright.llm.common import written
 from cubewright.llm.word_tokens import WordEncoder, encoder_input, tokenizer_file
-from cubewright.session import pickle_by_value, table_path
+from cubewright.session import fresh_dir, pickle_by_value, table_path
 
 pickle_by_value(__name__)
 pickle_by_value(word_tokens.__name__)
@@ -90,7 +90,7 @@ def sequences(docs: DataFrame, definition: str, length: int = SEQUENCE) -> DataF
 
 def training_order(docs: DataFrame, definition: str, length: int = SEQUENCE, shard: int = SHARD,
                    key: int = KEY) -> DataFrame:
-    """``shard, record, slot, n_tokens, tokens``: partitions hold ranges of slots, in order."""
+    """``shard, record, slot, n_tokens, tokens``: each partition holds one shard, in order."""
     cut = written(sequences(docs, definition, length), "sequences")
     counts = cut.groupBy("task").agg(F.count(F.lit(1)).alias("n"))
     before = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)  # a row for each task
@@ -104,15 +104,19 @@ def training_order(docs: DataFrame, definition: str, length: int = SEQUENCE, sha
 
     slot = slot_of(F.col("before") + F.col("nth"))
     placed = cut.join(offsets, "task").select(slot.alias("slot"), "n_tokens", "tokens")
-    ordered = placed.repartitionByRange(max(1, -(-total // shard)), "slot")
-    return ordered.sortWithinPartitions("slot").select(
+    placed = placed.select(
         F.floor(F.col("slot") / shard).cast("int").alias("shard"), (F.col("slot") % shard).cast("int").alias("record"),
         "slot", "n_tokens", "tokens")
+    return placed.repartitionById(max(1, -(-total // shard)), "shard").sortWithinPartitions("shard", "slot")
 
 
-def write_shards(ordered: DataFrame, path: str) -> None:
-    """Write the sequences to ``path``, a folder for each shard, records in order."""
+def write_shards(ordered: DataFrame, path: str) -> DataFrame:
+    """Write the result of ``training_order`` to ``path`` and read it back: a folder with one file for each shard.
+
+    The rows must be sorted by shard first, or else Spark sorts them again and loses the order of the slots.
+    """
     ordered.write.partitionBy("shard").parquet(path)
+    return ordered.sparkSession.read.schema(ordered.schema).parquet(path).select(ordered.columns)
 
 
 def read_from(spark: SparkSession, path: str, slot: int, shard: int = SHARD) -> DataFrame:
@@ -122,5 +126,6 @@ def read_from(spark: SparkSession, path: str, slot: int, shard: int = SHARD) ->
 
 
 def ordered_documents(spark: SparkSession, root: str) -> DataFrame:
-    """All documents as token sequences in training order."""
-    return training_order(spark.read.parquet(table_path(root, "documents")), tokenizer_file())
+    """All documents as token sequences in training order, from the shards written for them."""
+    ordered = training_order(spark.read.parquet(table_path(root, "documents")), tokenizer_file())
+    return write_shards(ordered, fresh_dir(spark, "work", "shards"))

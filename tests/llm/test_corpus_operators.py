@@ -4,6 +4,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -94,6 +95,21 @@ def test_order_is_a_permutation_and_can_be_resumed(spark, folder, tmp_path):
     assert [r.tokens for r in later] == [r.tokens for r in rows[120:]]
 
 
+def test_each_shard_is_one_file_in_order(spark, folder, tmp_path):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    ordered = training_order.training_order(docs, tokenizer_file(), length=16, shard=50)
+    rows = training_order.write_shards(ordered, str(tmp_path / "shards"))
+    assert rows.columns == ordered.columns
+    files = {int(f.parent.name.partition("=")[2]): f for f in (tmp_path / "shards").glob("shard=*/*.parquet")}
+    assert len(list((tmp_path / "shards").glob("shard=*/*.parquet"))) == len(files) == -(-rows.count() // 50) > 9
+    slots = [slot for _, f in sorted(files.items()) for slot in pq.ParquetFile(f).read(["slot"])["slot"].to_pylist()]
+    assert slots == list(range(rows.count()))
+
+
+def test_the_query_writes_its_shards(spark, folder):
+    assert all("/shard=" in f for f in training_order.ordered_documents(spark, folder).inputFiles())
+
+
 def test_neighbours_reach_their_recall(spark):
     """Invented vectors in loose groups, with many copies of one and some that cannot be compared."""
     draw = np.random.default_rng(3)
