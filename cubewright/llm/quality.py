@@ -25,12 +25,12 @@ from cubewright.session import table_path
 WINDOW = 8
 #: A document fails with fewer words, or with a larger share of repeated words in percent.
 LEAST_WORDS, MOST_REPEATED = 20, 30
-#: A group with fewer documents uses the sketch of its language.
-LEAST_GROUP = 200
+#: With so many documents, a source counts as much as its language for its fences; with more, it counts more.
+EVEN = 5
 
 #: Statistics that have a fence, and the smallest distance of the fence from the median.
 #: The distance keeps ordinary variation inside where nearly all values are equal.
-FENCED = {"symbol_share": 0.05, "duplicate_line_share": 0.4, "repeat_share": 0.3, "mean_word_chars": 4.0}
+FENCED = {"symbol_share": 0.05, "duplicate_line_share": 0.4, "repeat_share": 0.15, "mean_word_chars": 4.0}
 #: The fence lies this many times the distance from median to upper quartile above the median.
 REACH = 8.0
 
@@ -87,9 +87,9 @@ def limits(measured: DataFrame, groups: tuple[str, str] = ("lang", "source")) ->
     """Upper fences per group: ``lang, source, most_<statistic>``.
 
     One sketch per language and source is built next to the data and merged.
-    The sketches are merged again into one per language, which serves groups too
-    small to have a distribution of their own.  Documents that fail the basic
-    rule do not shape the fences.
+    The sketches are merged again into one per language.  A source's quantiles
+    are mixed with those of its language, and its own weigh the more, the more
+    documents it has.  Documents that fail the basic rule do not shape the fences.
     """
     lang, source = groups
     own = (measured.filter(~F.col("base_failed")).groupBy(F.col(lang).alias("lang"), F.col(source).alias("source"))
@@ -98,8 +98,9 @@ def limits(measured: DataFrame, groups: tuple[str, str] = ("lang", "source")) ->
     whole = own.groupBy("lang").agg(*(F.kll_merge_agg_double(c).alias(f"all_{c}") for c in FENCED))
 
     def fence(c: str) -> Column:
-        sketch = F.when(F.col("n") >= LEAST_GROUP, F.col(c)).otherwise(F.col(f"all_{c}"))
-        at = lambda q: F.kll_sketch_get_quantile_double(sketch, F.lit(q))
+        quantile = lambda sketch, q: F.kll_sketch_get_quantile_double(sketch, F.lit(q))
+        own_weight = F.col("n") / (F.col("n") + EVEN)
+        at = lambda q: own_weight * quantile(c, q) + (1 - own_weight) * quantile(f"all_{c}", q)
         return at(0.5) + F.greatest(F.lit(FENCED[c]), REACH * (at(0.75) - at(0.5)))
 
     joined = own.join(whole.withColumnRenamed("lang", "_lang"), F.col("lang").eqNullSafe(F.col("_lang")))

@@ -166,6 +166,18 @@ def test_fences_follow_each_source(spark):
     assert kept == {r[0] for r in rows} - {5000}
 
 
+def test_fences_fit_small_sources_and_repeats(spark):
+    """A few tables among much prose, and a text that repeats a fifth of its words; the rows are made up."""
+    text = lambda i, signs: " ".join([f"w{i}x{k}" for k in range(60)] + [f"a{i}|||{k}" for k in range(signs)])
+    rows = [(i, text(i, 0), "en", "prose") for i in range(300)] + [(1000 + i, text(i, 20 + i % 3), "en", "tables") for i in range(20)]
+    again = " ".join(f"again{k}" for k in range(10))
+    rows += [(5000, f"{again} {text(7, 20)} {again}", "en", "prose"), (5001, f"{again} {text(8, 0)} {again}", "en", "prose")]
+    measured = quality.measure(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    judged = quality.judge(measured, quality.limits(measured)).collect()
+    assert not any(r.base_failed for r in judged)
+    assert {r.doc_id for r in judged if not r.kept} == {5000, 5001}
+
+
 def test_empty_tables(spark, empty_folder):
     for job in (personal_data.document_personal_data, secrets.document_secrets, byte_bpe.document_round_trip,
                 licences.document_licences, quality.document_quality):
