@@ -45,6 +45,12 @@ WEAK = {
     "short_card": (re.compile(r"(?<![\w-])[0-9](?:[ -]?[0-9]){12,14}(?![\w-])"), 0.4, r"card|visa|amex|credit"),
     "social_security": (re.compile(r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"), 0.4, r"ssn|social security"),
 }
+#: Characters of an account number by country.
+IBAN_LENGTH = {country: int(length) for length, countries in (part.split(":") for part in (
+    "15:NO 16:BE 18:DK,FI,FK,FO,GL,NL,SD 19:MK,SI 20:AT,BA,EE,KZ,LT,LU,MN,XK 21:CH,HR,LI,LV "
+    "22:BG,BH,CR,DE,GB,GE,IE,ME,RS,VA 23:AE,GI,IL,IQ,OM,SO,TL 24:AD,CZ,ES,MD,PK,RO,SA,SE,SK,TN,VG 25:LY,PT,ST "
+    "26:IS,TR 27:BI,DJ,FR,GR,IT,MC,MR,SM 28:AL,AZ,BY,CY,DO,EG,GT,HN,HU,LB,NI,PL,SV 29:BR,PS,QA,UA "
+    "30:JO,KW,MU,YE 31:MT,SC 32:LC 33:RU").split()) for country in countries.split(",")}
 #: Scores of the base kinds and words that raise them, for readers that rank spans.
 STRONG = {"email": (0.9, "mail|contact"), "ip": (0.7, "address|host|server"), "card": (0.8, "card|visa|credit"),
           "phone": (0.8, "phone|call|tel|fax|mobile")}
@@ -66,6 +72,22 @@ def mod_97(text: str) -> bool:
     return 15 <= len(plain) <= 34 and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers, each as long as its country prescribes, whatever follows."""
+    at = 0
+    while found := WEAK["iban"][0].search(text, at):
+        start, end = found.span()
+        length = IBAN_LENGTH.get(text[start:start + 2])
+        if length:
+            places = [i for i in range(start, end) if text[i] != " "]
+            end = places[length - 1] + 1 if len(places) >= length else start
+        if end > start and not text[end:end + 1].isalnum() and mod_97(text[start:end]):
+            yield start, end
+            at = end
+        else:
+            at = start + 4
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     """Addresses from left to right: each ``@`` with a domain, and all that may stand before it."""
     end = 0
@@ -107,12 +129,12 @@ def find_personal_data(text: str) -> list[tuple[str, int, int, str, float]]:
         return spans
     taken = touching((start, end) for _, start, end, _, _ in spans)
     for kind, (pattern, bare, words) in WEAK.items():
-        for m in pattern.finditer(text):
-            if kind == "iban" and not mod_97(m[0]) or kind == "short_card" and not luhn(m[0]):
+        for start, end in _ibans(text) if kind == "iban" else (m.span() for m in pattern.finditer(text)):
+            if kind == "short_card" and not luhn(text[start:end]):
                 continue
-            sure = score(m.start(), bare, words, 0.4)
-            if sure >= LEAST_SCORE and not taken(*m.span()):
-                spans.append((kind, *m.span(), m[0], sure))
+            sure = score(start, bare, words, 0.4)
+            if sure >= LEAST_SCORE and not taken(start, end):
+                spans.append((kind, start, end, text[start:end], sure))
     return spans
 
 

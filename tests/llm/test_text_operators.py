@@ -49,6 +49,14 @@ def test_weak_kinds_need_a_checksum_or_context():
     assert kinds("phone: (555) 010-9999") == ["national_phone"] and kinds("sum (555) 010-9999") == []
 
 
+def test_account_numbers_end_where_their_country_says():
+    """Published example numbers, with words and other numbers behind them."""
+    numbers = ["ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034", "AT61 1904 3002 3457 3201"]
+    for behind in ("BIC", "BANK", "", "BIC ABCDEFGH"):
+        text = f" {behind} ".join(numbers) + f" {behind}"
+        assert [s[3] for s in personal_data.find_personal_data(text) if s[0] == "iban"] == numbers
+
+
 def test_secrets_equal_plain_patterns_and_masks_hide_them(spark, folder, docs):
     rows = secrets.document_secrets(spark, folder).collect()
     row = next(r for r in rows if r.doc_id == 6)
