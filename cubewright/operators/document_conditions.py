@@ -6,11 +6,17 @@ means equality, and on a list it holds when some element is equal.  ``null``
 equals a null field, also below a null struct.  ``$ne``, ``$nin``, ``$not`` and
 ``$nor`` hold exactly when their opposites do not, so null passes them, while a
 range test fails on null.  Values of another kind than the field are never equal.
+
+``$regex`` (with ``$options`` of ``i``, ``m``, ``s`` and ``x``) finds a pattern
+anywhere in a text.  On a list, each test holds when some element meets it;
+``$elemMatch`` asks for one element that meets them all, ``$all`` for every value
+given, and ``$size`` for the number of elements.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable
 from functools import reduce
 from typing import Any
@@ -38,7 +44,7 @@ def _same_kind(dtype: DataType, value: Any) -> bool:
         return isinstance(value, bool) and isinstance(dtype, BooleanType)
     if isinstance(value, (int, float)):
         return isinstance(dtype, NumericType)
-    return isinstance(value, str) and not isinstance(dtype, (NumericType, StructType))
+    return isinstance(value, str) and isinstance(dtype, StringType)
 
 
 def _holds(col: Column, dtype: DataType, value: Any, test: Callable[[Column, Column], Column]) -> Column:
@@ -59,6 +65,31 @@ def _equals(col: Column, dtype: DataType, value: Any) -> Column:
     return _holds(col, dtype, value, Column.__eq__)
 
 
+def _matches(col: Column, dtype: DataType, test: dict) -> Column:
+    pattern, options = test["$regex"], test.get("$options", "")
+    if not isinstance(pattern, str) or not isinstance(options, str) or set(options) - set("imsx"):
+        raise SpecError("$regex needs a pattern, and $options any of i, m, s and x")
+    try:
+        re.compile(pattern)
+    except re.error as problem:
+        raise SpecError(f"{pattern!r} is not a pattern: {problem}") from problem
+    flags = f"(?{''.join(sorted(set(options)))})" if options else ""
+    return _holds(col, dtype, flags + pattern, F.rlike)
+
+
+def _one_element(col: Column, dtype: DataType, test: Any) -> Column:
+    if not isinstance(test, dict) or not test:
+        raise SpecError("$elemMatch needs the tests that one element must meet")
+    if not isinstance(dtype, ArrayType):
+        return F.lit(False)
+    inner = dtype.elementType
+    if any(op.startswith("$") for op in test):
+        return F.coalesce(F.exists(col, lambda x: _field(x, inner, test)), F.lit(False))
+    if not isinstance(inner, StructType) or set(test) - set(inner.names):
+        raise SpecError(f"the elements have no fields {sorted(test)}")
+    return F.coalesce(F.exists(col, lambda x: _all([_field(x[k], inner[k].dataType, t) for k, t in test.items()])), F.lit(False))
+
+
 def _field(col: Column, dtype: DataType, test: Any) -> Column:
     if not isinstance(test, dict):
         return _equals(col, dtype, test)
@@ -80,6 +111,16 @@ def _field(col: Column, dtype: DataType, test: Any) -> Column:
             found = _field(col, dtype, value)
         elif op == "$exists" and isinstance(value, bool):
             found = col.isNotNull() if value else col.isNull()
+        elif op == "$regex":
+            found = _matches(col, dtype, test)
+        elif op == "$options" and "$regex" in test:
+            continue
+        elif op == "$all" and isinstance(value, list):
+            found = _all([_equals(col, dtype, v) for v in value]) if value else F.lit(False)
+        elif op == "$size" and isinstance(value, int) and not isinstance(value, bool) and value >= 0:
+            found = F.coalesce(F.size(col) == value, F.lit(False)) if isinstance(dtype, ArrayType) else F.lit(False)
+        elif op == "$elemMatch":
+            found = _one_element(col, dtype, value)
         else:
             raise SpecError(f"unknown test {op!r}")
         parts.append(~found if op in ("$ne", "$nin", "$not") else found)

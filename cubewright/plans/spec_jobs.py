@@ -1,9 +1,11 @@
 """Jobs driven by specs and conditions given at run time.
 
 ``run_spec_file`` builds the cuboid of an XML spec file over any source and
-appends its cells in any format.  ``staged_totals_by_spec`` runs the staged job
-(last fact per cell, staged as text, totalled) for every stored spec.
-``cuboids_by_condition_text`` builds one cuboid under several typed conditions.
+appends its cells in any format.  ``staged_spec_file`` runs the staged job (last
+fact per cell, staged as text, totalled) for a spec file, and
+``staged_totals_by_spec`` runs it for every stored spec.
+``cuboids_by_condition_text`` builds one cuboid under several typed conditions,
+and ``match_saved_conditions`` tells which of several conditions a document meets.
 """
 
 from __future__ import annotations
@@ -14,14 +16,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import IntegerType
 
 from cubewright.functions.text import dimension_as_text
+from cubewright.operators.cuboid import project_cube_fields
 from cubewright.operators.document_conditions import document_condition
 from cubewright.operators.filters import path_column
 from cubewright.plans.cuboid_jobs import build_cells, label_cells, validated_specs
-from cubewright.session import fresh_dir
+from cubewright.plans.text_jobs import stage_last_facts
+from cubewright.session import job_dir
 from cubewright.sources import tables
 from cubewright.sources.cell_store import append_documents, new_run_id
-from cubewright.sources.cell_text import staged_text_options
+from cubewright.sources.cell_text import scan_cell_text, staged_text_options
 from cubewright.sources.specs import parse_cube_specs, to_spec
+from cubewright.sources.versions import new_version
 from cubewright.spec import CubeSpec, SpecError, field_type
 
 
@@ -59,6 +64,27 @@ def run_spec_file(spark: SparkSession, spec_path: str, source_path: str, output_
     return stored.where(F.col("_run") == run_id).drop("_id", "_run")
 
 
+def staged_spec_file(spark: SparkSession, spec_path: str, source_path: str, output_path: str, load_order: str,
+                     source_format: str = "parquet", source_schema: str | None = None) -> DataFrame:
+    """Stage the last fact of every cell of a spec file over a source, total them, and return the staged cells.
+
+    ``load_order`` names the column whose greatest value marks the last row.
+    Some formats don't tell 32-bit integers from longer ones, so the source's
+    schema may be given.  Spec, fact and column are checked before anything is
+    written.  A new run replaces the staged output, see :func:`stage_last_facts`.
+    """
+    reader = spark.read.format(source_format)
+    source = (reader.schema(source_schema) if source_schema else reader).load(source_path)
+    spec = read_spec_file(spark, spec_path, source)
+    if not isinstance(field_type(source.schema, spec.fact), IntegerType):
+        raise SpecError(f"fact is not a 32-bit integer: {spec.fact}")
+    if load_order not in source.columns:
+        raise SpecError(f"the source has no column {load_order!r} to order its rows by")
+    rows = project_cube_fields(source.withColumn("__order", F.col(f"`{load_order}`")), spec, ["__order"])
+    version = stage_last_facts(rows, list(spec.columns.values()), "__fact", "__order", output_path)
+    return scan_cell_text(spark, f"{version}/cells")
+
+
 #: Columns whose greatest value marks a source's last record.
 LAST_BY = {"home_sales": ("sale_id",), "shape_docs": ("seq", "doc_id")}
 
@@ -80,11 +106,12 @@ def _last_facts(source: DataFrame, specs: Sequence, order: Sequence[str]) -> Dat
 def staged_totals_by_spec(spark: SparkSession, root: str) -> DataFrame:
     """Cells and total of the staged job for every stored spec with a 32-bit integer fact.
 
-    Under a new folder, ``refused`` lists the other specs with reasons,
-    ``cells`` holds a ``key,value`` line per cell and spec, and ``totals`` a
-    ``total_sum<TAB>n`` line per spec.  Totals are computed from the staged lines.
+    ``refused`` lists the other specs with reasons, ``cells`` holds a
+    ``key,value`` line per cell and spec, and ``total`` a ``total_sum<TAB>n`` line
+    per spec.  Totals are computed from the staged lines.  Each run writes a new
+    version, which replaces the one before it once its totals are written.
     """
-    base = fresh_dir(spark, "staged_totals_by_spec")
+    base = new_version(job_dir(spark, "staged_totals_by_spec"))
     sources = {name: tables.read_table(spark, root, name) for name in LAST_BY}
     checked = validated_specs(spark, root)
     specs = checked.where("valid").collect()  # a small configuration table
@@ -108,7 +135,7 @@ def staged_totals_by_spec(spark: SparkSession, root: str) -> DataFrame:
     totals = staged.groupBy("spec_id").agg(F.count(F.lit(1)).alias("cells"),
                                            F.sum(F.col("fact_value").cast("long")).alias("fact_value"))
     totals.select("spec_id", F.concat_ws("\t", F.lit("total_sum"), F.col("fact_value").cast("string")).alias("value")) \
-        .write.partitionBy("spec_id").text(f"{base}/totals")
+        .write.partitionBy("spec_id").text(f"{base}/total")
     return totals
 
 
@@ -140,3 +167,28 @@ def cuboids_by_condition_text(spark: SparkSession, root: str,
                               conditions: Sequence[str] = SHAPE_CONDITIONS) -> DataFrame:
     """The color-h cuboid of the shape documents under each of several conditions."""
     return cuboids_by_condition(tables.shape_docs(spark, root), conditions, ["color", "h"], "y")
+
+
+#: Saved conditions, numbered from 1.
+SAVED_CONDITIONS = (
+    '{"color": {"$regex": "^blue", "$options": "i"}}',
+    '{"tags": {"$regex": "ed$"}}',
+    '{"tags": {"$all": ["solid", "flat"]}}',
+    '{"tags": {"$size": 2}}',
+    '{"tags": {"$gt": "flat", "$lt": "marked"}}',
+    '{"tags": {"$elemMatch": {"$gt": "flat", "$lt": "marked"}}}',
+    '{"h": {"$not": {"$gte": 3}}}',
+    '{"$nor": [{"color": "red"}, {"tags": "solid"}]}',
+)
+
+
+def matching_conditions(docs: DataFrame, conditions: Sequence[str]) -> Column:
+    """The numbers of the conditions that a document meets, ascending; each is read as a document store reads it."""
+    met = [F.when(document_condition(docs.schema, text), i) for i, text in enumerate(conditions, 1)]
+    return F.array_compact(F.array(*met)).cast("array<int>")
+
+
+def match_saved_conditions(spark: SparkSession, root: str, conditions: Sequence[str] = SAVED_CONDITIONS) -> DataFrame:
+    """Every shape document with the saved conditions that it meets."""
+    docs = tables.shape_docs(spark, root)
+    return docs.select("doc_id", matching_conditions(docs, conditions).alias("matches"))

@@ -9,39 +9,61 @@ records with a quarantine for lines that do not parse.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cubewright.operators.cuboid import cell_last, distinct_by_key, grand_total, with_dash_label
 from cubewright.plans.cuboid_jobs import CITY_TYPE_SPEC, materialize
 from cubewright.session import fresh_dir, job_dir
 from cubewright.sources import tables
-from cubewright.sources.cell_text import (parse_cell_lines, scan_cell_text, scan_total_text,
-                                          write_cell_text, write_total_text)
+from cubewright.sources.cell_text import (parse_cell_lines, scan_cell_text, scan_total_text, stage_cells,
+                                          write_total, write_total_text)
 from cubewright.sources.sale_csv import SALE_CSV_COLUMNS, parse_sale_lines
-from cubewright.sources.versions import new_version
+from cubewright.sources.versions import committed_versions, new_version
 
 SALE_ROWS = ("file_name string, line_no int, street string, city string, zip int, state string, beds int, "
              "baths int, sq__ft int, type string, sale_date string, price int, latitude double, longitude double")
 
 
+#: File that completes a version of staged output, as the total is written last.
+STAGED = "total/_SUCCESS"
+
+
+def stage_last_facts(rows: DataFrame, dims: Sequence[str], fact: str, order_by: str, base: str) -> str:
+    """Stage the last fact of every cell as ``key,value`` lines and total them; return the new version of ``base``.
+
+    The version holds ``null_facts`` (rows set aside, as they have no fact),
+    ``summary`` (their number), ``cells`` and ``total``.  The total is computed
+    from the staged lines.  It replaces the version before it once it is
+    complete: readers take the newest one that holds :data:`STAGED`.
+    """
+    spark, version = rows.sparkSession, new_version(base)
+    missing = F.col(f"`{fact}`").isNull()
+    distinct_by_key(rows.where(missing), order_by).write.parquet(f"{version}/null_facts")
+    spark.read.schema(rows.schema).parquet(f"{version}/null_facts").agg(
+        F.count(F.lit(1)).alias("set_aside_null_facts")).write.json(f"{version}/summary")
+    cells = with_dash_label(cell_last(rows.where(~missing), dims, fact, order_by), dims, "__label")
+    stage_cells(cells.select(F.col("__label").alias("dimensions"), "fact_value"), f"{version}/cells")
+    write_total(grand_total(scan_cell_text(spark, f"{version}/cells"), "fact_value"), f"{version}/total")
+    return version
+
+
+def newest_staged(spark: SparkSession, base: str) -> str | None:
+    """The newest complete version of staged output under ``base``."""
+    versions = committed_versions(spark, base, STAGED)
+    return versions[-1] if versions else None
+
+
 def staged_total(spark: SparkSession, root: str) -> DataFrame:
     """Last price per type-city cell (greatest sale_id), staged as text, then totalled.
 
     Repeated deliveries are exact copies, so the last value needs no
-    de-duplication shuffle: ``max_by`` combines map-side.  Sales with a null
-    price are set aside in their own output, and their number is written to
-    ``summary`` beside it.
+    de-duplication shuffle: ``max_by`` combines map-side.
     """
-    base = fresh_dir(spark, "staged_total")
     sales = tables.home_sales(spark, root).select("sale_id", "type", "city", "price")
-    distinct_by_key(sales.where(F.col("price").isNull()), "sale_id").write.parquet(f"{base}/null_price")
-    spark.read.parquet(f"{base}/null_price").agg(F.count(F.lit(1)).alias("set_aside_null_price")) \
-        .write.json(f"{base}/summary")
-    cells = cell_last(sales.where(F.col("price").isNotNull()), ["type", "city"], "price", "sale_id")
-    staged = write_cell_text(with_dash_label(cells, ["type", "city"]).select("dimensions", "fact_value"),
-                             f"{base}/cells")
-    total_path = write_total_text(grand_total(scan_cell_text(spark, staged), "fact_value"), f"{base}/total")
-    return scan_total_text(spark, total_path)
+    version = stage_last_facts(sales, ["type", "city"], "price", "sale_id", job_dir(spark, "staged_total"))
+    return scan_total_text(spark, f"{version}/total")
 
 
 def staged_file_summary(lines: DataFrame) -> DataFrame:

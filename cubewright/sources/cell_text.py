@@ -33,9 +33,14 @@ def staged_text_options() -> dict[str, str]:
 def write_cell_text(cells: DataFrame, base: str) -> str:
     """Write ``(dimensions, fact_value)`` cells as ``key,value`` lines; return the version path."""
     path = new_version(base)
+    stage_cells(cells, path)
+    return path
+
+
+def stage_cells(cells: DataFrame, path: str) -> None:
+    """Write ``(dimensions, fact_value)`` cells as ``key,value`` lines into the new folder ``path``."""
     (cells.select(F.col("dimensions").cast("string"), F.col("fact_value").cast("int"))
      .write.options(**_TEXT_OPTIONS).option("header", "false").csv(path))
-    return path
 
 
 def scan_cell_text(spark: SparkSession, path: str) -> DataFrame:
@@ -48,9 +53,14 @@ def scan_cell_text(spark: SparkSession, path: str) -> DataFrame:
 def write_total_text(total: DataFrame, base: str) -> str:
     """Write ``(label, fact_value)`` rows as ``label<TAB>n`` lines; return the version path."""
     path = new_version(base)
+    write_total(total, path)
+    return path
+
+
+def write_total(total: DataFrame, path: str) -> None:
+    """Write ``(label, fact_value)`` rows as ``label<TAB>n`` lines into the new folder ``path``."""
     (total.select(F.concat_ws("\t", F.col("label"), F.col("fact_value").cast("string")).alias("value"))
      .coalesce(1).write.text(path))
-    return path
 
 
 def scan_total_text(spark: SparkSession, path: str) -> DataFrame:

@@ -8,7 +8,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["home_sales", "shape_docs", "raw_docs", "sale_csv_lines", "cell_lines", "cell_files",
-          "cell_store", "cube_specs", "orders", "lineitem"]
+          "cell_store", "cube_specs", "orders", "lineitem", "part"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
