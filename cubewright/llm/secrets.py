@@ -5,7 +5,8 @@ are always reported.  Beyond them, a string near a sensitive word, or near a
 secret found so, is reported if it adds many compressed bytes to its
 surroundings, not counting its own copies there.  The compressor is primed with
 common identifiers and words, so names and prose compress well and random keys
-do not.
+do not.  Links, paths and other strings made of words and numbers are read part
+by part, and only parts that are neither can be secret.
 
 Null and empty texts have no secrets.  Each row is searched by itself, so
 repeated rows and extra columns do not matter.
@@ -14,7 +15,7 @@ repeated rows and extra columns do not matter.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,10 +45,16 @@ _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 #: Parts of all sensitive words; a text without them needs no closer look.
 _HINTS = ("passw", "secret", "token", "api", "credential", "bearer", "private", "auth")
 _HEX_BYTES = bytes(120 if chr(b) in "0123456789abcdef" else 32 for b in range(256))
-_SENSITIVE = re.compile(r"password|passwd|secret|token|api.?key|credential|bearer|private.key|auth", re.IGNORECASE)
+#: Whole words only, also within names such as ``accessToken`` and ``ACCESS_TOKEN``.
+_SENSITIVE = re.compile(
+    r"(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z]))"
+    r"(?i:(?:password|passwd|secret|token|api.?key|credential|bearer|private.key)s?|auth(?:entication|orization)?)"
+    r"(?!(?<=[a-z])[a-z]|(?<=[A-Z])[A-Za-z])")
+#: A word or a number, as links, paths and names are made of.
+_PLAIN = re.compile(r"[A-Z]?[a-z]+[0-9]{0,4}|[A-Z]+[0-9]{0,4}|[0-9]{1,8}|")
 _STRING = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 #: Sensitive words that name the value beside them in the same string, such as ``private_key=...``.
-_NAME = re.compile(rf"(?:(?<![A-Za-z0-9+/_=-])(?i:{_SENSITIVE.pattern})(?![a-z])|(?i:{_SENSITIVE.pattern})(?=[_=-]))")
+_NAME = re.compile(rf"(?:(?<![A-Za-z0-9+/_=-]){_SENSITIVE.pattern}|{_SENSITIVE.pattern}(?=[_=-]))")
 #: The short last line of a key block.
 _LAST_LINE = re.compile(r"(?:\s|\\[nr])+([A-Za-z0-9+/]{1,15}={0,2})(?=(?:\s|\\[nr])*-----END)")
 
@@ -65,7 +72,32 @@ https http www index html version description identifier reference parameter req
 """
 
 
+def _plain(value: str) -> bool:
+    return all(_PLAIN.fullmatch(part) for part in re.split("[_=+-]", value))
+
+
+def _parts(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """The string, or the parts of a link or path that are not made of words and numbers."""
+    parts, at = [], start
+    for part in text[start:end].split("/"):
+        parts.append((at, at + len(part), _plain(part)))
+        at += len(part) + 1
+    words = [b - a for a, b, plain in parts if plain]
+    if 2 * sum(words) < end - start and sum(n >= 4 for n in words) < 2:  # keys hold slashes too
+        yield start, end
+        return
+    for a, b, plain in parts:
+        if not plain and b - a >= LEAST:
+            yield a, b
+
+
 def _strings(text: str) -> Iterator[tuple[int, int]]:
+    """Long strings without spaces that may be secret."""
+    for start, end in _named(text):
+        yield from _parts(text, start, end)
+
+
+def _named(text: str) -> Iterator[tuple[int, int]]:
     """Long strings without spaces, cut at the names in them."""
     for found in _STRING.finditer(text):
         start = found.start()
@@ -160,20 +192,25 @@ def secrets(text: Column) -> Column:
     return spans(text)
 
 
+def masked(text: str, spans: Iterable[dict]) -> str:
+    """The text with every secret value replaced by ``[secret]``; values that overlap are replaced together."""
+    parts, done = [], 0
+    for span in sorted(spans, key=lambda s: s["value_start"]):
+        if span["end"] > done:
+            parts += [text[done:max(done, span["value_start"])], "[secret]"]
+            done = span["end"]
+    return "".join([*parts, text[done:]])
+
+
 def mask(text: Column, found: Column) -> Column:
-    """The text with every secret value replaced by ``[secret]``."""
-    state = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-
-    def step(done: Column, span: Column) -> Column:
-        start = F.greatest(done["end"], span["value_start"])
-        longer = F.concat(done["text"], F.substring(text, done["end"] + 1, start - done["end"]), F.lit("[secret]"))
-        inside = span["end"] <= done["end"]
-        return F.struct(F.when(inside, done["text"]).otherwise(longer).alias("text"),
-                        F.greatest(done["end"], span["end"]).alias("end"))
-
-    rest = lambda done: F.concat(done["text"], F.substring(text, done["end"] + 1, F.length(text)))
-    by_value = F.array_sort(found, lambda a, b: a["value_start"] - b["value_start"])
-    return F.when(F.size(found) == 0, text).otherwise(F.aggregate(by_value, state, step, rest))
+    """The text column with its secrets masked; only texts with secrets are sent to Python."""
+
+    @pandas_udf("string")
+    def cover(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        return pd.Series([None if t is None else masked(t, s) for t, s in zip(texts, spans)], dtype=object)
+
+    some = F.size(found) > 0
+    return F.when(some, cover(F.when(some, text), found)).otherwise(text)
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:

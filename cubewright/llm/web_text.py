@@ -1,26 +1,30 @@
 """Main text of web pages, from container paths that pages of a host agree on.
 
-Each page's containers are scored by the running text that they hold, and the
-page votes for the path of its best one: tags and classes from the root down,
-with digits generalised.  Votes are added up per host in Spark, and the paths
-with most votes win, as a host may have several templates.  Each page is then
-read again, and the text of the containers at a winning path is taken; a page
-where these hold much less than its own best container uses that one too.
+Each page's containers are scored by the running text that they hold.  Text
+within the best one counts as the article's, other text as the page's frame.
+With that, the page votes on the path of each container that holds text: tags
+and classes from the root down, with digits generalised.  Votes are added up per
+host in Spark.  Each page is then read again; where pages of the host disagree on
+a path, the majority by length of text decides, elsewhere the page itself.  So a
+rare template keeps its text, and remarks below a short article stay out.
 
 Menus, adverts, forms, comments and the like are left out by tag and by class or
-id wherever they stand.  Null and empty pages, and pages without running text,
-give empty text.  Pages without a host vote together.
+id wherever they stand.  Inside an article a class must name nothing else to rule
+out a block, and inline elements are left out only as adverts or if hidden, so
+highlighted code stays whole.  Null and empty pages, and pages without running
+text, give empty text.  Pages without a host vote together.  Repeated pages and
+extra columns stay as they are; an own column ``text`` is replaced.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator
 from html import unescape
 from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -49,17 +53,20 @@ OUTSIDE_NAMES = frozenset(
     "breadcrumb breadcrumbs footer masthead comment comments discussion disqus replies respond cookie cookies consent gdpr "
     "notice banner popup modal overlay share sharing social related recommended newsletter subscribe signup login search "
     "widget toolbar pager pagination".split())
+ADVERTS = frozenset("ad ads adbox advert adverts advertisement sponsor sponsored promo promotion".split())
+#: Parts of names that say where something stands or how it is built, but not what it holds.
+STRUCTURE = frozenset(
+    "area article articles bar block body bottom box button buttons card cards column container content count desktop feed "
+    "fixed form global grid group header icon icons inner item items js left like link links list main mobile module more new "
+    "outer page panel post posts primary reader right row secondary section site slot sticky text thread title tools top unit "
+    "user wrap wrapper you zone".split())
+#: Elements that hold a piece of text rather than a part of the page.
+TEXT = frozenset("p pre blockquote li dt dd td th figure figcaption h1 h2 h3 h4 h5 h6".split())
 #: Elements that a class name does not rule out, as it speaks of the whole page there.
 WHOLE = frozenset(("html", "body", "main"))
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 #: Share of a page's running text in the container from which the search goes outwards, at least.
 MOST = 0.8
-#: Paths that a host keeps at most, one for each of its templates, and the share of its votes that each needs.
-WAYS, LEAST_VOTES = 8, 0.05
-#: Share of the running text in a page's own best container that a path of the host must hold to be taken alone.
-ENOUGH = 0.5
-#: Characters that the own container must hold beyond the host's path, so that remarks on a short article stay out.
-ARTICLE = 200
 
 
 class Block(NamedTuple):
@@ -75,16 +82,26 @@ def _attributes(source: str) -> dict[str, str]:
     return {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(source)}
 
 
+def _hidden(attributes: dict[str, str]) -> bool:
+    return "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
+
+
 def _outside(tag: str, attributes: dict[str, str], article: bool) -> bool:
-    if tag in OUTSIDE or tag == "header" and not article:
-        return True
-    if "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", ""):
+    """Whether a block is part of the page's frame."""
+    if tag in OUTSIDE or tag == "header" and not article or _hidden(attributes):
         return True
     if tag in WHOLE:
         return False
     names = f"{attributes.get('class', '')} {attributes.get('id', '')} {attributes.get('role', '')}".lower()
+    if article or tag in TEXT:
+        parts = [set(_NAME_PART.findall(re.sub(r"\d+", "", name))) for name in names.split()]
+        return any(p & OUTSIDE_NAMES and p <= OUTSIDE_NAMES | STRUCTURE for p in parts)
     parts = set(_NAME_PART.findall(names))
-    return bool(parts & OUTSIDE_NAMES) or "header" in parts and not article
+    return bool(parts & OUTSIDE_NAMES) or "header" in parts
+
+
+def _inline_outside(attributes: dict[str, str]) -> bool:
+    return _hidden(attributes) or bool(ADVERTS & set(_NAME_PART.findall(attributes.get("class", "").lower())))
 
 
 def read_page(html: str) -> tuple[list[Block], list[str]]:
@@ -94,6 +111,7 @@ def read_page(html: str) -> tuple[list[Block], list[str]]:
     stack: list[tuple[str, int, bool]] = []  # tag, container number or -1, left out
     words: list[str] = []
     linked, in_link, at = 0, False, 0
+    muted, depth = "", 0  # an inline element that is left out, and how many of its kind are open in it
 
     def close() -> None:
         nonlocal linked
@@ -106,7 +124,7 @@ def read_page(html: str) -> tuple[list[Block], list[str]]:
 
     def text(until: int) -> None:
         nonlocal linked
-        if until > at:
+        if until > at and not muted:
             words.append(html[at:until])
             linked += (until - at) * in_link
 
@@ -126,14 +144,14 @@ def read_page(html: str) -> tuple[list[Block], list[str]]:
             in_link = not ending if tag == "a" else in_link
             if tag == "br":
                 words.append(" ")
-            inline_outside = tag not in VOID and not ending and "=" in rest and _outside(tag, _attributes(rest), True)
-            if inline_outside:
-                end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(html, at)
-                at = end.end() if end else at
-                in_link = in_link and tag != "a"
+            if muted:
+                depth += (tag == muted) * (-1 if ending else 1)
+                muted = muted if depth else ""
+            elif tag not in VOID and not ending and "=" in rest and _inline_outside(_attributes(rest)):
+                muted, depth = tag, 1
             continue
         close()
-        in_link = False
+        in_link, muted = False, ""
         if ending:
             if any(tag == open_ for open_, _, _ in stack):
                 while stack.pop()[0] != tag:
@@ -200,49 +218,52 @@ def best_container(blocks: list[Block], paths: list[str]) -> tuple[str, float]:
     return paths[best], held[best]
 
 
-def extract(html: str, ways: Sequence[str] | None) -> str:
-    """The text in the containers at the first of the host's paths that holds enough of the page.
+def _own_choice(blocks: list[Block], paths: list[str]) -> tuple[list[str], list[bool]]:
+    """The path of each block's innermost container, and whether the page takes the block for its article's."""
+    best, _ = best_container(blocks, paths)
+    places = [paths[b.around[-1]] if b.around else "" for b in blocks]
+    return places, [any(paths[n] == best for n in b.around) if best else not b.around for b in blocks]
 
-    If none does, the page's own best container is taken too, unless it holds little more.
-    """
+
+def votes(html: str) -> list[tuple[str, int, int]]:
+    """``(path, inside, outside)``: running text that a page counts to its article and to its frame at each path."""
     blocks, paths = read_page(html)
-    own, most = best_container(blocks, paths)
+    held: dict[str, list[int]] = {}
+    for block, place, inside in zip(blocks, *_own_choice(blocks, paths)):
+        if block.tag not in HEADINGS:
+            held.setdefault(place, [0, 0])[not inside] += _running(block)
+    return [(path, inside, outside) for path, (inside, outside) in held.items()]
 
-    def inside(*wanted: str) -> list[Block]:
-        return [b for b in blocks if any(paths[number] in wanted for number in b.around)]
 
-    held = {way: sum(_running(b) for b in inside(way) if b.tag not in HEADINGS) for way in (ways if ways is not None else ())}
-    chosen = next((way for way in held if held[way] and held[way] >= ENOUGH * most), None)
-    if chosen is None:
-        chosen = max(held, key=held.__getitem__, default=own)
-        if most - held.get(chosen, 0) >= ARTICLE or not inside(chosen):
-            return "\n".join(b.text for b in inside(chosen, own) or [b for b in blocks if not b.around])
-    return "\n".join(b.text for b in inside(chosen))
+def extract(html: str, kept: Collection[str] | None, dropped: Collection[str] | None = None) -> str:
+    """The article's text.  The host has decided on the paths ``kept`` and ``dropped``, the page decides on others."""
+    blocks, paths = read_page(html)
+    kept, dropped = frozenset(() if kept is None else kept), frozenset(() if dropped is None else dropped)
+    return "\n".join(block.text for block, place, inside in zip(blocks, *_own_choice(blocks, paths))
+                     if place in kept or inside and place not in dropped)
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """Add ``text`` to pages with ``url`` and ``html``."""
 
-    @pandas_udf("path string, score double")
-    def vote(html: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @pandas_udf("array<struct<path: string, inside: long, outside: long>>")
+    def vote(html: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in html:
-            yield pd.DataFrame([best_container(*read_page(h or "")) for h in batch], columns=["path", "score"])
+            yield pd.Series([[dict(zip(("path", "inside", "outside"), v)) for v in votes(h or "")] for h in batch], dtype=object)
 
     @pandas_udf("string")
-    def text(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for html, ways in batches:
-            yield pd.Series([extract(h or "", w) for h, w in zip(html, ways)], dtype=object)
-
-    host = F.coalesce(F.lower(F.try_parse_url("url", F.lit("HOST"))), F.lit(""))
-    votes = pages.select(host.alias("_host"), vote("html").alias("v")).select("_host", "v.*").filter("score > 0")
-    order = Window.partitionBy("_host").orderBy(F.desc("score"), "_path")
-    won = votes.groupBy("_host", F.col("path").alias("_path")).agg(F.sum("score").alias("score"))
-    won = won.withColumns({"nth": F.row_number().over(order), "all": F.sum("score").over(Window.partitionBy("_host"))})
-    won = won.filter((F.col("nth") <= WAYS) & (F.col("score") >= LEAST_VOTES * F.col("all")))
-    ways = F.array_sort(F.collect_list(F.struct("nth", "_path")))["_path"]
-    won = won.groupBy("_host").agg(ways.alias("_ways"))
-    joined = pages.withColumn("_host", host).join(written(won, "container-paths"), "_host", "left")
-    return joined.withColumn("text", text("html", "_ways")).drop("_host", "_ways")
+    def text(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for columns in batches:
+            yield pd.Series([extract(h or "", k, d) for h, k, d in zip(*columns)], dtype=object)
+
+    hosted = pages.select(F.struct("*").alias("page"), F.coalesce(F.lower(F.try_parse_url("url", F.lit("HOST"))), F.lit("")).alias("host"))
+    counted = hosted.select("host", F.explode(vote("page.html")).alias("v")).groupBy("host", "v.path").agg(
+        F.sum("v.inside").alias("inside"), F.sum("v.outside").alias("outside"))
+    disputed = counted.filter("inside > 0 AND outside > 0").groupBy("host").agg(
+        F.collect_list(F.when(F.col("inside") >= F.col("outside"), F.col("path"))).alias("kept"),
+        F.collect_list(F.when(F.col("inside") < F.col("outside"), F.col("path"))).alias("dropped"))
+    joined = hosted.join(written(disputed, "container-paths"), "host", "left").withColumn("text", text("page.html", "kept", "dropped"))
+    return joined.select(*(F.col("page")[c].alias(c) for c in pages.columns if c != "text"), "text")
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

@@ -168,6 +168,25 @@ def test_main_text_keeps_title_and_intro():
     assert text(f"<body><div class=top>{intro}</div>{body}") == wanted
 
 
+def test_main_text_loses_no_part_of_an_article(spark):
+    """Invented pages: articles in two parts or at a rare place, code, tips, and an advert within an advert."""
+    text = lambda word, n: " ".join([word] * n)
+    usual = [(i, "https://a.example/", f"<body><div class=a><p>{text('long', 60)}</div>") for i in range(40)]
+    odd = {50: ([text("one", 149), text("two", 125)], "<div class=a><p>{}</div><div class=z><p>{}</div>"),
+           51: (["By A. Writer", text("rare", 33)], "<div class=a><p>{}</div><div class=q><p>{}</div>"),
+           52: (["x = 1 # set x", text("tip", 9), "so it is"], "<article><pre>x = 1 <span class='hljs-comment'># set x</span></pre>"
+                "<p class='search-tips'>{1}<p>so <code class='token comment'>it</code> is</article>"),
+           53: ([text("text", 30) + " end"], "<article><p><span class=ad>buy <span>this</span> now</span>{}"
+                "<div class='comment-list'><p>a remark</div></article>")}
+    rows = usual + [(i, "https://a.example/", "<body>" + page.format(*parts)) for i, (parts, page) in odd.items()]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").selectExpr("*", "'h' AS _host", "1 AS host", "2 AS page")
+    found = web_text.main_text(pages)
+    assert found.columns == [*pages.columns, "text"]
+    texts = {r.page_id: r for r in found.collect()}
+    assert {i: texts[i].text.split("\n") for i in odd} == {i: parts for i, (parts, _) in odd.items()}
+    assert texts[0].text == text("long", 60) and texts[0]._host == "h"
+
+
 def test_empty_tables(spark, empty_folder):
     for job in (simhash.document_fingerprints, packing.packed_documents, training_order.ordered_documents,
                 neighbours.embedding_neighbours, web_text.page_texts):

@@ -97,6 +97,39 @@ def test_every_part_of_a_key_is_found():
     assert found(f"private_key={lines[0]}") == ["=" + lines[0]]
 
 
+def test_links_paths_and_authors_are_no_secrets():
+    """The key is made up for the test."""
+    plain = ["/usr/share/doc/python3", "cell-2019-04-Tumor_growth_R2", "https://www.example.gov/government/publications/annual-report-2021/part-2",
+             "https://example.org/en/Reference_Works2/Authentication_Basics"]
+    for word in ("author", "Authority", "AUTHORITY", "tokenizer", "auth", "private key"):
+        for string in plain:
+            assert secrets.find_secrets(f"The {word} wrote {string} there") == [], (word, string)
+    key = random_text("reset", 40).replace("/", "a")
+    text = f"accessToken: see https://example.org/account/settings/reset-password/{key}/confirm"
+    assert [text[s[1]:s[2]] for s in secrets.find_secrets(text)] == [key]
+
+
+def test_masks_take_linear_time():
+    """Invented spans, some of which overlap."""
+    text = "0123456789" * 300_000
+    spans = [{"value_start": i, "end": i + 5} for i in range(0, len(text), 10)] + [{"value_start": 2, "end": 7}]
+    assert secrets.masked(text, spans) == "[secret][secret]789" + "[secret]56789" * 299_999
+
+
+def test_base_spans_equal_plain_search(spark, folder, data_dir):
+    """All base kinds over whole texts, by patterns applied one by one."""
+    kinds = {"assign": r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+             "access": "AKIA[A-Z0-9]+", "hex": "[0-9a-f]+"}
+    least = {"assign": 6, "access": 20, "hex": 24}
+    root = f"{data_dir}/sf0.01"
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{root}/documents.parquet").collect()}
+    for row in secrets.document_secrets(spark, root).collect():
+        spans = [(m.start(), i, kind, m.end()) for i, (kind, pattern) in enumerate(kinds.items())
+                 for m in re.finditer(pattern, texts[row.doc_id] or "", re.I | re.A if kind == "assign" else 0)
+                 if len(m[1] if kind == "assign" else m[0]) >= least[kind]]
+        assert row.base_sha256 == digest([(kind, a, b) for a, _, kind, b in sorted(spans)])
+
+
 def test_a_key_beside_its_copy_is_found():
     """The key is made up for the test."""
     key = random_text("copy", 32)
