@@ -30,7 +30,7 @@ pickle_by_value(__name__)
 #: How a text splits into pieces that are merged one by one.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of a part that is encoded at once, and tokens of one that is decoded at once.
-PART = 1 << 14
+PART = 1 << 10
 #: Characters on each side of a cut that the first window spans.
 WINDOW = 32
 #: White space so long that the pattern could run out of memory on it.

@@ -146,10 +146,19 @@ def test_bpe_tree_equals_encoding_at_once(spark, folder):
         assert small.encode(text) == whole.encode_ordinary(text)
         assert small.decode(small.encode(text)) == text.encode()
     for text, row in texts_of(byte_bpe.document_round_trip(spark, folder).collect()):
-        assert row.n_tokens == len(whole.encode_ordinary(text or ""))
+        ids = whole.encode_ordinary(text or "")
+        assert (row.n_tokens, row.ids_sha256) == (len(ids), sha256(",".join(map(str, ids)).encode()).hexdigest())
         assert row.decoded_sha256 == sha256((text or "").encode()).hexdigest()
 
 
+def test_halved_documents_equal_encoding_at_once(spark, data_dir):
+    coder, halved = byte_bpe.ByteBpe(byte_bpe.rank_file()), 0
+    for row in spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").collect():
+        halved += len(row.text or "") > byte_bpe.PART
+        assert coder.encode(row.text or "") == coder._base.encode_ordinary(row.text or "")
+    assert halved > 300
+
+
 def test_long_white_space_is_encoded_like_short():
     coder = byte_bpe.ByteBpe(byte_bpe.rank_file())
     for space in (" ", "\n", "\t "):
@@ -182,6 +191,21 @@ def test_licences_equal_plain_search(spark, folder):
         assert 0 <= row.score <= 1
 
 
+def test_notices_are_found_without_their_names(spark, tmp_path):
+    """Notices with other names, breaks and inserted words, and texts that only talk about licences."""
+    notice = lambda label: licences.NOTICES[label][1]
+    texts = ["/* Copyright 1999 A. Writer\n" + notice(label).replace(" ", "\n * ", 9) + " */ int x;" for label in licences.NOTICES]
+    texts[0] = texts[0].replace("This program", "The program called Example").replace("Foundation", "Foundation, Inc., of Boston")
+    texts += [notice("isc").replace("with or without fee", "for free"), "Permission to copy and modify this software is not granted.",
+              "The GNU General Public License was published by the Free Software Foundation.", *("other words stand here",) * 30]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sorted(licences.document_licences(spark, str(tmp_path)).collect(), key=lambda r: r.doc_id)
+    for label, row in zip(licences.NOTICES, rows):
+        assert label in row.labels.split(","), (label, row.labels)
+        assert {"gpl-2.0", "gpl-3.0", "isc", "zlib"} & set(row.labels.split(",")) <= {label}
+    assert [r.labels for r in rows[len(licences.NOTICES):]] == ["", "", "gpl", *[""] * 30]
+
+
 def test_quality_equals_plain_counts(spark, folder, docs):
     for text, row in texts_of(quality.document_quality(spark, folder).collect()):
         words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
