@@ -287,6 +287,13 @@ DISTINCT_SALES = (f"SELECT sale_id, street, city, zip, state, beds, baths, sq__f
                   f"longitude, {_utc('ingested_at')} AS ingested_at FROM {SALES}")
 
 _NORM = "nullif(upper(regexp_replace(regexp_replace(nfc_normalize({x}), '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')), '')"
+
+
+def normalized(column: str) -> str:
+    """SQL for a column's normalized text."""
+    return _NORM.format(x=column)
+
+
 _TYPE_NORM = ("CASE " + " ".join(f"WHEN {_NORM.format(x='{x}')} = '{t.upper()}' THEN '{t}'"
                                  for t in ["Residential", "Condo", "Multi-Family", "Townhouse"])
               + f" ELSE {_NORM.format(x='{x}')} END")
