@@ -17,7 +17,7 @@ RADIUS, NEAREST = 6371.0, 5
 #: Sides of grid squares in degrees, each four times the one before; the last covers the Earth.
 SIDES = [2.0 ** k for k in range(-14, 11, 2)]
 #: Positions in a square on average from which its side is wide enough to begin with.
-CROWD = 4
+CROWD = 48
 
 
 def distance(lat_a, lon_a, lat_b, lon_b):
