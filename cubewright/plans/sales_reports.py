@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
@@ -428,23 +429,22 @@ def late_rows_restatement(spark: SparkSession, root: str, cutoff: str = "2023-01
 # --- profiling and normalization ------------------------------------------------
 
 def column_profile_of(sales: DataFrame) -> DataFrame:
-    """Rows, nulls, distinct non-null values and empty texts of every column, in one pass."""
-    df = sales
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for f in df.schema.fields:
-        aggs.append(F.count(_c(f.name)).alias(f"{f.name}__n"))
-        aggs.append(F.count_distinct(_c(f.name)).alias(f"{f.name}__d"))
-        if f.dataType.typeName() == "string":
-            aggs.append(F.count_if(_c(f.name) == "").alias(f"{f.name}__e"))
-    stats = df.agg(*aggs)
-    entries = []
-    for f in df.schema.fields:
-        empty = F.col(f"{f.name}__e") if f.dataType.typeName() == "string" else F.lit(None)
-        entries.append(F.struct(F.lit(f.name).alias("column"), F.col("__rows").cast("long").alias("rows"),
-                                (F.col("__rows") - F.col(f"{f.name}__n")).cast("long").alias("nulls"),
-                                F.col(f"{f.name}__d").cast("long").alias("distinct_values"),
-                                empty.cast("long").alias("empty_text")))
-    return stats.select(F.explode(F.array(*entries)).alias("p")).select("p.*")
+    """Rows, nulls, distinct non-null values and empty texts of every column.
+
+    Each column is read by itself and counted by value, so repeated values are
+    combined before the shuffle and no row is multiplied by the columns.
+    """
+    profiles = []
+    for f in sales.schema.fields:
+        value, n = F.col("value"), F.col("n")
+        empty = F.sum(F.when(value == "", n).otherwise(0)) if f.dataType.typeName() == "string" else F.lit(None)
+        total = lambda c: F.coalesce(c, F.lit(0)).cast("long")
+        profiles.append(sales.select(_c(f.name).alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("n")).agg(
+            total(F.sum(n)).alias("rows"), total(F.sum(F.when(value.isNull(), n))).alias("nulls"),
+            F.count(value).alias("distinct_values"),
+            (total(empty) if f.dataType.typeName() == "string" else empty.cast("long")).alias("empty_text"))
+            .select(F.lit(f.name).alias("column"), "*"))
+    return reduce(DataFrame.unionByName, profiles)
 
 
 def column_profile(spark: SparkSession, root: str) -> DataFrame:

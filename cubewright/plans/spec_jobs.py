@@ -40,6 +40,10 @@ def read_spec_file(spark: SparkSession, path: str, source: DataFrame) -> CubeSpe
     return to_spec(row)
 
 
+#: Formats whose files Spark lays out in folders.
+FILE_FORMATS = ("parquet", "json", "orc", "csv", "avro")
+
+
 def run_spec_file(spark: SparkSession, spec_path: str, source_path: str, output_path: str,
                   source_format: str = "parquet", condition: str | None = None, output_format: str = "parquet",
                   key: str | None = None) -> DataFrame:
@@ -48,7 +52,8 @@ def run_spec_file(spark: SparkSession, spec_path: str, source_path: str, output_
     ``condition`` is read as a document store reads it.  Rows equal in ``key``
     are copies of one record; without it every row counts.  Spec and condition
     are checked before anything is written.  A document's ``_id`` is made from
-    the run and the cell, so a task that is repeated writes the same one.
+    the run and the cell, so a task that is repeated writes the same one.  Files
+    lie in a folder for each run, so only this run's are read back.
     """
     source = spark.read.format(source_format).load(source_path)
     spec = read_spec_file(spark, spec_path, source)
@@ -59,9 +64,12 @@ def run_spec_file(spark: SparkSession, spec_path: str, source_path: str, output_
     cell = F.to_json(F.struct(F.lit(run_id).alias("run"), F.array(*values).alias("values")))
     documents = cells.select(F.substring(F.sha2(cell, 256), 1, 24).alias("_id"), F.lit(run_id).alias("_run"),
                              *[F.col(f"`{n}`") for n in names], "dimensions", "fact_value")
-    append_documents(documents, output_format, {"path": output_path})
-    stored = spark.read.format(output_format).schema(documents.schema).load(output_path)
-    return stored.where(F.col("_run") == run_id).drop("_id", "_run")
+    in_folders = output_format in FILE_FORMATS
+    append_documents(documents, output_format, {"path": output_path}, ["_run"] if in_folders else [])
+    reader = spark.read.format(output_format)
+    if in_folders:
+        return reader.schema(documents.drop("_run").schema).load(f"{output_path}/_run={run_id}").drop("_id")
+    return reader.schema(documents.schema).load(output_path).where(F.col("_run") == run_id).drop("_id", "_run")
 
 
 def staged_spec_file(spark: SparkSession, spec_path: str, source_path: str, output_path: str, load_order: str,

@@ -66,14 +66,15 @@ def write_cell_documents(docs: DataFrame, store_path: str, run_id: int) -> None:
     docs.drop("run_id").write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
 
 
-def append_documents(docs: DataFrame, fmt: str, options: dict | None = None) -> None:
+def append_documents(docs: DataFrame, fmt: str, options: dict | None = None, partitions: Sequence[str] = ()) -> None:
     """Append documents to any Spark data source, e.g. an installed document-store connector.
 
     Connectors have no run partitions to replace, so restarting a stopped run
     relies on the deterministic ``cell_id``: a store keyed on it keeps one
     document per cell.
     """
-    docs.write.format(fmt).options(**(options or {})).mode("append").save()
+    writer = docs.write.format(fmt).options(**(options or {})).mode("append")
+    (writer.partitionBy(*partitions) if partitions else writer).save()
 
 
 def read_cell_documents(spark: SparkSession, store_path: str) -> DataFrame:

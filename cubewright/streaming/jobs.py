@@ -16,7 +16,9 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable
+from contextlib import suppress
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming.listener import StreamingQueryListener
 
@@ -78,7 +80,8 @@ class LateRows(StreamingQueryListener):
 
     def __init__(self):
         self.dropped: dict[str, int] = {}
-        self.ended = threading.Event()
+        self._over: set[str] = set()
+        self._told = threading.Condition()
 
     def onQueryStarted(self, event):
         pass
@@ -89,7 +92,15 @@ class LateRows(StreamingQueryListener):
         self.dropped[run] = self.dropped.get(run, 0) + rows
 
     def onQueryTerminated(self, event):
-        self.ended.set()
+        with self._told:
+            self._over.add(str(event.runId))
+            self._told.notify_all()
+
+    def of(self, run: str, seconds: float = 60) -> int:
+        """Rows dropped by a run that has ended; its last events may take a moment to arrive."""
+        with self._told:
+            self._told.wait_for(lambda: run in self._over, seconds)
+        return self.dropped.get(run, 0)
 
 
 def _run(writer, checkpoint: str, trigger: dict | None):
@@ -178,12 +189,19 @@ def stream_event_time_windows(spark: SparkSession, source_dir: str, checkpoint:
     spark.streams.addListener(late)
     query = _run(windows.writeStream.outputMode("append").format("parquet").option("path", output),
                  checkpoint, trigger)
-    if trigger is None or trigger.get("availableNow"):
-        late.ended.wait(60)  # events arrive a little after the query has ended
+
+    def report() -> None:
+        with suppress(StreamingQueryException):  # the query itself tells its error
+            query.awaitTermination()
+        dropped = late.of(str(query.runId))
         spark.streams.removeListener(late)
-        report = spark.createDataFrame([(query.id, query.runId, late.dropped.get(str(query.runId), 0))],
-                                       "query_id string, run_id string, rows_dropped_late bigint")
-        report.coalesce(1).write.mode("append").json(f"{output}_late_rows")
+        row = spark.createDataFrame([(query.id, query.runId, dropped)], "query_id string, run_id string, rows_dropped_late bigint")
+        row.coalesce(1).write.mode("append").json(f"{output}_late_rows")
+
+    if trigger is None or trigger.get("availableNow"):
+        report()
+    else:  # the query goes on; its late rows are reported when it is stopped
+        threading.Thread(target=report, daemon=True).start()
     return spark.read.schema(WEEKLY_WINDOWS).parquet(output)
 
 

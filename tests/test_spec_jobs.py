@@ -30,6 +30,7 @@ def test_spec_file_over_json_lines(spark, scratch):
         cells = spec_jobs.run_spec_file(spark, spec, source, out, "json", '{"color": {"$ne": "blue"}}', "json")
         found = {(r.tint, r.dimensions, r.fact_value) for r in cells.collect()}
         assert found == {("red", "red$", 1.5), (None, "$", 2.0)} and cells.count() == 2
+        assert len({os.path.dirname(f) for f in cells.inputFiles()}) == 1  # earlier runs are not read
     stored = spark.read.json(out)
     assert stored.count() == stored.select("_id").distinct().count() == 4
 

@@ -1,6 +1,8 @@
 """Streaming jobs fed in slices, restarting from their checkpoint after each slice."""
 
 import os
+import threading
+import time
 
 from pyspark.sql import functions as F
 
@@ -137,6 +139,22 @@ def test_weekly_windows_add_up_and_late_rows_of_all_batches_count(spark, scratch
     assert [r.rows_dropped_late for r in spark.read.json(f"{out}_late_rows").collect()] == [2]
 
 
+def test_a_query_that_goes_on_reports_late_rows_when_stopped(spark, scratch):
+    src, ck, out = (os.path.join(scratch, p) for p in ("src", "ck", "out"))
+    put_sales(spark, src, [(4, "2024-03-01", 7)])
+    jobs.stream_event_time_windows(spark, src, ck, out, delay="1 day")
+    put_sales(spark, src, [(5, "2024-01-03", 100)])
+    jobs.stream_event_time_windows(spark, src, ck, out, trigger={"processingTime": "1 second"}, delay="1 day")
+    for query in spark.streams.active:
+        query.processAllAvailable()
+        query.stop()
+    reported = lambda: sorted(r.rows_dropped_late for r in spark.read.json(f"{out}_late_rows").collect())
+    until = time.time() + 30
+    while len(reported()) < 2 and time.time() < until:
+        time.sleep(0.5)
+    assert reported() == [0, 1]
+
+
 def test_only_the_newest_batch_is_read(spark, scratch):
     src, ck, out = (os.path.join(scratch, p) for p in ("src", "ck", "out"))
     for i in range(3):
@@ -162,3 +180,16 @@ def test_rejected_staged_files_are_listed(spark, scratch):
     put(7, "good", 2, "a,1")
     assert run() == 20  # more lines than announced
     assert [tuple(r) for r in jobs.rejected_staged_files(spark, out).collect()] == [("bad", 2)]
+
+
+def test_late_rows_of_one_run_only():
+    """The end of another query does not end the wait for this one's last events."""
+    from types import SimpleNamespace as Event
+
+    late = jobs.LateRows()
+    progress = lambda run, n: Event(progress=Event(runId=run, stateOperators=[Event(numRowsDroppedByWatermark=n)]))
+    late.onQueryProgress(progress("a", 2))
+    late.onQueryTerminated(Event(runId="b"))
+    assert "a" not in late._over
+    threading.Timer(0.3, lambda: (late.onQueryProgress(progress("a", 3)), late.onQueryTerminated(Event(runId="a")))).start()
+    assert late.of("a", 30) == 5
