@@ -118,9 +118,14 @@ def test_neighbours_reach_their_recall(spark):
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     odd = [(3000, None), (3050, [0.0] * 16), (3100, [float("nan")] * 16), (3150, [None] * 16), (None, [1.0] * 16), rows[0]]
     table = neighbours.usable(spark.createDataFrame(rows + odd, "vec_id long, v array<double>"), "v")
-    found = {}
+    found, compared = {}, {}
     for r in neighbours.neighbours(table, table.filter("vec_id % 50 = 0")).collect():
         found.setdefault(r.query_id, {})[r["rank"]] = r.vec_id
+        compared[r.query_id] = r.compared
+        a, b = vectors[r.query_id], vectors[r.vec_id]
+        assert r.score == pytest.approx(a @ b / np.sqrt((a @ a) * (b @ b)), abs=1e-14)
+    assert [found[550][i] for i in range(1, 6)] == [500, 501, 502, 503, 504]  # equal scores go by the smaller id
+    assert np.mean(list(compared.values())) < 0.3 * 1601  # different vectors
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     met = 0
     for i in range(0, 2000, 50):
@@ -131,6 +136,14 @@ def test_neighbours_reach_their_recall(spark):
     assert set(found) == set(range(0, 2000, 50)) and met >= 0.9 * 200
 
 
+def test_few_vectors_are_all_compared(spark):
+    vectors = [[1.0, 0.0], [1.0, 0.1], [0.0, 2.0], [-1.0, 0.0]]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, v array<double>")
+    rows = neighbours.neighbours(table, table).collect()
+    assert [r.vec_id for r in sorted(rows) if r.query_id == 0] == [1, 2, 3]
+    assert len(rows) == 12 and {r.compared for r in rows} == {4}
+
+
 def test_main_text_follows_the_host(spark):
     """Invented pages; on the short one the comments alone would outweigh the article."""
     page = lambda text: (f"<body><nav><a href=/>Home</a></nav><div class='c-12'><h1>A &amp; B</h1><p>{text}<br>end"
