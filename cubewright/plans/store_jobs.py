@@ -173,11 +173,22 @@ def _micros(ts: datetime) -> int:
     return int(ts.replace(tzinfo=timezone.utc).timestamp()) * 1_000_000
 
 
+def not_counted(arrived: DataFrame, counted: DataFrame) -> DataFrame:
+    """The arrived sales whose ids are not among the counted ones.
+
+    The counted ids, which grow with every refresh, are first narrowed to those
+    that arrived again.  A small set of arrivals is broadcast for that, so the
+    counted ids are read but not shuffled.
+    """
+    again = counted.join(arrived.select("sale_id"), "sale_id", "left_semi")
+    return arrived.join(again, "sale_id", "left_anti")
+
+
 def refresh_cuboid(spark: SparkSession, root: str, base: str, refresh_to: datetime | None = None) -> DataFrame:
     """Add to the stored cuboid at ``base`` only the sales ingested since its refresh point.
 
-    Each refresh commits one version folder holding ``added`` (the sales it
-    added) and then ``cells`` (the whole cuboid with its refresh point);
+    Each refresh commits one version folder holding ``arrived`` (the sales
+    since the last one, also repeated ones), ``added`` (the sales it added) and then ``cells`` (the whole cuboid with its refresh point);
     a version counts once its ``cells`` are committed.  Sales already counted
     in a committed version are skipped, so a late repeat adds nothing and a
     restart after a stop adds every sale exactly once.
@@ -194,10 +205,11 @@ def refresh_cuboid(spark: SparkSession, root: str, base: str, refresh_to: dateti
     if refresh_to is not None:
         cond = cond & (F.unix_micros("ingested_at") < F.lit(_micros(refresh_to)))
     new_rows = distinct_by_key(sales.where(cond), "sale_id")
+    version = new_version(base)
     if versions:
         counted = spark.read.schema("sale_id bigint").parquet(*[f"{v}/added" for v in versions])
-        new_rows = new_rows.join(counted, "sale_id", "left_anti")
-    version = new_version(base)
+        new_rows.write.parquet(f"{version}/arrived")  # tells Spark their size
+        new_rows = not_counted(spark.read.schema(_ADDED_ROWS).parquet(f"{version}/arrived"), counted)
     new_rows.write.parquet(f"{version}/added")
     added = spark.read.schema(_ADDED_ROWS).parquet(f"{version}/added")
     delta = added.groupBy("city", "type").agg(

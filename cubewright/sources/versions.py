@@ -53,13 +53,14 @@ def latest_version(spark: SparkSession, base: str) -> str | None:
     return versions[-1] if versions else None
 
 
-def newest_partition(spark: SparkSession, path: str, column: str) -> int | None:
-    """Greatest value among the ``column=<number>`` folders of ``path``, found by listing alone."""
+def committed_partitions(spark: SparkSession, path: str, column: str) -> list[int]:
+    """Values of the completely written ``column=<number>`` folders of ``path``, ascending, found by listing alone."""
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
-        return None
-    names = [status.getPath().getName() for status in fs.listStatus(jpath) if status.isDirectory()]
-    return max((int(n.partition("=")[2]) for n in names if n.startswith(f"{column}=")), default=None)
+        return []
+    folders = [status.getPath() for status in fs.listStatus(jpath) if status.isDirectory()]
+    return sorted(int(f.getName().partition("=")[2]) for f in folders if f.getName().startswith(f"{column}=")
+                  and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f, "_SUCCESS")))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -3,9 +3,10 @@
 Sources are folders that receive Parquet files (one table schema each); every
 query keeps its progress and state in a checkpoint folder, so a restart after
 a stop resumes from the last committed batch without losing or repeating rows.
-Results that are replaced as a whole (complete-mode aggregates) are written by
-``foreachBatch`` into a ``batch_id`` partition of their own: a
-replayed batch rewrites only its own partition, and readers take the newest.
+Cells that later batches may change are written by ``foreachBatch``: each batch
+leaves the cells it changed in a ``batch_id`` partition of its own, which a
+replayed batch rewrites, and readers take the newest row of each cell.  From
+time to time a batch also writes all cells, so that readers open few batches.
 Append-only results use the file sink, whose metadata log is exactly-once.
 
 ``trigger`` defaults to ``availableNow``: consume what has arrived, then stop.
@@ -27,10 +28,12 @@ from cubewright.operators.cuboid import grand_total
 from cubewright.sources.cell_text import parse_cell_lines
 from cubewright.sources.documents import parse_shape_bodies
 from cubewright.sources.tables import SCHEMAS
-from cubewright.sources.versions import newest_partition
+from cubewright.sources.versions import committed_partitions
 
 LATE_AFTER_MICROS = 30 * 86_400_000_000
 MICROS_PER_DAY = 86_400_000_000
+#: After so many batches of changes, all cells are written together.
+COMPACT_EVERY = 20
 
 
 def read_arrivals(spark: SparkSession, source_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -48,15 +51,34 @@ def _batch_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def latest_batch(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Rows of the newest batch written by a complete-mode query; older batches are not opened.
+def _changes_writer(path: str, keys: list[str], schema: str) -> Callable[[DataFrame, int], None]:
+    changes, whole = _batch_writer(f"{path}/changes"), _batch_writer(f"{path}/whole")
 
-    Every batch leaves a folder, also one without rows.
+    def write(batch: DataFrame, batch_id: int) -> None:
+        changes(batch, batch_id)
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            whole(current_cells(batch.sparkSession, path, keys, schema, batch_id), batch_id)
+    return write
+
+
+def current_cells(spark: SparkSession, path: str, keys: list[str], schema: str, replacing: int | None = None) -> DataFrame:
+    """The newest row of each cell: all cells as last written together, and the changes since.
+
+    ``replacing`` names a batch whose cells are about to be written together;
+    what an earlier try of that batch wrote is left out.
     """
-    newest = newest_partition(spark, path, "batch_id")
-    if newest is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{path}/batch_id={newest}")
+    whole = [n for n in committed_partitions(spark, f"{path}/whole", "batch_id") if replacing is None or n < replacing]
+    since = whole[-1] if whole else -1
+    changes = [n for n in committed_partitions(spark, f"{path}/changes", "batch_id") if n > since]
+    rows = spark.createDataFrame([], f"{schema}, batch_id long")
+    for folder, batches in (("whole", whole[-1:]), ("changes", changes)):
+        if batches:
+            files = [f"{path}/{folder}/batch_id={n}" for n in batches]
+            reader = spark.read.schema(rows.schema).option("basePath", f"{path}/{folder}")
+            rows = rows.unionByName(reader.parquet(*files))
+    columns = [c for c in rows.columns if c != "batch_id"]
+    newest = F.max_by(F.struct(*[c for c in columns if c not in keys]), "batch_id").alias("_newest")
+    return rows.groupBy(*keys).agg(newest).select(*[c if c in keys else f"_newest.{c}" for c in columns])
 
 
 def drop_redeliveries(stream: DataFrame, key: str, arrival: str, within: str | None) -> DataFrame:
@@ -130,8 +152,10 @@ def stream_city_type_cuboid(spark: SparkSession, source_dir: str, checkpoint: st
     cells = sales.groupBy("city", "type").agg(
         F.sum(F.coalesce(F.col("price").cast("long"), F.lit(0))).cast("double").alias("fact_value"),
         F.count(F.lit(1)).cast("long").alias("sales"))
-    _run(cells.writeStream.outputMode("complete").foreachBatch(_batch_writer(output)), checkpoint, trigger)
-    return latest_batch(spark, output, CITY_TYPE_CELLS)
+    keys = ["city", "type"]
+    writer = cells.writeStream.outputMode("update").foreachBatch(_changes_writer(output, keys, CITY_TYPE_CELLS))
+    _run(writer, checkpoint, trigger)
+    return current_cells(spark, output, keys, CITY_TYPE_CELLS)
 
 
 LAST_VALUE_CELLS = "type string, city string, sale_id bigint, price int"
@@ -143,8 +167,10 @@ def stream_last_value_cells(spark: SparkSession, source_dir: str, checkpoint: st
     sales = read_arrivals(spark, source_dir, "home_sales", files_per_batch).where(F.col("price").isNotNull())
     last = F.max_by(F.struct("sale_id", "price"), "sale_id")
     cells = sales.groupBy("type", "city").agg(last.alias("l")).select("type", "city", "l.sale_id", "l.price")
-    _run(cells.writeStream.outputMode("complete").foreachBatch(_batch_writer(output)), checkpoint, trigger)
-    return latest_batch(spark, output, LAST_VALUE_CELLS)
+    keys = ["type", "city"]
+    writer = cells.writeStream.outputMode("update").foreachBatch(_changes_writer(output, keys, LAST_VALUE_CELLS))
+    _run(writer, checkpoint, trigger)
+    return current_cells(spark, output, keys, LAST_VALUE_CELLS)
 
 
 LATE_ALERTS = "sale_id bigint, city string, sale_day date, ingested_at timestamp, lag_days int"
@@ -254,12 +280,13 @@ def stream_staged_files_total(spark: SparkSession, source_dir: str, checkpoint:
         F.count_if(~ok).cast("long").alias("bad"),
         F.min(F.when(~ok, F.col("line_no"))).alias("first_bad"),
         F.coalesce(F.sum(F.when(ok, F.col("value").cast("long"))), F.lit(0)).cast("long").alias("total"))
-    _run(files.writeStream.outputMode("complete").foreachBatch(_batch_writer(output)), checkpoint, trigger)
-    good = latest_batch(spark, output, FILE_STATE).where(F.col("bad") == 0)
+    writer = files.writeStream.outputMode("update").foreachBatch(_changes_writer(output, ["file_name"], FILE_STATE))
+    _run(writer, checkpoint, trigger)
+    good = current_cells(spark, output, ["file_name"], FILE_STATE).where(F.col("bad") == 0)
     announced = manifest.select("file_name", F.col("line_count").cast("long").alias("lines"))
     return grand_total(good.join(announced, ["file_name", "lines"], "left_semi"), "total")
 
 
 def rejected_staged_files(spark: SparkSession, output: str) -> DataFrame:
     """Files rejected so far by :func:`stream_staged_files_total`, with their first bad line."""
-    return latest_batch(spark, output, FILE_STATE).where(F.col("bad") > 0).select("file_name", "first_bad")
+    return current_cells(spark, output, ["file_name"], FILE_STATE).where(F.col("bad") > 0).select("file_name", "first_bad")

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from cubewright.plans import cuboid_jobs, sales_reports, store_jobs
 from cubewright.sources.cell_store import read_cell_documents
@@ -32,6 +33,16 @@ def test_refresh_twice_changes_nothing(spark, odd, scratch):
     assert compare(first, second, ["city", "type", "fact_value", "sales"]) is None
 
 
+def test_counted_ids_are_not_shuffled(spark, scratch):
+    spark.range(100_000).select(F.col("id").alias("sale_id")).write.parquet(f"{scratch}/counted")
+    spark.createDataFrame([(5, 1), (200_000, 2), (None, 3)], "sale_id long, price int").write.parquet(f"{scratch}/arrived")
+    arrived, counted = (spark.read.parquet(f"{scratch}/{name}") for name in ("arrived", "counted"))
+    new = store_jobs.not_counted(arrived, counted)
+    assert sorted(r.price for r in new.collect()) == [2, 3]
+    plan = new._jdf.queryExecution().sparkPlan().toString()
+    assert "LeftSemi, BuildRight" in plan and "BroadcastHashJoin" in plan
+
+
 def test_merge_is_idempotent_and_keys_unique(spark, odd):
     cols = ["spec_id", "dimensions", "fact_value", "origin"]
     first = store_jobs.merge_cells_into_store(spark, odd)

@@ -116,9 +116,9 @@ SALE = {"street": "1 A ST", "city": "X", "zip": 1, "state": "QX", "beds": 1, "ba
         "latitude": 0.0, "longitude": 0.0}
 
 
-def put_sales(spark, folder, sales):
+def put_sales(spark, folder, sales, **cell):
     """Append made-up sales ``(sale_id, sale_date, price)`` as one file."""
-    columns = {**{k: F.lit(v) for k, v in SALE.items()}, "ingested_at": F.timestamp_seconds(F.col("sale_id"))}
+    columns = {**{k: F.lit(v) for k, v in {**SALE, **cell}.items()}, "ingested_at": F.timestamp_seconds(F.col("sale_id"))}
     rows = spark.createDataFrame(sales, "sale_id bigint, sale_date string, price int").withColumns(columns)
     rows.coalesce(1).write.mode("append").parquet(folder)
 
@@ -155,13 +155,25 @@ def test_a_query_that_goes_on_reports_late_rows_when_stopped(spark, scratch):
     assert reported() == [0, 1]
 
 
-def test_only_the_newest_batch_is_read(spark, scratch):
+def test_batches_write_changed_cells_and_readers_open_few(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 3)
     src, ck, out = (os.path.join(scratch, p) for p in ("src", "ck", "out"))
-    for i in range(3):
-        put_sales(spark, src, [(i, "2024-01-02", 10)])
-    result = jobs.stream_city_type_cuboid(spark, src, ck, out, files_per_batch=1)
-    assert [(r.sales, r.fact_value) for r in result.collect()] == [(3, 30.0)]
-    assert len(os.listdir(out)) == 3 and {os.path.dirname(f)[-10:] for f in result.inputFiles()} == {"batch_id=2"}
+    cities = ["X", "Y", "X", None, "X"]
+    for i, city in enumerate(cities):
+        put_sales(spark, src, [(i, "2024-01-02", 10)], city=F.lit(city).cast("string"))
+        result = jobs.stream_city_type_cuboid(spark, src, ck, out, files_per_batch=1)
+    cells = lambda: sorted((str(r.city), r.sales, r.fact_value) for r in
+                           jobs.current_cells(spark, out, ["city", "type"], jobs.CITY_TYPE_CELLS).collect())
+    assert cells() == [("None", 1, 10.0), ("X", 3, 30.0), ("Y", 1, 10.0)]
+    opened = {"/".join(f.split("/")[-3:-1]) for f in result.inputFiles()}
+    assert opened == {"whole/batch_id=2", "changes/batch_id=3", "changes/batch_id=4"}
+    assert [spark.read.parquet(f"{out}/changes/batch_id={n}").count() for n in range(5)] == [1] * 5
+    # the third batch again, as after a stop, and one that was not finished
+    keys = ["city", "type"]
+    again = spark.read.schema(jobs.CITY_TYPE_CELLS).parquet(f"{out}/changes/batch_id=2").collect()
+    jobs._changes_writer(out, keys, jobs.CITY_TYPE_CELLS)(spark.createDataFrame(again, jobs.CITY_TYPE_CELLS), 2)
+    os.makedirs(f"{out}/changes/batch_id=5/_temporary")
+    assert cells() == [("None", 1, 10.0), ("X", 3, 30.0), ("Y", 1, 10.0)]
 
 
 def test_rejected_staged_files_are_listed(spark, scratch):
