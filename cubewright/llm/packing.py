@@ -39,6 +39,8 @@ pickle_by_value(word_tokens.__name__)
 
 #: Tokens in a sequence, and the id that ends each document.
 SEQUENCE, END = 4096, 1
+#: Bytes of ids from which a task hands its pieces on to Spark, so that few are held at a time.
+TOGETHER = 1 << 22
 
 #: Pieces number ``first`` and up of ``length`` lie ``each`` to a sequence, from
 #: sequence ``sequence`` and place ``offset`` on.
@@ -145,10 +147,20 @@ def cut(docs: DataFrame, definition: str, size: int = SEQUENCE, with_ids: bool =
     source = docs.select("doc_id", *encoder_input(F.col("text")))
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, " + ", ".join(map(" ".join, layout))
 
+    def table(doc_ids: pa.Array, taken: list[int], rows: list[tuple], parts: list[bytes]) -> pa.RecordBatch:
+        columns = [doc_ids.take(pa.array(taken, pa.int64()))]
+        types = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]
+        numbers = np.array(rows, np.int64).reshape(-1, len(types))
+        columns += [pa.array(numbers[:, j]).cast(kind) for j, kind in enumerate(types)]
+        if with_ids:
+            ends = np.cumsum([0, *(len(x) // 4 for x in parts)]).astype(np.int32)
+            columns.append(pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(parts), "<i4")))
+        return pa.RecordBatch.from_arrays(columns, names=["doc_id", *(name for name, _ in layout)])
+
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, task, seen = WordEncoder(definition), TaskContext.get().partitionId(), {}
         for batch in batches:
-            rows, taken, parts = [], [], []
+            taken, rows, parts, held = [], [], [], 0
             for i, (spaced, text) in enumerate(zip(batch.column(1), batch.column(2))):
                 data = encoder.encode(spaced.as_py(), text.as_py()).tobytes() + END.to_bytes(4, "little")
                 for k, at in enumerate(range(0, len(data), 4 * size)):
@@ -160,14 +172,12 @@ def cut(docs: DataFrame, definition: str, size: int = SEQUENCE, with_ids: bool =
                     rows.append((k, at // 4, length, zlib.crc32(part), task, rank))
                     if with_ids:
                         parts.append(part)
-            columns = [batch.column(0).take(pa.array(taken, pa.int64()))]
-            types = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]
-            table = np.array(rows, np.int64).reshape(-1, len(types))
-            columns += [pa.array(table[:, j]).cast(kind) for j, kind in enumerate(types)]
-            if with_ids:
-                ends = np.cumsum([0, *(len(x) // 4 for x in parts)]).astype(np.int32)
-                columns.append(pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(parts), "<i4")))
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", *(name for name, _ in layout)])
+                held += len(data)
+                if held >= TOGETHER:
+                    yield table(batch.column(0), taken, rows, parts)
+                    taken, rows, parts, held = [], [], [], 0
+            if rows:
+                yield table(batch.column(0), taken, rows, parts)
 
     return source.mapInArrow(pieces, schema)
 

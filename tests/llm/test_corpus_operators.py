@@ -62,6 +62,20 @@ def test_packing_places_every_token_once(spark, folder):
         assert sum(n for _, n in places) <= packing.SEQUENCE
 
 
+@pytest.mark.parametrize("together", [1, 3000, packing.TOGETHER])
+def test_pieces_do_not_depend_on_what_is_handed_on_together(spark, docs, monkeypatch, together):
+    monkeypatch.setattr(packing, "TOGETHER", together)
+    encoder = WordEncoder(tokenizer_file())
+    found = {}
+    for r in packing.cut(docs, tokenizer_file(), size=64, with_ids=True).filter("doc_id IS NOT NULL").collect():
+        found.setdefault(r.doc_id, {})[r.piece] = r.ids
+    for i, pieces in found.items():
+        ids = encoder._tokenizer.encode(TEXTS[i] or "", add_special_tokens=False).ids + [packing.END]
+        assert [x for _, piece in sorted(pieces.items()) for x in piece] == ids
+        assert all(len(piece) == 64 for k, piece in pieces.items() if k < len(pieces) - 1)
+    assert set(found) == set(range(len(TEXTS)))
+
+
 def plain_best_fit(counts, size):
     rooms = []
     for length in sorted((length for length, n in counts.items() for _ in range(n)), reverse=True):
