@@ -2,6 +2,11 @@
 
 Each stage takes ``(spark, docs, root)`` and returns the documents it keeps, as
 it leaves them; the last returns token pieces with their places in sequences.
+
+Documents without text go in the first stage, as do all others with fewer words
+than its rules ask for.  A null language or source is a group of its own there.
+Of repeated rows, one stays after the second stage.  Extra columns are kept until
+the texts are packed.  An empty table gives no pieces.
 """
 
 from __future__ import annotations
