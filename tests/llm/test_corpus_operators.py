@@ -216,7 +216,7 @@ def test_main_text_loses_no_part_of_an_article(spark):
 
 def test_empty_tables(spark, empty_folder):
     for job in (simhash.document_fingerprints, packing.packed_documents, training_order.ordered_documents,
-                neighbours.embedding_neighbours, web_text.page_texts):
+                neighbours.embedding_neighbours, web_text.page_texts, corpus_pipeline.run):
         assert job(spark, empty_folder).count() == 0
 
 
