@@ -50,6 +50,22 @@ def test_comparables_at_odd_places(spark):
     assert comparables.comparable_sales_of(rows.limit(0)).count() == 0
 
 
+def test_comparables_across_blocks(spark):
+    """Made-up sales: a dense city, isolated ones around the Earth, and ids at one place that share their last bits."""
+    draw = np.random.default_rng(8)
+    places = [*draw.normal([60, 179.95], 0.05, (1500, 2)), *zip(draw.uniform(-90, 90, 400), draw.uniform(-180, 180, 400)), *[(59.0, 178.0)] * 9]
+    sales = [(4096 * i, "a", float(lat), float(lon) - 360 * bool(lon > 180), i) for i, (lat, lon) in enumerate(places)]
+    rows = spark.createDataFrame(sales, "sale_id long, type string, latitude double, longitude double, price int")
+    check_comparables(comparables.comparable_sales_of(rows).collect(), sales)
+
+
+def test_blocks_stay_small_in_a_dense_city():
+    draw = np.random.default_rng(9)
+    lat, lon = np.concatenate([draw.normal(40, 0.001, (2, 5000)), draw.uniform(-60, 60, (2, 100))], axis=1)
+    blocks = comparables._blocks(np.arange(5100), lat, lon)
+    assert max(map(len, blocks)) <= comparables.BLOCK and sorted(np.concatenate(blocks)) == list(range(5100))
+
+
 def expected_index(rows):
     """Least squares with a column for every month, city and type; ``rows``: month, city, type, price, area."""
     columns = [sorted({r[i] for r in rows}, key=str) for i in range(3)]
