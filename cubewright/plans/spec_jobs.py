@@ -11,6 +11,7 @@ and ``match_saved_conditions`` tells which of several conditions a document meet
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import IntegerType
@@ -98,7 +99,12 @@ LAST_BY = {"home_sales": ("sale_id",), "shape_docs": ("seq", "doc_id")}
 
 
 def _last_facts(source: DataFrame, specs: Sequence, order: Sequence[str]) -> DataFrame:
-    """Last fact of every cell of every spec, in one scan: ``spec_id``, ``dim_values``, ``fact_value``."""
+    """Last fact of every cell of every spec, in one scan: ``spec_id``, ``dim_values``, ``fact_value``.
+
+    ``order`` names one or two 64-bit integer columns; null counts as the least.
+    Spark keeps one row for each cell in memory if the order is a single number;
+    by a struct it would sort every row under every spec.
+    """
     entries = []
     for row in specs:
         spec = to_spec(row)
@@ -107,8 +113,16 @@ def _last_facts(source: DataFrame, specs: Sequence, order: Sequence[str]) -> Dat
         entries.append(F.when(fact.isNotNull(), F.struct(
             F.lit(row["spec_id"]).cast("bigint").alias("spec_id"),
             F.array(*values).cast("array<string>").alias("dim_values"), fact.alias("fact"))))
-    rows = source.select(F.struct(*order).alias("at"), F.explode(F.array_compact(F.array(*entries))).alias("e"))
-    return rows.groupBy("e.spec_id", "e.dim_values").agg(F.max_by("e.fact", "at").alias("fact_value"))
+    at, *ties = [F.coalesce(c, F.lit(-2 ** 63)) for c in order]
+    each = F.explode(F.array_compact(F.array(*entries))).alias("e")
+    cell = ["e.spec_id", "e.dim_values"]
+    if not ties:
+        return source.select(at.alias("at"), each).groupBy(*cell).agg(F.max_by("e.fact", "at").alias("fact_value"))
+    # two 64-bit numbers are just too long for a decimal, so the last bits of the first go into the key
+    both = F.shiftright(at, 2).cast("decimal(19,0)") * F.lit(Decimal(2 ** 64)) + ties[0].cast("decimal(19,0)")
+    rows = source.select(at.alias("at"), ties[0].alias("tie"), at.bitwiseAND(F.lit(3)).alias("bits"), both.alias("both"), each)
+    few = rows.groupBy(*cell, "bits").agg(F.max("at").alias("at"), F.max_by("tie", "both").alias("tie"), F.max_by("e.fact", "both").alias("fact"))
+    return few.groupBy("spec_id", "dim_values").agg(F.max_by("fact", F.struct("at", "tie")).alias("fact_value"))
 
 
 def staged_totals_by_spec(spark: SparkSession, root: str) -> DataFrame:

@@ -112,3 +112,27 @@ def test_views_answer_every_cuboid(spark, odd):
     assert all(r.cells <= r.view_cells and set(filter(None, r.cuboid.split(","))) <= set(r.view.split(",")) for r in found)
     expected = duck_records(duck(odd), sql.VALUES_OF_SALES_LATTICE)
     assert compare(spark_records(result), expected, ["cuboid", "cells", "total", "top_value"]) is None
+
+
+def test_last_facts_are_kept_without_sorting(spark, capsys):
+    """Made-up rows in odd orders: ties, nulls, and the least and greatest numbers."""
+    ends = [None, -2 ** 63, -5, -1, 0, 3, 4, 2 ** 63 - 1]
+    places = [(a, b) for a in ends[1:] for b in ends[1:]] + [(None, 7), (2, None)]
+    rows = [(f"c{n}", a, b, i) for n in range(len(places)) for i, (a, b) in enumerate(places[:n + 1])]
+    source = spark.createDataFrame(rows[::-1], "color string, seq long, doc_id long, h int")
+    text = spark.createDataFrame([(1, "source", SPEC.format(fact="h"))], "spec_id long, source string, spec_xml string")
+    specs = spec_jobs.parse_cube_specs(text, {"source": source.schema}).collect()
+    for order in (["seq", "doc_id"], ["seq"]):
+        found = spec_jobs._last_facts(source, specs, order)
+        least = lambda v: -2 ** 63 if v is None else v
+        last = {}
+        for color, a, b, i in rows:
+            key = tuple(map(least, (a, b)[:len(order)]))
+            last.setdefault(color, {}).setdefault(key, set()).add(i)
+        for row in found.collect():
+            of_cell = last[row.dim_values[0]]
+            assert row.fact_value in of_cell[max(of_cell)]
+        assert found.count() == len(places)
+        found.explain()
+        scan = capsys.readouterr().out.split("Exchange")[-1]  # what a task does with the rows it reads
+        assert "SortAggregate" not in scan and "HashAggregate" in scan
