@@ -49,8 +49,8 @@ def previous_sale_at_address(spark: SparkSession, root: str) -> DataFrame:
     return previous_sale_at_address_of(tables.home_sales(spark, root))
 
 
-#: Edits that two spellings of one address may lie apart.
-EDITS = 2
+#: Edits that two spellings of one address may lie apart, and streets with the same digits that are compared directly.
+EDITS, FEW = 2, 24
 
 
 def _segment(length: Column, nth: int) -> tuple[Column, Column]:
@@ -62,35 +62,47 @@ def _segment(length: Column, nth: int) -> tuple[Column, Column]:
 def address_variants_of(sales: DataFrame) -> DataFrame:
     """Pairs of streets of a city with the same digits in the same order and at most ``EDITS`` edits between them.
 
-    A text within that distance of a shorter one holds at least one of the
-    shorter one's ``EDITS + 1`` parts unchanged, at most a few places further on.
-    Every street is stored under its parts and looked up under the parts that it
-    may share, so only likely pairs are compared, however many streets a city has.
+    Up to ``FEW`` streets with the same digits are all compared.  Where there are
+    more, only likely pairs are: a text within that distance of a shorter one
+    holds at least one of the shorter one's ``EDITS + 1`` parts unchanged, at most
+    a few places further on.  So every street is stored under its parts and
+    looked up under the parts that it may share.  The parts leave out digits,
+    which are the same anyway.
     """
     streets = sales.select("city", "street").distinct().select(
         normalize_text("city").alias("city"), normalize_text("street").alias("street")).dropna().distinct()
     path = fresh_dir(sales.sparkSession, "work", "streets")
     streets.withColumn("digits", F.regexp_replace("street", "[^0-9]", "")).write.parquet(path)
     streets = sales.sparkSession.read.parquet(path)
-    street, size = F.col("street"), F.length("street")
+    # most streets share their number with no other street of the city
+    sharing = streets.groupBy("city", "digits").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    few = streets.join(sharing.where(F.col("n") <= FEW), ["city", "digits"], "left_semi")
+    all_pairs = few.groupBy("city", "digits").agg(F.collect_list("street").alias("streets")).select(
+        "city", "streets", F.explode("streets").alias("a")).select("city", "a", F.explode("streets").alias("b")).where("a < b")
+    many = streets.join(sharing.where(F.col("n") > FEW), ["city", "digits"], "left_semi")
+    pairs = all_pairs.unionByName(_likely_pairs(many)).where(F.abs(F.length("a") - F.length("b")) <= EDITS)
+    return pairs.select("city", F.col("a").alias("street_a"), F.col("b").alias("street_b"),
+                        F.levenshtein("a", "b", EDITS).alias("distance")).where("distance > 0")
+
+
+def _likely_pairs(streets: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` of a city's streets that have the same digits and share a part of their other characters."""
+    streets = streets.withColumn("rest", F.regexp_replace("street", "[0-9]", ""))
+    rest, size = F.col("rest"), F.length("rest")
 
     def key(length: Column, nth: int, shift: int = 0) -> Column:
         start, width = _segment(length, nth)
-        return F.xxhash64("digits", length, F.lit(nth), F.substring(street, start + 1 + shift, width))
+        return F.xxhash64("digits", length, F.lit(nth), F.substring(rest, start + 1 + shift, width))
 
     stored = [key(size, i) for i in range(EDITS + 1)]
     looked_up = [key(size - longer, i, shift) for longer in range(EDITS + 1) for i in range(EDITS + 1)
                  for shift in range(max(-i, longer - (EDITS - i)), min(i, longer + EDITS - i) + 1)]
-    # most streets share their number with no other street of the city
-    several = streets.groupBy("city", "digits").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    candidates = streets.join(several, ["city", "digits"], "left_semi")
-    held = candidates.select("city", F.col("street").alias("a"), F.col("digits").alias("digits_a"), F.explode(F.array(*stored)).alias("part"))
-    asked = candidates.select("city", F.col("street").alias("b"), F.col("digits").alias("digits_b"),
-                              F.explode(F.array_distinct(F.array(*looked_up))).alias("part"))
-    near = held.join(asked, ["city", "part"]).where("a <> b AND digits_a = digits_b").select(
-        "city", F.least("a", "b").alias("street_a"), F.greatest("a", "b").alias("street_b"),
-        F.levenshtein("a", "b", EDITS).alias("distance"))
-    return near.where("distance > 0").distinct()
+    held = streets.select("city", F.col("street").alias("a"), F.col("digits").alias("digits_a"), F.explode(F.array(*stored)).alias("part"))
+    asked = streets.select("city", F.col("street").alias("b"), F.col("digits").alias("digits_b"),
+                           F.explode(F.array_distinct(F.array(*looked_up))).alias("part"))
+    near = held.join(asked, ["city", "part"]).where("a <> b AND digits_a = digits_b").where(
+        F.levenshtein("a", "b", EDITS) > 0)
+    return near.select("city", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def address_variants(spark: SparkSession, root: str) -> DataFrame:

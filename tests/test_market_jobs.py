@@ -59,6 +59,18 @@ def test_variants_of_short_and_long_streets(spark):
     assert sorted(found) == sorted(expected)
 
 
+def test_likely_pairs_are_all_close_pairs(spark, monkeypatch):
+    """Made-up streets with few numbers: comparing all with the same digits and looking up parts find the same pairs."""
+    draw = np.random.default_rng(3)
+    streets = {"".join(draw.choice(list("AB C1"), draw.integers(1, 12))) for _ in range(700)}
+    sales = spark.createDataFrame([("c", s) for s in sorted(streets)], "city string, street string")
+    found = []
+    for few in (10 ** 6, 1):
+        monkeypatch.setattr(address_jobs, "FEW", few)
+        found.append(sorted(map(tuple, address_jobs.address_variants_of(sales).collect())))
+    assert found[0] == found[1] and len(found[0]) > 1000
+
+
 def test_skyline_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(cube_analysis, "SKYLINE_BLOCK", 10)
     draw = np.random.default_rng(1)
