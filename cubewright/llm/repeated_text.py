@@ -8,10 +8,11 @@ a document with a smaller id.  The first document to hold a passage keeps it.
    anchors.  Text whose anchor stands in one document only can't be repeated and
    is left out from here on.
 2. The other strings go, with their neighbours that share the anchor, to a
-   bucket that the anchor names.  A bucket cuts them into parts and builds a
-   suffix array of each by Larsson and Sadakane's refinement.  Kasai's common
-   prefixes tell which strings are equal, and the parts are merged by binary
-   search for the heads of one in those of the others.
+   bucket that the anchor names.  A bucket leaves out surroundings from a single
+   document that have no hash of ``LENGTH`` bytes in common with others.  It cuts
+   the rest into parts and builds a suffix array of each by Larsson and Sadakane's
+   refinement.  The common prefixes of neighbours tell which strings are equal, and
+   the parts are merged by binary search for the heads of one in those before.
 3. Each shard learns the first document of its strings and removes what a
    smaller document has.
 
@@ -91,84 +92,97 @@ def stretches(text: np.ndarray, ends: np.ndarray, buckets: int) -> tuple[np.ndar
             (bucket << np.uint64(32)) | (name & np.uint64(0xFFFFFFFF)))
 
 
-def suffix_array(text: np.ndarray) -> np.ndarray:
+def alike(strings: list[bytes]) -> np.ndarray:
+    """Whether each string has a hash of ``LENGTH`` bytes in common with another; if not, they share no ``LENGTH`` bytes."""
+    text, sizes = np.frombuffer(b"".join(strings), np.uint8), np.array([len(s) for s in strings])
+    hashes = np.empty(len(text) - LENGTH + 1, np.uint64)
+    for at in range(0, len(hashes), _BLOCK):
+        mixed = _words(text[at:at + _BLOCK + LENGTH - 1]) * np.uint64(0x9E3779B97F4A7C15)
+        for step in (8, 16, LENGTH - 32):  # from 8 bytes to 16, 32 and all
+            mixed ^= mixed >> np.uint64(31)
+            mixed = mixed[:-step] * np.uint64(0xC2B2AE3D27D4EB4F) + mixed[step:]
+        hashes[at:at + len(mixed)] = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x165667B19E3779F9)
+    # the last bits of a hash make room for the string's number
+    string, bits = np.repeat(np.arange(len(strings)), sizes - LENGTH + 1), len(strings).bit_length()
+    keys = np.sort(hashes[np.arange(len(string)) + string * (LENGTH - 1)] >> np.uint64(bits) << np.uint64(bits) | string.astype(np.uint64))
+    head, string = keys >> np.uint64(bits), (keys & np.uint64((1 << bits) - 1)).astype(np.int64)
+    pair = np.flatnonzero((head[1:] == head[:-1]) & (string[1:] != string[:-1]))
+    found = np.zeros(len(strings), bool)
+    found[string[pair]] = found[string[pair + 1]] = True
+    return found
+
+
+def suffix_array(text: np.ndarray, wanted: np.ndarray | None = None) -> np.ndarray:
     """Places in the order of the first ``DEPTH`` bytes from there on; the last ``DEPTH`` bytes are padding.
 
+    With ``wanted``, a flag for each place, only these places are sure to be in order among themselves.
     Sort keys hold the place itself in their last bits, as sorting numbers is much faster than sorting places.
     """
     n = len(text) - DEPTH
     places, mask = np.arange(n), (1 << _PLACE) - 1
     keys = np.sort((_words(text, ">u8")[:n] >> np.uint64(24)).astype(np.int64) << _PLACE | places)
     order, head = keys & mask, keys >> _PLACE
-    rank = np.full(n + DEPTH, -1, np.int64)
+    rank = np.full(n + DEPTH, -1, np.int32)
     new = np.r_[True, head[1:] != head[:-1]][:n]
     known = 5
-    while True:
+    while known < DEPTH:
         first = np.flatnonzero(new)
         size = np.diff(np.r_[first, n])
-        rank[order] = np.repeat(first, size)
         open_ = np.flatnonzero(np.repeat(size > 1, size))
-        if known >= DEPTH or not len(open_):
-            return order
+        if not len(open_):
+            break
+        rank[order] = np.repeat(first, size)
+        if wanted is not None and 2 * known >= DEPTH:  # no later round needs the ranks of the others
+            open_ = open_[wanted[order[open_]]]
         # groups that are equal so far are sorted by the rank of what follows
         places = order[open_]
-        keys = np.sort((rank[places] << _PLACE | rank[places + known] + 1) << _PLACE | places)
+        keys = np.sort((rank[places].astype(np.int64) << _PLACE | rank[places + known] + 1) << _PLACE | places)
         order[open_], head = keys & mask, keys >> _PLACE
-        new[open_] = np.r_[True, head[1:] != head[:-1]]
+        new[open_] = np.r_[True, head[1:] != head[:-1]][:len(open_)]
         known *= 2
+    return order
 
 
 def common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """Bytes that each place in ``order`` shares with the one before it, counted to ``LENGTH``.
-
-    A place shares at least one byte less than the place before it in the text,
-    so only every eighth place starts from nothing, and those behind a place that
-    shares all bytes by which ``order`` is sorted.
-    """
-    n, word = len(order), _words(text, ">u8")
-    before = np.empty(n, np.int64)
-    before[order[1:]], before[order[0]] = order[:-1], -1
-    shared = np.zeros(n + 1, np.int64)
-    for phase in range(8):
-        at = np.arange(phase, n, 8)
-        length = np.where(shared[at - 1] < DEPTH, np.maximum(shared[at - 1] - 1, 0), 0) if phase else np.zeros(len(at), np.int64)
-        on = np.flatnonzero(before[at] >= 0)
-        length[before[at] < 0] = 0
-        while len(on):
-            differ = word[at[on] + length[on]] ^ word[before[at[on]] + length[on]]
-            equal = sum((differ < np.uint64(1 << bits)).astype(np.int64) for bits in range(0, 64, 8))
-            length[on] += equal
-            on = on[(equal == 8) & (length[on] < DEPTH)]
-        shared[at] = length
-    return np.minimum(shared[order], LENGTH)
+    """Bytes that each place in ``order`` shares with the one before it, counted to ``LENGTH``."""
+    word, shared, on = _words(text, ">u8"), np.zeros(len(order), np.int64), np.arange(1, len(order))
+    while len(on):
+        differ = word[order[on] + shared[on]] ^ word[order[on - 1] + shared[on]]
+        equal = sum((differ < np.uint64(1 << bits)).astype(np.int64) for bits in range(0, 64, 8))
+        shared[on] += equal
+        on = on[(equal == 8) & (shared[on] < LENGTH)]
+    return np.minimum(shared, LENGTH)
 
 
 def first_documents(strings: list[bytes], documents: np.ndarray) -> list[np.ndarray]:
     """For each place in each string where ``LENGTH`` bytes follow: the least document that holds these bytes."""
     sizes = np.array([len(s) for s in strings])
     part = np.cumsum(sizes) // PART
-    heads, least, parts = np.empty(0, f"S{LENGTH}"), np.empty(0, np.int64), []
+    # sorted heads of all parts so far with their numbers, and the least document of each number
+    heads, numbers, least, parts = np.empty(0, f"S{LENGTH}"), np.empty(0, np.int64), np.empty(0, np.int64), []
     for own in np.split(np.arange(len(strings)), np.flatnonzero(np.diff(part)) + 1):
         text = np.frombuffer(b"".join([strings[i] for i in own]) + bytes(DEPTH + 8), np.uint8)
         ends = np.cumsum(sizes[own])
-        order = suffix_array(text[:-8])
-        group = np.cumsum(common_prefixes(text, order) < LENGTH)
-        whole = np.repeat(ends, sizes[own])[order] - order >= LENGTH
-        order, group = order[whole], group[whole]
-        new = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
+        whole = np.repeat(ends, sizes[own]) - np.arange(ends[-1]) >= LENGTH
+        order = suffix_array(text[:-8], whole)
+        order = order[whole[order]]
+        new = np.flatnonzero(common_prefixes(text, order) < LENGTH)
         lowest = np.minimum.reduceat(np.repeat(documents[own], sizes[own])[order], new)
         mine = np.ndarray(len(text) - LENGTH + 1, f"S{LENGTH}", text, strides=(1,))[order[new]]
         at = np.searchsorted(heads, mine)
         known = np.zeros(len(mine), bool)
         inside = at < len(heads)
         known[inside] = heads[at[inside]] == mine[inside]
-        least[at[known]] = np.minimum(least[at[known]], lowest[known])
-        heads, least = np.insert(heads, at[~known], mine[~known]), np.insert(least, at[~known], lowest[~known])
-        parts.append((order, np.diff(np.r_[new, len(order)]), mine, ends, sizes[own]))
+        number = np.empty(len(mine), np.int64)
+        number[known], number[~known] = numbers[at[known]], len(least) + np.arange(np.sum(~known))
+        least = np.r_[least, lowest[~known]]
+        least[number] = np.minimum(least[number], lowest)
+        heads, numbers = np.insert(heads, at[~known], mine[~known]), np.insert(numbers, at[~known], number[~known])
+        parts.append((order, np.repeat(number, np.diff(np.r_[new, len(order)])), ends, sizes[own]))
     found = []
-    for order, times, mine, ends, size in parts:
+    for order, number, ends, size in parts:
         first = np.empty(int(ends[-1]), np.int64)
-        first[order] = np.repeat(least[np.searchsorted(heads, mine)], times)
+        first[order] = least[number]
         found += [first[end - n:end - LENGTH + 1] for end, n in zip(ends, size)]
     return found
 
@@ -306,20 +320,26 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         distinct: dict[bytes, int] = {}
-        number, firsts = [], []
+        number, firsts, lasts = [], [], []
         for row in rows.itertuples():
             text, sizes = _unpacked(row.text), np.frombuffer(row.sizes, np.uint32)
             ends = np.cumsum(sizes).tolist()
             number.append(np.array([distinct.setdefault(text[a:b], len(distinct)) for a, b in zip([0, *ends], ends)], np.int64))
             firsts.append(np.frombuffer(row.first, np.int64))
-        documents = np.full(len(distinct), _NO_ID)
+            lasts.append(np.frombuffer(row.last, np.int64))
+        documents, last = np.full(len(distinct), _NO_ID), np.full(len(distinct), -_NO_ID - 1)
         np.minimum.at(documents, np.concatenate(number), np.concatenate(firsts))
-        least = first_documents(list(distinct), documents)
-        sizes = np.array([len(x) for x in least])
-        flat, string = np.concatenate(least), np.repeat(np.arange(len(least)), sizes)
+        np.maximum.at(last, np.concatenate(number), np.concatenate(lasts))
+        strings = list(distinct)
+        sought = np.flatnonzero(alike(strings) | (documents < last))
+        if not len(sought):
+            return pd.DataFrame([], columns=["shard", "runs"])
+        least, sizes = first_documents([strings[i] for i in sought], documents[sought]), np.zeros(len(strings), np.int64)
+        sizes[sought] = [len(x) for x in least]
+        flat, string = np.concatenate(least), np.repeat(np.arange(len(strings)), sizes)
         new = np.flatnonzero(np.r_[True, (flat[1:] != flat[:-1]) | (string[1:] != string[:-1])])
         start = new - (np.cumsum(sizes) - sizes)[string[new]]
-        length, run_of = np.diff(np.r_[new, len(flat)]), np.searchsorted(string[new], np.arange(len(least) + 1))
+        length, run_of = np.diff(np.r_[new, len(flat)]), np.searchsorted(string[new], np.arange(len(strings) + 1))
         found = []
         for row, own in zip(rows.itertuples(), number):
             times = run_of[own + 1] - run_of[own]

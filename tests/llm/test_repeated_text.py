@@ -69,3 +69,25 @@ def test_suffix_arrays():
         assert heads == sorted(heads) and sorted(order) == list(range(len(text) - 88))
         shared = [0] + [len(os.path.commonprefix([a, b])) for a, b in zip(heads, heads[1:])]
         assert repeated_text.common_prefixes(text, order).tolist() == [min(x, 50) for x in shared]
+
+
+def test_strings_with_common_bytes():
+    """Made-up strings over few letters, some of them cut from others."""
+    draw = random.Random(7)
+    strings = ["".join(draw.choice("abcd") for _ in range(draw.randint(50, 150))).encode() for _ in range(60)]
+    strings += [s[-50:] + b"x" * i for i, s in enumerate(strings[:20])] + [b"y" + s[:49] for s in strings[20:40]] + [b"z" * 200]
+    parts = [{s[i:i + 50] for i in range(len(s) - 49)} for s in strings]
+    assert repeated_text.alike(strings).tolist() == [
+        any(a & b for j, b in enumerate(parts) if j != i) for i, a in enumerate(parts)]
+
+
+def test_no_suffix_array_without_repeats(spark, tmp_path, monkeypatch):
+    """Documents that share a phrase, but no passage long enough to be removed."""
+    def unexpected(strings, documents):
+        raise AssertionError(strings)
+
+    monkeypatch.setattr(repeated_text, "first_documents", unexpected)
+    draw = random.Random(8)
+    words = lambda: "".join(draw.choice("abcdefgh ") for _ in range(60))
+    rows = [(i, f"{words()} a phrase that all of them hold {words()}") for i in range(30)]
+    assert found(spark, tmp_path, rows) == sorted(map(str, without_repeats(rows)))
